@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COUNT_DECIMAL = "decimal(20,0)"
+MEAN_COUNT_DECIMAL = "decimal(15,0)"
+INT_DECIMAL = "decimal(10,0)"
 
 
 def to_double(c: Column) -> Column:
@@ -23,8 +25,13 @@ def half_up(c: Column, places: int) -> Column:
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of a decimal or integer column as an exact decimal; null when no values."""
-    return F.try_divide(F.sum(c.cast("decimal(30,6)")), F.count(c).cast(COUNT_DECIMAL))
+    """Mean of a decimal column as a decimal with at least 15 places; null when no values.
+
+    Integer columns should be cast to ``INT_DECIMAL`` first.  The count is a
+    decimal(15,0) so that Spark's decimal division keeps enough places for
+    the later half-up rounding to act on the exact value.
+    """
+    return F.try_divide(F.sum(c), F.count(c).cast(MEAN_COUNT_DECIMAL))
 
 
 def exact_ratio(num: Column, den: Column, scale: int = 1) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tailwag import config
 from tailwag.functions.calendar import is_peak, year_month
 from tailwag.functions.labels import capitalised
-from tailwag.functions.numeric import exact_mean, half_up, pct, to_double
+from tailwag.functions.numeric import INT_DECIMAL, exact_mean, half_up, pct, to_double
 from tailwag.operators.bookings import completed_bookings
 
 
@@ -207,7 +207,7 @@ def review_kpis(reviews: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return reviews.agg(
         n.alias("reviews"),
-        half_up(exact_mean(F.col("rating")), 2).alias("avg_rating"),
+        half_up(exact_mean(F.col("rating").cast(INT_DECIMAL)), 2).alias("avg_rating"),
         pct(F.count_if(F.col("sentiment_label") == "positive"), F.when(n > 0, n)).alias("positive_pct"),
         pct(F.count_if(F.col("sentiment_label") == "negative"), F.when(n > 0, n)).alias("negative_pct"),
     )
@@ -239,8 +239,10 @@ def summary_from_partials(partials: DataFrame, recent_months: int = 6) -> DataFr
     """Fold monthly partials into the dashboard's key-figure row."""
     n_all = F.sum("n_all")
     n_done = F.sum("n_done")
-    dec = "decimal(20,0)"
-    mean_surge = F.try_divide(F.sum("surge_done"), n_done.cast(dec))
+    # Narrow sums keep at least 16 decimal places in the exact means.
+    dec = "decimal(15,0)"
+    money = "decimal(24,2)"
+    mean_surge = F.try_divide(F.sum("surge_done").cast("decimal(20,4)"), n_done.cast(dec))
     month_entry = F.when(F.col("n_done") > 0, F.struct(
         F.col("year_month").alias("key"), half_up(F.col("rev_done"), 2).alias("value")))
     months = F.array_sort(F.collect_list(month_entry))
@@ -252,8 +254,8 @@ def summary_from_partials(partials: DataFrame, recent_months: int = 6) -> DataFr
         half_up(F.sum("rev_done"), 2).alias("total_revenue"),
         half_up(mean_surge, 4).alias("avg_surge"),
         pct(F.sum("n_peak"), n_done).alias("peak_hour_pct"),
-        half_up(F.try_divide(F.sum("rev_peak"), F.sum("n_peak").cast(dec)), 2).alias("peak_avg_price"),
-        half_up(F.try_divide(F.sum("rev_off"), F.sum("n_off").cast(dec)), 2).alias("offpeak_avg_price"),
+        half_up(F.try_divide(F.sum("rev_peak").cast(money), F.sum("n_peak").cast(dec)), 2).alias("peak_avg_price"),
+        half_up(F.try_divide(F.sum("rev_off").cast(money), F.sum("n_off").cast(dec)), 2).alias("offpeak_avg_price"),
         half_up((mean_surge - F.lit(1)) * F.lit(100), 1).alias("revenue_lift_vs_flat_pct"),
         F.map_from_entries(recent).cast("map<string,double>").alias("monthly_revenue"),
     )

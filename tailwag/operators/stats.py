@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwag.functions.numeric import exact_mean, half_up, pearson, to_double
+from pyspark.sql.types import DecimalType
+
+from tailwag.functions.numeric import INT_DECIMAL, exact_mean, half_up, pearson, to_double
 from tailwag.operators.bookings import completed_bookings
 
 _QUARTILES = [0.25, 0.5, 0.75]
@@ -21,11 +23,11 @@ def describe(df: DataFrame, column: str, measure: str, places: int) -> DataFrame
     """count, mean, sample std, min, interpolated quartiles, max of one column, rounded half-up."""
     c = F.col(column)
     q = F.percentile(c, _QUARTILES)
-    exact = c.cast("decimal(30,6)")
+    exact = c if isinstance(df.schema[column].dataType, DecimalType) else c.cast(INT_DECIMAL)
     return df.agg(
         F.lit(measure).alias("measure"),
         F.count(c).alias("count"),
-        half_up(exact_mean(c), places).alias("mean"),
+        half_up(exact_mean(exact), places).alias("mean"),
         half_up(F.stddev_samp(c.cast("double")).cast("decimal(38,12)"), places).alias("std"),
         half_up(F.min(exact), places).alias("min"),
         q.alias("_q"),

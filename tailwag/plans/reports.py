@@ -15,6 +15,7 @@ from tailwag.operators import reports as rp
 from tailwag.operators import stats as st
 from tailwag.operators.slots import dense_demand_slots
 from tailwag.plans import inputs
+from tailwag.plans.slots import DENSE_SLOTS_CTE
 from tailwag.plans.sql import DISTINCT, money_mean, pct, ratio, surge_mean
 
 BOOKING_COLUMNS = ("booking_id, client_id, walker_id, pet_id, service_type, scheduled_at, duration_min, "
@@ -46,6 +47,24 @@ def booking_summary(spark, tables_dir):
     return rp.booking_summary(inputs.bookings(spark, tables_dir))
 
 
+_DONE = "status = 'completed'"
+
+BOOKING_SUMMARY_SQL = f"""WITH {DISTINCT},
+m AS (SELECT strftime(scheduled_at, '%Y-%m') AS ym, CAST(ROUND(SUM(final_price), 2) AS DOUBLE) AS rev
+      FROM c GROUP BY 1 ORDER BY 1 DESC LIMIT 6)
+SELECT COUNT(*) AS total_bookings, COUNT(*) FILTER (WHERE {_DONE}) AS completed_bookings,
+       {pct(f"COUNT(*) FILTER (WHERE {_DONE})", 'COUNT(*)')} AS completion_rate_pct,
+       CAST(ROUND(SUM(CASE WHEN {_DONE} THEN final_price END), 2) AS DOUBLE) AS total_revenue,
+       {surge_mean('surge_multiplier', 4, _DONE)} AS avg_surge,
+       {pct(f"COUNT(*) FILTER (WHERE {_DONE} AND is_peak_hour = 1)", f"COUNT(*) FILTER (WHERE {_DONE})")} AS peak_hour_pct,
+       {money_mean('final_price', 2, _DONE + ' AND is_peak_hour = 1')} AS peak_avg_price,
+       {money_mean('final_price', 2, _DONE + ' AND is_peak_hour = 0')} AS offpeak_avg_price,
+       {ratio(f"SUM(CASE WHEN {_DONE} THEN surge_multiplier * 10000 END) - 10000 * COUNT(*) FILTER (WHERE {_DONE})",
+              f"100 * COUNT(*) FILTER (WHERE {_DONE})", 1)} AS revenue_lift_vs_flat_pct,
+       (SELECT MAP(list(ym ORDER BY ym), list(rev ORDER BY ym)) FROM m) AS monthly_revenue
+FROM b"""
+
+
 def table_overview(spark, tables_dir):
     """Row counts of the five main tables with completed count and completion rate."""
     return rp.table_overview(*inputs.five_tables(spark, tables_dir))
@@ -109,6 +128,23 @@ def price_surge_describe(spark, tables_dir):
             .unionByName(st.describe(slots, "booking_count", "booking_count", 2)))
 
 
+def _describe_sql(measure: str, source: str, col: str, places: int) -> str:
+    def r(x: str) -> str:
+        return f"CAST(ROUND(CAST({x} AS DECIMAL(38,12)), {places}) AS DOUBLE)"
+    s = 10 ** 4
+    mean = ratio(f"SUM({col} * {s})", f"COUNT({col}) * {s}", places)
+    return (f"SELECT '{measure}' AS measure, COUNT({col}) AS count, {mean} AS mean, "
+            f"{r(f'STDDEV_SAMP(CAST({col} AS DOUBLE))')} AS std, {r(f'MIN({col})')} AS min, "
+            f"{r(f'QUANTILE_CONT({col}, 0.25)')} AS q25, {r(f'QUANTILE_CONT({col}, 0.5)')} AS median, "
+            f"{r(f'QUANTILE_CONT({col}, 0.75)')} AS q75, {r(f'MAX({col})')} AS max FROM {source}")
+
+
+PRICE_SURGE_DESCRIBE_SQL = (f"WITH {DENSE_SLOTS_CTE}\n"
+                            + _describe_sql("final_price", "c", "final_price", 2) + "\nUNION ALL\n"
+                            + _describe_sql("surge_multiplier", "c", "surge_multiplier", 4) + "\nUNION ALL\n"
+                            + _describe_sql("booking_count", "slots", "booking_count", 2))
+
+
 def demand_by_hour(spark, tables_dir):
     """Completed bookings per stored hour of day, marking peak hours."""
     return rp.demand_by_hour(inputs.bookings(spark, tables_dir))

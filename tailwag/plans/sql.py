@@ -14,12 +14,13 @@ r AS (SELECT DISTINCT * FROM reviews)"""
 
 
 def ratio(num: str, den: str, places: int) -> str:
-    """Half-up rounded ``num / den`` (both exact integers, num >= 0) as DOUBLE; NULL if den is 0."""
+    """Half-up (ties away from zero) rounded ``num / den`` of exact integers, as DOUBLE; NULL if den is 0."""
     s = 10 ** places
     n = f"CAST(({num}) AS HUGEINT)"
     d = f"CAST(({den}) AS HUGEINT)"
     return (f"(CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN NULL "
-            f"ELSE CAST((2 * {n} * {s} + {d}) // (2 * {d}) AS DOUBLE) / {s} END)")
+            f"WHEN {n} >= 0 THEN CAST((2 * {n} * {s} + {d}) // (2 * {d}) AS DOUBLE) / {s} "
+            f"ELSE -CAST((2 * (-{n}) * {s} + {d}) // (2 * {d}) AS DOUBLE) / {s} END)")
 
 
 def pct(num: str, den: str, places: int = 1) -> str:
