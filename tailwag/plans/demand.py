@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,13 +106,20 @@ def demand_feature_importances(spark, tables_dir) -> DataFrame:
 
 
 def train_demand_model(spark, tables_dir) -> DataFrame:
-    """Fit, evaluate, cross-validate and save the demand forecast; one metrics row."""
+    """Fit, evaluate, cross-validate and save the demand forecast; one metrics row.
+
+    The holdout model and the five cross-validation models are independent
+    fits on a small table, so they are submitted to Spark concurrently.
+    """
     d = demand_data(spark, tables_dir)
-    model = demand_model(spark, tables_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = pool.submit(demand_model, spark, tables_dir)
+        folds = pool.submit(demand_cross_validation, spark, tables_dir)
+        model, cv_rows = fitted.result(), folds.result()
     base = label_summary(d.train, dm.LABEL)
     baseline = constant_errors(d.test, dm.LABEL, base["mean"])
     m = regression_metrics(dm.predict_demand(model, d.test), dm.LABEL, "predicted")
-    cv = [r["mae"] for r in demand_cross_validation(spark, tables_dir).collect()]
+    cv = [r["mae"] for r in cv_rows.collect()]
     cv_mean, cv_std = mean_and_pop_std(cv)
     imp = demand_feature_importances(spark, tables_dir)
     top = imp.where(F.col("is_top")).first()
