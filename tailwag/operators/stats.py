@@ -47,15 +47,29 @@ SURGE_CORRELATION_FEATURES = ("hour_of_day", "day_of_week", "month", "is_peak_ho
 
 
 def _long_corr(df: DataFrame, pairs: list[tuple[str, str]], a_name: str, b_name: str | None) -> DataFrame:
-    """One aggregate computing every pair, then unpivoted into rows."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        if a == b:
-            sd = F.stddev_samp(F.col(a).cast("double"))
-            aggs.append(F.when(sd > 0, F.lit(1.0)).alias(f"c{i}"))
-        else:
-            aggs.append(pearson(F.col(a), F.col(b)).alias(f"c{i}"))
+    """Pearson correlation of every pair from one aggregate, unpivoted into rows.
+
+    Each measure's standard deviation and each unordered pair's covariance
+    is computed once, so k measures cost k + k(k-1)/2 aggregates.
+    """
+    both = {}
+    for a, b in pairs:
+        if a != b:
+            both.setdefault(tuple(sorted((a, b))), None)
+    names = sorted({c for p in pairs for c in p})
+    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in names]
+    aggs += [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"cv_{a}__{b}") for a, b in both]
     wide = df.agg(*aggs)
+
+    def corr(a: str, b: str) -> Column:
+        if a == b:
+            return F.when(F.col(f"sd_{a}") > 0, F.lit(1.0))
+        x, y = sorted((a, b))
+        den = F.col(f"sd_{x}") * F.col(f"sd_{y}")
+        return F.try_divide(F.col(f"cv_{x}__{y}"), F.when(den > 0, den))
+
+    cols = [corr(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]
+    wide = wide.select(*cols)
     if b_name is None:
         stack = ", ".join(f"'{a}', c{i}" for i, (a, _) in enumerate(pairs))
         return wide.select(F.expr(f"stack({len(pairs)}, {stack}) as ({a_name}, corr)"))

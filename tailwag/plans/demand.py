@@ -24,7 +24,7 @@ class DemandData:
     """Dense slots, the demand prior and the split feature table of one data set."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        b = inputs.bookings(spark, tables_dir)
+        b = inputs.completed(spark, tables_dir)
         self.slots = sl.dense_demand_slots(b).persist()
         self.prior = sl.demand_prior(self.slots).persist()
         feats = build_feature_table(self.slots, self.prior)
@@ -69,7 +69,7 @@ def demand_date_split(spark, tables_dir, frac: float = config.TRAIN_FRACTION) ->
     """Chronological train/test split of the dense slots by date."""
     if frac == config.TRAIN_FRACTION:
         return demand_data(spark, tables_dir).split
-    slots = sl.dense_demand_slots(inputs.bookings(spark, tables_dir))
+    slots = sl.dense_demand_slots(inputs.completed(spark, tables_dir))
     return split_dates(slots, frac).select("date", "hour_of_day", "split", "cut_date")
 
 

@@ -28,7 +28,7 @@ def export_ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the exported rows; nothing is written when there are none.
     """
-    feats = ml_features(inputs.bookings(spark, tables_dir))
+    feats = ml_features(inputs.completed(spark, tables_dir))
     out = artifacts.path(spark, tables_dir, "exports", "ml_features")
     if write_csv(feats, out):
         return read_csv(spark, out, feats.schema)

@@ -1,42 +1,54 @@
-"""Ingest jobs: write the curated tables (and rejects) below the data set's job folder."""
+"""Ingest jobs: curated tables (and rejects) written below the data set's job folder.
+
+The curated folder holds ``<name>.parquet`` tables like an export folder,
+plus a ``_DISTINCT`` marker, so every job can read it as its tables folder
+and skip the de-duplication shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwag.plans import artifacts
+from tailwag.plans.inputs import DISTINCT_MARKER
 from tailwag.sources import ingest as ig
 from tailwag.sources.sinks import write_parquet
-from tailwag.sources.tables import read_table
+from tailwag.sources.tables import read_table, table_path
+
+
+def curated_dir(spark: SparkSession, tables_dir: str) -> str:
+    return artifacts.path(spark, tables_dir, "curated")
 
 
-def curated_path(spark, tables_dir, name: str) -> str:
-    return artifacts.path(spark, tables_dir, "curated", name)
+def _write(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> str:
+    out = table_path(curated_dir(spark, tables_dir), name)
+    write_parquet(df, out)
+    marker = f"{curated_dir(spark, tables_dir)}/{DISTINCT_MARKER}"
+    spark.createDataFrame([("tables in this folder are distinct by key",)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(marker)
+    return out
 
 
 def ingest_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate bookings: declared schema, enumerations checked, copies removed; rejects kept apart."""
     valid, rejects = ig.curate_bookings(read_table(spark, tables_dir, "bookings"))
-    out = curated_path(spark, tables_dir, "bookings")
-    write_parquet(valid, out)
-    write_parquet(rejects, curated_path(spark, tables_dir, "bookings_rejects"))
+    out = _write(spark, tables_dir, "bookings", valid)
+    write_parquet(rejects, artifacts.path(spark, tables_dir, "rejects", "bookings"))
     return spark.read.parquet(out)
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate reviews: declared schema, rating and label domains checked, copies removed."""
     valid, rejects = ig.curate_reviews(read_table(spark, tables_dir, "reviews"))
-    out = curated_path(spark, tables_dir, "reviews")
-    write_parquet(valid, out)
-    write_parquet(rejects, curated_path(spark, tables_dir, "reviews_rejects"))
+    out = _write(spark, tables_dir, "reviews", valid)
+    write_parquet(rejects, artifacts.path(spark, tables_dir, "rejects", "reviews"))
     return spark.read.parquet(out)
 
 
 def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curate owners, walkers, pets and services; returns (table, rows, path) per table."""
+    """Curate owners, walkers, pets, services and both request tables; (table, rows, path) per table."""
     rows = []
-    for name in ("owners", "walkers", "pets", "services"):
-        out = curated_path(spark, tables_dir, name)
-        write_parquet(ig.curate_profile(read_table(spark, tables_dir, name), name), out)
+    for name in ("owners", "walkers", "pets", "services", "demand_requests", "price_requests"):
+        out = _write(spark, tables_dir, name, ig.curate_profile(read_table(spark, tables_dir, name), name))
         rows.append((name, spark.read.parquet(out).count(), out))
     return spark.createDataFrame(rows, "table string, rows bigint, path string")

@@ -1,28 +1,57 @@
-"""Loading the exported tables for a job: declared schema, one row per key."""
+"""Loading the exported tables for a job: declared schema, one row per key.
+
+Raw exports may repeat a row; the copies are identical, so a row filter
+commutes with removing them.  Filters are therefore applied before the
+de-duplication aggregate, where they reach the Parquet scan.  A folder of
+curated tables (written by the ingest jobs, marked with ``_DISTINCT``) is
+already distinct by key and is read without that shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailwag.operators.bookings import distinct_by_key
 from tailwag.schemas import KEYS
 from tailwag.sources.tables import read_table
 
+DISTINCT_MARKER = "_DISTINCT"
+_REPEATING = ("bookings", "reviews")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_curated(spark: SparkSession, tables_dir: str) -> bool:
+    return path_exists(spark, f"{tables_dir.rstrip('/')}/{DISTINCT_MARKER}")
+
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table with repeated copies of a key removed (copies are identical rows)."""
+def table(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFrame:
+    """The table, optionally filtered, with repeated copies of a key removed."""
     df = read_table(spark, tables_dir, name)
-    if name in ("bookings", "reviews"):
+    if where is not None:
+        df = df.where(where)
+    if name in _REPEATING and not is_curated(spark, tables_dir):
         return distinct_by_key(df, KEYS[name])
     return df
 
 
-def bookings(spark, tables_dir):
-    return table(spark, tables_dir, "bookings")
+def bookings(spark, tables_dir, completed_only: bool = False):
+    where = (F.col("status") == "completed") if completed_only else None
+    return table(spark, tables_dir, "bookings", where)
+
+
+def completed(spark, tables_dir):
+    """Completed bookings, one row per booking (the status filter reaches the scan)."""
+    return bookings(spark, tables_dir, completed_only=True)
 
 
 def reviews(spark, tables_dir):

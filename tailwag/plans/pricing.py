@@ -23,7 +23,7 @@ class PricingData:
     """Completed-booking features with exact row positions, split train/test."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        b = inputs.bookings(spark, tables_dir)
+        b = inputs.completed(spark, tables_dir)
         self.prior = sl.surge_prior(b).persist()
         feats = build_feature_table(b, self.prior)
         self.table = booking_row_index(feats).persist()

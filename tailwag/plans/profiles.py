@@ -33,7 +33,7 @@ GET_WALKER_SQL = (f"SELECT user_id, name, email, zip, rating, total_walks FROM w
 
 def walker_performance(spark, tables_dir) -> DataFrame:
     """Completed walks and revenue per known walker, fewest walks first."""
-    return wk.walker_performance(inputs.bookings(spark, tables_dir), inputs.walkers(spark, tables_dir))
+    return wk.walker_performance(inputs.completed(spark, tables_dir), inputs.walkers(spark, tables_dir))
 
 
 WALKER_PERFORMANCE_SQL = f"""WITH {DISTINCT},
@@ -46,7 +46,7 @@ FROM a JOIN walkers w ON w.user_id = a.walker_id"""
 
 def walker_total_walks(spark, tables_dir) -> DataFrame:
     """Completed bookings recounted per walker, zero for idle walkers."""
-    return wk.walker_total_walks(inputs.bookings(spark, tables_dir), inputs.walkers(spark, tables_dir))
+    return wk.walker_total_walks(inputs.completed(spark, tables_dir), inputs.walkers(spark, tables_dir))
 
 
 WALKER_TOTAL_WALKS_SQL = f"""WITH {DISTINCT},
@@ -72,7 +72,7 @@ FROM p CROSS JOIN m"""
 
 def walker_review_scorecard(spark, tables_dir) -> DataFrame:
     """Per walker: completed walks and revenue beside review count and mean review rating."""
-    return wk.walker_review_scorecard(inputs.walkers(spark, tables_dir), inputs.bookings(spark, tables_dir),
+    return wk.walker_review_scorecard(inputs.walkers(spark, tables_dir), inputs.completed(spark, tables_dir),
                                       inputs.reviews(spark, tables_dir))
 
 

@@ -25,7 +25,7 @@ BOOKING_COLUMNS = ("booking_id, client_id, walker_id, pet_id, service_type, sche
 
 def completed_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed bookings, one row per booking, all columns as stored."""
-    return bk.completed_bookings(inputs.bookings(spark, tables_dir))
+    return bk.completed_bookings(inputs.completed(spark, tables_dir))
 
 
 COMPLETED_BOOKINGS_SQL = f"WITH {DISTINCT} SELECT {BOOKING_COLUMNS} FROM c"
@@ -33,7 +33,7 @@ COMPLETED_BOOKINGS_SQL = f"WITH {DISTINCT} SELECT {BOOKING_COLUMNS} FROM c"
 
 def trackable_walks(spark, tables_dir):
     """Completed 30- and 60-minute walks with their expected two-minute location pings."""
-    return bk.trackable_walks(inputs.bookings(spark, tables_dir))
+    return bk.trackable_walks(inputs.completed(spark, tables_dir))
 
 
 TRACKABLE_WALKS_SQL = f"""WITH {DISTINCT}
@@ -120,9 +120,8 @@ FROM b GROUP BY service_type"""
 
 def price_surge_describe(spark, tables_dir):
     """Describe completed final price and surge, and the dense hourly slot counts."""
-    b = inputs.bookings(spark, tables_dir)
-    c = bk.completed_bookings(b)
-    slots = dense_demand_slots(b)
+    c = inputs.completed(spark, tables_dir)
+    slots = dense_demand_slots(c)
     return (st.describe(c, "final_price", "final_price", 2)
             .unionByName(st.describe(c, "surge_multiplier", "surge_multiplier", 4))
             .unionByName(st.describe(slots, "booking_count", "booking_count", 2)))
@@ -147,7 +146,7 @@ PRICE_SURGE_DESCRIBE_SQL = (f"WITH {DENSE_SLOTS_CTE}\n"
 
 def demand_by_hour(spark, tables_dir):
     """Completed bookings per stored hour of day, marking peak hours."""
-    return rp.demand_by_hour(inputs.bookings(spark, tables_dir))
+    return rp.demand_by_hour(inputs.completed(spark, tables_dir))
 
 
 DEMAND_BY_HOUR_SQL = f"""WITH {DISTINCT}
@@ -157,7 +156,7 @@ FROM c GROUP BY hour_of_day"""
 
 def peak_vs_offpeak(spark, tables_dir):
     """Peak share of completed bookings and mean price on and off peak."""
-    return rp.peak_vs_offpeak(inputs.bookings(spark, tables_dir))
+    return rp.peak_vs_offpeak(inputs.completed(spark, tables_dir))
 
 
 PEAK_VS_OFFPEAK_SQL = f"""WITH {DISTINCT}
@@ -169,7 +168,7 @@ FROM c"""
 
 def demand_heatmap(spark, tables_dir):
     """Completed bookings by weekday and operating hour, zero-filled over hours 6-20."""
-    return rp.demand_heatmap(inputs.bookings(spark, tables_dir))
+    return rp.demand_heatmap(inputs.completed(spark, tables_dir))
 
 
 DEMAND_HEATMAP_SQL = f"""WITH {DISTINCT},
@@ -184,7 +183,7 @@ FROM days d CROSS JOIN hours h LEFT JOIN counts k
 
 def demand_by_dow(spark, tables_dir):
     """Completed bookings on each weekday, zero-filled."""
-    return rp.demand_by_dow(inputs.bookings(spark, tables_dir))
+    return rp.demand_by_dow(inputs.completed(spark, tables_dir))
 
 
 DEMAND_BY_DOW_SQL = f"""WITH {DISTINCT},
@@ -196,7 +195,7 @@ FROM days d LEFT JOIN counts k ON k.day_of_week = d.day_of_week"""
 
 def weekday_weekend_avg(spark, tables_dir):
     """Mean of the five weekday totals and of the two weekend totals."""
-    return rp.weekday_weekend_avg(rp.demand_by_dow(inputs.bookings(spark, tables_dir)))
+    return rp.weekday_weekend_avg(rp.demand_by_dow(inputs.completed(spark, tables_dir)))
 
 
 WEEKDAY_WEEKEND_AVG_SQL = f"""WITH {DISTINCT},
@@ -210,7 +209,7 @@ FROM dow"""
 
 def monthly_revenue(spark, tables_dir):
     """Revenue and completed bookings per calendar month."""
-    return rp.monthly_revenue(inputs.bookings(spark, tables_dir))
+    return rp.monthly_revenue(inputs.completed(spark, tables_dir))
 
 
 MONTHLY_REVENUE_SQL = f"""WITH {DISTINCT}
@@ -221,7 +220,7 @@ FROM c GROUP BY 1"""
 
 def monthly_service_revenue(spark, tables_dir):
     """Revenue and completed bookings per calendar month and service."""
-    return rp.monthly_service_revenue(inputs.bookings(spark, tables_dir))
+    return rp.monthly_service_revenue(inputs.completed(spark, tables_dir))
 
 
 MONTHLY_SERVICE_REVENUE_SQL = f"""WITH {DISTINCT}
@@ -232,7 +231,7 @@ FROM c GROUP BY 1, 2"""
 
 def revenue_totals(spark, tables_dir):
     """Total completed revenue and the mean monthly revenue over observed months."""
-    return rp.revenue_totals(rp.monthly_revenue_exact(inputs.bookings(spark, tables_dir)))
+    return rp.revenue_totals(rp.monthly_revenue_exact(inputs.completed(spark, tables_dir)))
 
 
 REVENUE_TOTALS_SQL = f"""WITH {DISTINCT},
@@ -245,7 +244,7 @@ FROM m"""
 
 def recent_monthly_revenue(spark, tables_dir, n: int = 6):
     """Revenue of the n latest observed months, oldest first."""
-    return rp.recent_monthly_revenue(rp.monthly_revenue(inputs.bookings(spark, tables_dir)), n)
+    return rp.recent_monthly_revenue(rp.monthly_revenue(inputs.completed(spark, tables_dir)), n)
 
 
 RECENT_MONTHLY_REVENUE_SQL = f"""WITH {DISTINCT},
@@ -256,7 +255,7 @@ SELECT year_month, revenue, CAST(ROW_NUMBER() OVER (ORDER BY year_month) AS INTE
 
 def surge_histogram(spark, tables_dir):
     """Thirty equal-width surge bins from min to max, empty bins kept."""
-    return st.surge_histogram(inputs.bookings(spark, tables_dir))
+    return st.surge_histogram(inputs.completed(spark, tables_dir))
 
 
 SURGE_HISTOGRAM_SQL = f"""WITH {DISTINCT},
@@ -273,7 +272,7 @@ FROM grid g"""
 
 def surge_by_hour(spark, tables_dir):
     """Mean surge of completed bookings per stored hour of day."""
-    return rp.surge_by(inputs.bookings(spark, tables_dir), "hour_of_day")
+    return rp.surge_by(inputs.completed(spark, tables_dir), "hour_of_day")
 
 
 SURGE_BY_HOUR_SQL = f"""WITH {DISTINCT}
@@ -282,7 +281,7 @@ SELECT hour_of_day, AVG(CAST(surge_multiplier AS DOUBLE)) AS avg_surge FROM c GR
 
 def surge_by_dow(spark, tables_dir):
     """Mean surge of completed bookings per stored weekday."""
-    return rp.surge_by(inputs.bookings(spark, tables_dir), "day_of_week")
+    return rp.surge_by(inputs.completed(spark, tables_dir), "day_of_week")
 
 
 SURGE_BY_DOW_SQL = f"""WITH {DISTINCT}
@@ -291,7 +290,7 @@ SELECT day_of_week, AVG(CAST(surge_multiplier AS DOUBLE)) AS avg_surge FROM c GR
 
 def surge_spread(spark, tables_dir):
     """Mean, min, max and sample standard deviation of completed surge."""
-    return rp.surge_spread(inputs.bookings(spark, tables_dir))
+    return rp.surge_spread(inputs.completed(spark, tables_dir))
 
 
 SURGE_SPREAD_SQL = f"""WITH {DISTINCT}
@@ -302,7 +301,7 @@ FROM c"""
 
 def service_mix(spark, tables_dir):
     """Completed bookings per service with label, share and revenue, largest first."""
-    return rp.service_mix(inputs.bookings(spark, tables_dir), inputs.services(spark, tables_dir))
+    return rp.service_mix(inputs.completed(spark, tables_dir), inputs.services(spark, tables_dir))
 
 
 SERVICE_MIX_SQL = f"""WITH {DISTINCT},
@@ -350,7 +349,7 @@ FROM r"""
 
 def correlation_matrix(spark, tables_dir):
     """Pearson correlations among seven measures of completed bookings, long form."""
-    return st.correlation_matrix(inputs.bookings(spark, tables_dir))
+    return st.correlation_matrix(inputs.completed(spark, tables_dir))
 
 
 def _corr_sql(a: str, b: str) -> str:
@@ -367,7 +366,7 @@ CORRELATION_MATRIX_SQL = f"WITH {DISTINCT}\n" + "\nUNION ALL\n".join(
 
 def surge_correlations(spark, tables_dir):
     """Correlation of six booking attributes with surge, strongest first."""
-    return st.surge_correlations(inputs.bookings(spark, tables_dir))
+    return st.surge_correlations(inputs.completed(spark, tables_dir))
 
 
 SURGE_CORRELATIONS_SQL = f"WITH {DISTINCT}, x AS (\n" + "\nUNION ALL\n".join(
@@ -379,4 +378,4 @@ FROM x"""
 
 def approx_price_quantiles(spark, tables_dir):
     """Approximate quartiles and 90th percentile of completed price and surge per service."""
-    return st.approx_quantiles(inputs.bookings(spark, tables_dir))
+    return st.approx_quantiles(inputs.completed(spark, tables_dir))

@@ -9,7 +9,7 @@ from tailwag.plans.sql import DISTINCT
 
 def hourly_slot_counts(spark, tables_dir):
     """Completed bookings per observed date and hour."""
-    return sl.hourly_slot_counts(inputs.bookings(spark, tables_dir))
+    return sl.hourly_slot_counts(inputs.completed(spark, tables_dir))
 
 
 HOURLY_SLOT_COUNTS_SQL = f"""WITH {DISTINCT}
@@ -19,7 +19,7 @@ SELECT CAST(scheduled_at AS DATE) AS date, CAST(hour(scheduled_at) AS INTEGER) A
 
 def dense_demand_slots(spark, tables_dir):
     """Completed bookings per date and operating hour on a gap-free grid."""
-    return sl.dense_demand_slots(inputs.bookings(spark, tables_dir))
+    return sl.dense_demand_slots(inputs.completed(spark, tables_dir))
 
 
 DENSE_SLOTS_CTE = f"""{DISTINCT},
@@ -36,7 +36,7 @@ DENSE_DEMAND_SLOTS_SQL = f"WITH {DENSE_SLOTS_CTE} SELECT date, hour_of_day, book
 
 def demand_prior(spark, tables_dir):
     """Mean slot count per operating hour and weekday over the dense grid."""
-    return sl.demand_prior(sl.dense_demand_slots(inputs.bookings(spark, tables_dir)))
+    return sl.demand_prior(sl.dense_demand_slots(inputs.completed(spark, tables_dir)))
 
 
 DEMAND_PRIOR_SQL = f"""WITH {DENSE_SLOTS_CTE}
@@ -46,7 +46,7 @@ FROM slots GROUP BY 1, 2"""
 
 def surge_prior(spark, tables_dir):
     """Mean completed surge per stored hour and weekday."""
-    return sl.surge_prior(inputs.bookings(spark, tables_dir))
+    return sl.surge_prior(inputs.completed(spark, tables_dir))
 
 
 SURGE_PRIOR_SQL = f"""WITH {DISTINCT}
@@ -55,7 +55,7 @@ SELECT hour_of_day, day_of_week, AVG(CAST(surge_multiplier AS DOUBLE)) AS hist_a
 
 def zip_hour_demand(spark, tables_dir):
     """Completed bookings sharing each completed booking's date, hour and zip."""
-    return sl.zip_hour_demand(inputs.bookings(spark, tables_dir))
+    return sl.zip_hour_demand(inputs.completed(spark, tables_dir))
 
 
 ZIP_HOUR_DEMAND_SQL = f"""WITH {DISTINCT}

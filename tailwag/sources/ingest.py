@@ -42,12 +42,15 @@ def review_checks() -> list[tuple[str, Column]]:
 
 
 def curate(raw: DataFrame, key: str, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid distinct rows, rejected distinct rows with ``reject_reason``)."""
-    distinct = distinct_by_key(raw, key)
-    reason = first_failure(checks)
-    tagged = distinct.withColumn("reject_reason", reason)
-    valid = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejects = tagged.where(F.col("reject_reason").isNotNull())
+    """(valid distinct rows, rejected distinct rows with ``reject_reason``).
+
+    Copies of a key are identical, so each row is checked before the
+    de-duplication aggregate: the rejects (expected to be few) never go
+    through the big shuffle.
+    """
+    tagged = raw.withColumn("reject_reason", first_failure(checks))
+    valid = distinct_by_key(tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"), key)
+    rejects = distinct_by_key(tagged.where(F.col("reject_reason").isNotNull()), key)
     return valid, rejects
 
 
