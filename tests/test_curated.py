@@ -20,5 +20,6 @@ def test_ingest_output_is_distinct_and_complete(spark, odd_dir):
     out = ingest.ingest_bookings(spark, odd_dir)
     raw = inputs.raw(spark, odd_dir, "bookings")
     assert out.count() == out.select("booking_id").distinct().count() == raw.select("booking_id").distinct().count()
+    first = normalise(out.collect())
     again = ingest.ingest_bookings(spark, odd_dir)
-    assert normalise(again.collect()) == normalise(out.collect())
+    assert normalise(again.collect()) == first
