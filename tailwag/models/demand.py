@@ -36,9 +36,19 @@ def demand_estimator(trees: int = config.DEMAND_TREES, subsample: float = config
     return Pipeline(stages=[assembler, gbt])
 
 
+ROWS_PER_PARTITION = 250_000
+
+
 def _training_rows(df: DataFrame) -> DataFrame:
-    # The slot table is small (days x 15); one partition avoids per-task overhead per tree.
-    return df.select(LABEL, *config.DEMAND_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double")).coalesce(1)
+    """Training rows in as few partitions as their size allows.
+
+    The slot table grows with the time span (days x 15), not with bookings,
+    so it usually fits one partition; each boosting round then costs one
+    task per level instead of one per shuffle partition.
+    """
+    rows = df.select(LABEL, *config.DEMAND_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
+    n = rows.count()
+    return rows.repartition(max(1, -(-n // ROWS_PER_PARTITION))) if n > ROWS_PER_PARTITION else rows.coalesce(1)
 
 
 def fit_demand(train: DataFrame, **params) -> PipelineModel:

@@ -29,6 +29,10 @@ def cached(spark: SparkSession, tables_dir: str, name: str, build):
     return _session_cache[key]
 
 
+def has(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    return (id(spark._jsparkSession), tables_dir.rstrip("/"), name) in _session_cache
+
+
 def forget(spark: SparkSession, tables_dir: str, name: str) -> None:
     _session_cache.pop((id(spark._jsparkSession), tables_dir.rstrip("/"), name), None)
 

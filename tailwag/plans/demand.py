@@ -39,18 +39,24 @@ def demand_data(spark, tables_dir) -> DemandData:
     return artifacts.cached(spark, tables_dir, "demand_data", lambda: DemandData(spark, tables_dir))
 
 
-def demand_model(spark, tables_dir):
-    """The saved demand model of the data set, fitted and saved first if there is none."""
+def fit_and_save_demand_model(spark, tables_dir):
+    """Fit the demand model on the training slots and save it with the prior (once per session)."""
     def build():
+        data = demand_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, "demand", "model")
-        model = artifacts.try_load_model(model_path)
-        if model is None:
-            data = demand_data(spark, tables_dir)
-            fitted = dm.fit_demand(data.train)
-            fitted.write().overwrite().save(model_path)
-            save_prior(data.prior, artifacts.path(spark, tables_dir, "demand", "prior"))
-            model = artifacts.try_load_model(model_path)
-        return model
+        dm.fit_demand(data.train).write().overwrite().save(model_path)
+        save_prior(data.prior, artifacts.path(spark, tables_dir, "demand", "prior"))
+        return artifacts.try_load_model(model_path)
+    return artifacts.cached(spark, tables_dir, "demand_fit", build)
+
+
+def demand_model(spark, tables_dir):
+    """The saved demand model of the data set; fitted and saved first if there is none."""
+    def build():
+        if artifacts.has(spark, tables_dir, "demand_fit"):
+            return fit_and_save_demand_model(spark, tables_dir)
+        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, "demand", "model"))
+        return model if model is not None else fit_and_save_demand_model(spark, tables_dir)
     return artifacts.cached(spark, tables_dir, "demand_model", build)
 
 
@@ -112,8 +118,9 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
     fits on a small table, so they are submitted to Spark concurrently.
     """
     d = demand_data(spark, tables_dir)
+    artifacts.forget(spark, tables_dir, "demand_model")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        fitted = pool.submit(demand_model, spark, tables_dir)
+        fitted = pool.submit(fit_and_save_demand_model, spark, tables_dir)
         folds = pool.submit(demand_cross_validation, spark, tables_dir)
         model, cv_rows = fitted.result(), folds.result()
     base = label_summary(d.train, dm.LABEL)

@@ -37,23 +37,29 @@ def pricing_data(spark, tables_dir) -> PricingData:
     return artifacts.cached(spark, tables_dir, "pricing_data", lambda: PricingData(spark, tables_dir))
 
 
-def pricing_model(spark, tables_dir):
-    """The saved ridge pipeline of the data set, fitted and saved first if there is none."""
+def fit_and_save_pricing_model(spark, tables_dir):
+    """Fit the ridge on the training rows and save it with scaling, levels, order and prior."""
     def build():
+        d = pricing_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, "pricing", "model")
-        model = artifacts.try_load_model(model_path)
-        if model is None:
-            d = pricing_data(spark, tables_dir)
-            fitted = pm.fit_ridge(d.train)
-            fitted.write().overwrite().save(model_path)
-            save_prior(d.prior, artifacts.path(spark, tables_dir, "pricing", "prior"))
-            scales = pm.zscores(spark, d.train)
-            scales.coalesce(1).write.mode("overwrite").parquet(artifacts.path(spark, tables_dir, "pricing", "zscores"))
-            meta = {"features": list(config.PRICING_FEATURES), "service_levels": list(config.SERVICE_DUMMY_LEVELS),
-                    "dropped_level": config.DROPPED_SERVICE_LEVEL, "alpha": config.RIDGE_ALPHA}
-            write_json_record(spark, meta, artifacts.path(spark, tables_dir, "pricing", "meta"))
-            model = artifacts.try_load_model(model_path)
-        return model
+        pm.fit_ridge(d.train).write().overwrite().save(model_path)
+        save_prior(d.prior, artifacts.path(spark, tables_dir, "pricing", "prior"))
+        scales = pm.zscores(spark, d.train)
+        scales.coalesce(1).write.mode("overwrite").parquet(artifacts.path(spark, tables_dir, "pricing", "zscores"))
+        meta = {"features": list(config.PRICING_FEATURES), "service_levels": list(config.SERVICE_DUMMY_LEVELS),
+                "dropped_level": config.DROPPED_SERVICE_LEVEL, "alpha": config.RIDGE_ALPHA}
+        write_json_record(spark, meta, artifacts.path(spark, tables_dir, "pricing", "meta"))
+        return artifacts.try_load_model(model_path)
+    return artifacts.cached(spark, tables_dir, "pricing_fit", build)
+
+
+def pricing_model(spark, tables_dir):
+    """The saved ridge pipeline of the data set; fitted and saved first if there is none."""
+    def build():
+        if artifacts.has(spark, tables_dir, "pricing_fit"):
+            return fit_and_save_pricing_model(spark, tables_dir)
+        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, "pricing", "model"))
+        return model if model is not None else fit_and_save_pricing_model(spark, tables_dir)
     return artifacts.cached(spark, tables_dir, "pricing_model", build)
 
 
@@ -136,7 +142,8 @@ def pricing_prediction_sample(spark, tables_dir, n: int = 200) -> DataFrame:
 def train_pricing_model(spark, tables_dir) -> DataFrame:
     """Fit, evaluate, cross-validate and save the surge model; one metrics row."""
     d = pricing_data(spark, tables_dir)
-    pricing_model(spark, tables_dir)
+    artifacts.forget(spark, tables_dir, "pricing_model")
+    fit_and_save_pricing_model(spark, tables_dir)
     base = label_summary(d.train, pm.LABEL)
     baseline = constant_errors(d.test, pm.LABEL, base["mean"])
     m = regression_metrics(_scored_test(spark, tables_dir), pm.LABEL, "raw_prediction")

@@ -7,7 +7,7 @@ most 24 x 7 rows and are broadcast; the request rows are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailwag import config
@@ -31,17 +31,30 @@ def _demand_scores(spark, tables_dir, rows: DataFrame) -> DataFrame:
     return out.withColumn("predicted", rounded_demand(F.col("raw_prediction"))).drop("features", "raw_prediction")
 
 
+def _safe(c: str, fallback) -> Column:
+    """A model input for every row: the request's value when it is valid, else a placeholder.
+
+    Invalid rows are scored on placeholders and their outputs masked, so the
+    request table flows through one narrow pass (no split and join back).
+    """
+    return F.when(F.col("valid"), F.col(c)).otherwise(F.lit(fallback))
+
+
 def score_demand_requests(spark, tables_dir) -> DataFrame:
     """Validate and score the demand request table with the saved model and prior."""
     req = validate_demand_requests(inputs.table(spark, tables_dir, "demand_requests"))
-    valid = _demand_scores(spark, tables_dir, req.where("valid"))
-    scored = valid.select("request_id", "predicted")
-    out = req.join(scored, "request_id", "left")
-    return out.select(
-        "request_id", "valid", "reject_reason", "hour_of_day", "day_of_week", "month", "year",
-        is_peak(F.col("hour_of_day")).alias("is_peak_hour"),
-        F.col("predicted").alias("predicted_bookings"),
-        demand_level(F.col("predicted")).alias("demand_level"),
+    keep = ["request_id", "valid", "reject_reason", "hour_of_day", "day_of_week", "month", "year"]
+    rows = req.select(*[F.col(c).alias(f"req_{c}") for c in keep[3:]], *keep).withColumns({
+        "hour_of_day": _safe("hour_of_day", config.FIRST_HOUR), "day_of_week": _safe("day_of_week", 0),
+        "month": _safe("month", 1), "year": _safe("year", config.DEFAULT_REQUEST_YEAR)})
+    scored = _demand_scores(spark, tables_dir, rows)
+    predicted = F.when(F.col("valid"), F.col("predicted"))
+    return scored.select(
+        "request_id", "valid", "reject_reason",
+        *[F.col(f"req_{c}").alias(c) for c in keep[3:]],
+        is_peak(F.col("req_hour_of_day")).alias("is_peak_hour"),
+        predicted.alias("predicted_bookings"),
+        demand_level(predicted).alias("demand_level"),
     )
 
 
@@ -115,23 +128,35 @@ def score_price_requests(spark, tables_dir) -> DataFrame:
     """Validate and price the request table with the saved surge model and prior."""
     services = inputs.services(spark, tables_dir)
     req = validate_price_requests(inputs.table(spark, tables_dir, "price_requests"))
-    valid = with_service_catalog(req.where("valid"), services).where(F.col("base_price").isNotNull())
-    scored = _surge_scores(spark, tables_dir, valid).select(
-        "request_id", "base_price_exact", "surge")
-    out = req.join(scored, "request_id", "left")
-    surge = F.col("surge")
-    peak = is_peak(F.col("hour_of_day"))
-    return out.select(
+    priced = with_service_catalog(req, services)
+    ok = F.col("valid") & F.col("base_price").isNotNull()
+    rows = priced.select(
         "request_id", "valid", "reject_reason", "service_type", "zip_hour_demand",
+        F.col("hour_of_day").alias("req_hour_of_day"), ok.alias("_ok"),
+        F.when(ok, F.col("base_price")).alias("_base"),
+        _safe("hour_of_day", config.FIRST_HOUR).alias("hour_of_day"), _safe("day_of_week", 0).alias("day_of_week"),
+        _safe("month", 1).alias("month"),
+        F.when(ok, F.col("base_price")).otherwise(F.lit(0).cast("decimal(12,2)")).alias("base_price"),
+    ).withColumn("zip_hour_demand_f", F.col("zip_hour_demand"))
+    scored = _surge_scores(spark, tables_dir, rows.withColumn("zip_hour_demand", _safe_zip()))
+    surge = F.when(F.col("_ok"), F.col("surge"))
+    peak = is_peak(F.col("req_hour_of_day"))
+    return scored.select(
+        "request_id", "valid", "reject_reason", "service_type",
+        F.col("zip_hour_demand_f").alias("zip_hour_demand"),
         peak.alias("is_peak_hour"),
-        F.col("base_price_exact").cast("double").alias("base_price"),
+        F.col("_base").cast("double").alias("base_price"),
         surge.alias("surge_multiplier"),
-        price_from_surge(F.col("base_price_exact"), surge_as_decimal(surge)).alias("final_price"),
+        price_from_surge(F.col("_base"), surge_as_decimal(surge)).alias("final_price"),
         pricing_tier(surge).alias("pricing_tier"),
         price_explanation(surge, peak).alias("price_explanation"),
     )
 
 
+def _safe_zip() -> Column:
+    return F.when(F.col("_ok"), F.col("zip_hour_demand_f")).otherwise(F.lit(config.DEFAULT_ZIP_HOUR_DEMAND))
+
+
 def price_schedule(spark, tables_dir, months=(4,)) -> DataFrame:
     """Model surge and price for every weekday, operating hour and service of each month."""
     _check_months(months)

@@ -46,11 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``tailwag.workspace`` or a folder under the checkpoint dir."""
+    """Root folder for job outputs: ``tailwag.workspace``, else ``<spark.checkpoint.dir>/tailwag``.
+
+    The configured checkpoint folder is used rather than the per-application
+    sub-folder Spark creates in it, so saved models and curated tables
+    outlive the session that wrote them.
+    """
     w = spark.conf.get(WORKSPACE_CONF, None)
     if w:
         return w.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tailwag"
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/tailwag"
 
 
 def dataset_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
