@@ -45,3 +45,13 @@ def sentiment_from_rating(rating: Column) -> Column:
     return (F.when(rating.isin(4, 5), "positive")
             .when(rating == 3, "neutral")
             .when(rating.isin(1, 2), "negative"))
+
+
+def initial(name: Column) -> Column:
+    """First character of a name (the leaderboard's avatar letter)."""
+    return F.substring(name, 1, 1)
+
+
+def month_suffix(ym: Column) -> Column:
+    """'MM' of a 'yyyy-MM' month key (the revenue chart's axis label)."""
+    return F.substring(ym, 6, 2)

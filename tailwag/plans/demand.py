@@ -128,7 +128,8 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
     m = regression_metrics(dm.predict_demand(model, d.test), dm.LABEL, "predicted")
     cv = [r["mae"] for r in cv_rows.collect()]
     cv_mean, cv_std = mean_and_pop_std(cv)
-    imp = demand_feature_importances(spark, tables_dir)
+    imp = dm.feature_importances(spark, model)
+    imp.coalesce(1).write.mode("overwrite").parquet(artifacts.path(spark, tables_dir, "demand", "importances"))
     top = imp.where(F.col("is_top")).first()
     record = {
         "model": "GradientBoostingRegressor", "target": dm.LABEL,

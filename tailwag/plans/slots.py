@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from tailwag import schemas
 from tailwag.operators import slots as sl
-from tailwag.plans import inputs
+from tailwag.plans import artifacts, inputs
 from tailwag.plans.sql import DISTINCT
+from tailwag.sources.sinks import load_prior, save_prior
 
 
 def hourly_slot_counts(spark, tables_dir):
@@ -35,8 +37,10 @@ DENSE_DEMAND_SLOTS_SQL = f"WITH {DENSE_SLOTS_CTE} SELECT date, hour_of_day, book
 
 
 def demand_prior(spark, tables_dir):
-    """Mean slot count per operating hour and weekday over the dense grid."""
-    return sl.demand_prior(sl.dense_demand_slots(inputs.completed(spark, tables_dir)))
+    """Mean slot count per operating hour and weekday over the dense grid, saved and reloaded."""
+    out = artifacts.path(spark, tables_dir, "priors", "demand")
+    save_prior(sl.demand_prior(sl.dense_demand_slots(inputs.completed(spark, tables_dir))), out)
+    return load_prior(spark, out, schemas.DEMAND_PRIOR)
 
 
 DEMAND_PRIOR_SQL = f"""WITH {DENSE_SLOTS_CTE}
@@ -45,8 +49,10 @@ FROM slots GROUP BY 1, 2"""
 
 
 def surge_prior(spark, tables_dir):
-    """Mean completed surge per stored hour and weekday."""
-    return sl.surge_prior(inputs.completed(spark, tables_dir))
+    """Mean completed surge per stored hour and weekday, saved and reloaded."""
+    out = artifacts.path(spark, tables_dir, "priors", "surge")
+    save_prior(sl.surge_prior(inputs.completed(spark, tables_dir)), out)
+    return load_prior(spark, out, schemas.SURGE_PRIOR)
 
 
 SURGE_PRIOR_SQL = f"""WITH {DISTINCT}
