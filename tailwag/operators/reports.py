@@ -288,3 +288,69 @@ def dataset_summary(bookings, reviews, owners, walkers, pets) -> DataFrame:
         pct(F.col("peak_bookings"), F.col("bookings")).alias("peak_pct"),
         half_up(F.col("surge_exact"), 3).alias("avg_surge"),
     )
+
+
+def cancellation_rates(bookings: DataFrame) -> DataFrame:
+    """Per service: bookings, cancelled and no-show counts and shares (1 place)."""
+    st = F.col("status")
+    agg = bookings.groupBy("service_type").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(st == "cancelled").alias("cancelled"),
+        F.count_if(st == "no_show").alias("no_show"),
+    )
+    return agg.select(
+        "service_type", "bookings", "cancelled", "no_show",
+        pct(F.col("cancelled"), F.col("bookings")).alias("cancelled_pct"),
+        pct(F.col("no_show"), F.col("bookings")).alias("no_show_pct"),
+    )
+
+
+def zip_demand_share(bookings: DataFrame) -> DataFrame:
+    """Per zip area (null zip as its own row): completed bookings, share, revenue and mean surge."""
+    c = completed_bookings(bookings)
+    agg = c.groupBy("zip").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum("final_price").alias("revenue_exact"),
+        exact_mean(F.col("surge_multiplier")).alias("surge_exact"),
+    )
+    return agg.select(
+        "zip", "bookings",
+        pct(F.col("bookings"), F.sum("bookings").over(_over_all())).alias("share_pct"),
+        half_up(F.col("revenue_exact"), 2).alias("revenue"),
+        half_up(F.col("surge_exact"), 4).alias("avg_surge"),
+    )
+
+
+def client_activity(bookings: DataFrame) -> DataFrame:
+    """Per client: bookings, completed bookings, completed revenue, first and last booking time.
+
+    Client activity is heavy-tailed; the partial aggregate combines a busy
+    client's rows on each executor before the shuffle.
+    """
+    done = F.col("status") == "completed"
+    return bookings.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(done).alias("completed"),
+        F.coalesce(half_up(F.sum(F.when(done, F.col("final_price"))), 2), F.lit(0.0)).alias("revenue"),
+        F.min("scheduled_at").alias("first_booking"),
+        F.max("scheduled_at").alias("last_booking"),
+    )
+
+
+LATE_REVIEW_HOURS = 72
+
+
+def review_posting_delay(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per service: reviews of known bookings, mean hours from visit to review, share posted late.
+
+    Late means more than 72 hours after the visit.  Reviews whose booking is
+    unknown are left out.
+    """
+    b = bookings.select(F.col("booking_id").alias("_bid"), "service_type", "scheduled_at")
+    j = reviews.select("review_id", "booking_id", "posted_at").join(b, F.col("booking_id") == F.col("_bid"), "inner")
+    hours = (F.unix_micros(F.col("posted_at").cast("timestamp")) - F.unix_micros(F.col("scheduled_at").cast("timestamp"))) / F.lit(3.6e9)
+    late = hours > LATE_REVIEW_HOURS
+    agg = j.groupBy("service_type").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_delay_hours"), F.count_if(late).alias("late"))
+    return agg.select("service_type", "reviews", "avg_delay_hours", "late",
+                      pct(F.col("late"), F.col("reviews")).alias("late_pct"))

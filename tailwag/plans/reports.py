@@ -379,3 +379,55 @@ FROM x"""
 def approx_price_quantiles(spark, tables_dir):
     """Approximate quartiles and 90th percentile of completed price and surge per service."""
     return st.approx_quantiles(inputs.completed(spark, tables_dir))
+
+
+def cancellation_rates(spark, tables_dir):
+    """Cancelled and no-show shares of bookings per service."""
+    return rp.cancellation_rates(inputs.bookings(spark, tables_dir))
+
+
+CANCELLATION_RATES_SQL = f"""WITH {DISTINCT}
+SELECT service_type, COUNT(*) AS bookings, COUNT(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       COUNT(*) FILTER (WHERE status = 'no_show') AS no_show,
+       {pct("COUNT(*) FILTER (WHERE status = 'cancelled')", 'COUNT(*)')} AS cancelled_pct,
+       {pct("COUNT(*) FILTER (WHERE status = 'no_show')", 'COUNT(*)')} AS no_show_pct
+FROM b GROUP BY service_type"""
+
+
+def zip_demand_share(spark, tables_dir):
+    """Completed bookings, share, revenue and mean surge per zip area."""
+    return rp.zip_demand_share(inputs.completed(spark, tables_dir))
+
+
+ZIP_DEMAND_SHARE_SQL = f"""WITH {DISTINCT},
+a AS (SELECT zip, COUNT(*) AS bookings, SUM(final_price) AS rev, SUM(surge_multiplier * 10000) AS su
+      FROM c GROUP BY zip),
+t AS (SELECT SUM(bookings) AS total FROM a)
+SELECT zip, bookings, {pct('bookings', 'total')} AS share_pct, CAST(ROUND(rev, 2) AS DOUBLE) AS revenue,
+       {ratio('su', 'bookings * 10000', 4)} AS avg_surge
+FROM a CROSS JOIN t"""
+
+
+def client_activity(spark, tables_dir):
+    """Bookings, completed bookings, revenue and first and last booking per client."""
+    return rp.client_activity(inputs.bookings(spark, tables_dir))
+
+
+CLIENT_ACTIVITY_SQL = f"""WITH {DISTINCT}
+SELECT client_id, COUNT(*) AS bookings, COUNT(*) FILTER (WHERE status = 'completed') AS completed,
+       COALESCE(CAST(ROUND(SUM(CASE WHEN status = 'completed' THEN final_price END), 2) AS DOUBLE), 0.0) AS revenue,
+       MIN(scheduled_at) AS first_booking, MAX(scheduled_at) AS last_booking
+FROM b GROUP BY client_id"""
+
+
+def review_posting_delay(spark, tables_dir):
+    """Hours from visit to review per service, with the share posted more than 72 hours later."""
+    return rp.review_posting_delay(inputs.reviews(spark, tables_dir), inputs.bookings(spark, tables_dir))
+
+
+REVIEW_POSTING_DELAY_SQL = f"""WITH {DISTINCT},
+j AS (SELECT b.service_type, (epoch_us(r.posted_at) - epoch_us(b.scheduled_at)) / 3.6e9 AS h
+      FROM r JOIN b ON b.booking_id = r.booking_id)
+SELECT service_type, COUNT(*) AS reviews, AVG(h) AS avg_delay_hours, COUNT(*) FILTER (WHERE h > 72) AS late,
+       {pct('COUNT(*) FILTER (WHERE h > 72)', 'COUNT(*)')} AS late_pct
+FROM j GROUP BY service_type"""
