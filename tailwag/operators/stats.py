@@ -114,7 +114,8 @@ def surge_histogram(bookings: DataFrame, bins: int = 30) -> DataFrame:
     per_bin = with_bins.groupBy("bin").agg(F.sum("n").alias("bookings"))
     bounds = with_bins.agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     # Every bin number from the one-row bounds frame, so empty bins are kept.
-    grid = bounds.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi")
+    grid = (bounds.where(F.col("lo").isNotNull())
+            .select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi"))
     width_num = F.col("hi") - F.col("lo")
 
     def edge(k: Column) -> Column:

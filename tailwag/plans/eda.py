@@ -61,12 +61,21 @@ EDA_REPORTS = {
 
 
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every descriptive report and the feature export; index of (report, rows, path)."""
+    """Curate the tables once, run every descriptive report and the feature export over them.
+
+    The curated folder is distinct by key, so the reports skip the
+    de-duplication shuffle; returns an index of (report, rows, path).
+    """
+    from tailwag.plans import ingest
+    ingest.ingest_bookings(spark, tables_dir)
+    ingest.ingest_reviews(spark, tables_dir)
+    ingest.ingest_profiles(spark, tables_dir)
+    curated = ingest.curated_dir(spark, tables_dir)
     rows = []
     for name, job in EDA_REPORTS.items():
         out = artifacts.path(spark, tables_dir, "eda", name)
-        write_parquet(job(spark, tables_dir), out)
+        write_parquet(job(spark, curated), out)
         rows.append((name, spark.read.parquet(out).count(), out))
-    exported = export_ml_features(spark, tables_dir)
-    rows.append(("ml_features", exported.count(), artifacts.path(spark, tables_dir, "exports", "ml_features")))
+    exported = export_ml_features(spark, curated)
+    rows.append(("ml_features", exported.count(), artifacts.path(spark, curated, "exports", "ml_features")))
     return spark.createDataFrame(rows, "report string, rows bigint, path string").orderBy(F.col("report"))

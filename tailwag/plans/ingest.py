@@ -20,12 +20,17 @@ def curated_dir(spark: SparkSession, tables_dir: str) -> str:
     return artifacts.path(spark, tables_dir, "curated")
 
 
-def _write(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> str:
-    out = table_path(curated_dir(spark, tables_dir), name)
-    write_parquet(df, out)
+def _mark(spark: SparkSession, tables_dir: str) -> None:
     marker = f"{curated_dir(spark, tables_dir)}/{DISTINCT_MARKER}"
     spark.createDataFrame([("tables in this folder are distinct by key",)], "value string") \
         .coalesce(1).write.mode("overwrite").text(marker)
+
+
+def _write(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, mark: bool = True) -> str:
+    out = table_path(curated_dir(spark, tables_dir), name)
+    write_parquet(df, out)
+    if mark:
+        _mark(spark, tables_dir)
     return out
 
 
@@ -49,6 +54,7 @@ def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate owners, walkers, pets, services and both request tables; (table, rows, path) per table."""
     rows = []
     for name in ("owners", "walkers", "pets", "services", "demand_requests", "price_requests"):
-        out = _write(spark, tables_dir, name, ig.curate_profile(read_table(spark, tables_dir, name), name))
+        out = _write(spark, tables_dir, name, ig.curate_profile(read_table(spark, tables_dir, name), name), False)
         rows.append((name, spark.read.parquet(out).count(), out))
+    _mark(spark, tables_dir)
     return spark.createDataFrame(rows, "table string, rows bigint, path string")

@@ -93,3 +93,12 @@ def test_assign_walkers_pools(spark):
         assert out[f"B{i}"]["same_area"] is False and out[f"B{i}"]["assigned_walker_id"] is not None
     again = {r["booking_id"]: r["assigned_walker_id"] for r in wk.assign_walkers(b.repartition(3), w).collect()}
     assert again == {k: v["assigned_walker_id"] for k, v in out.items()}
+
+
+def test_histogram_of_nothing_has_no_rows(spark):
+    assert st.surge_histogram(bookings_df(spark, [booking("B1", "2024-03-01 12:00", status="cancelled")])).count() == 0
+
+
+def test_describe_of_nothing(spark):
+    out = st.describe(bookings_df(spark, []), "final_price", "final_price", 2).first()
+    assert out["count"] == 0 and out["mean"] is None and out["median"] is None and out["std"] is None
