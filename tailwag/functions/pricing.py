@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tailwag import config
-from tailwag.functions.numeric import half_up, to_double
+from tailwag.functions.numeric import half_up
 
 _FACTOR = "decimal(6,3)"
 
@@ -102,7 +102,3 @@ def price_explanation(surge: Column, peak: Column) -> Column:
     return (F.when(surge.isNull(), F.lit(None).cast("string"))
             .when(peak & (surge > F.lit(config.EXPLAIN_SURGE_ABOVE)), text)
             .otherwise(F.lit("Standard pricing")))
-
-
-def exact_surge_double(surge: Column) -> Column:
-    return to_double(surge)

@@ -7,7 +7,7 @@ threshold checks their size at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwag import config
@@ -90,7 +90,6 @@ def list_bookings(bookings: DataFrame, status: str | None = None, limit: int = 5
 
     A limit outside 1-500 is rejected: the result has no rows.
     """
-    from pyspark.sql import Window
     cols = bookings.columns
     if not isinstance(limit, int) or limit < 1 or limit > 500:
         picked = bookings.where(F.lit(False))

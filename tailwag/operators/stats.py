@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import DecimalType
 
-from tailwag.functions.numeric import INT_DECIMAL, exact_mean, half_up, pearson, to_double
+from tailwag.functions.numeric import INT_DECIMAL, exact_mean, half_up
 from tailwag.operators.bookings import completed_bookings
 
 _QUARTILES = [0.25, 0.5, 0.75]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +156,3 @@ def demand_baseline_row(spark, tables_dir) -> tuple:
     base = label_summary(d.train, dm.LABEL)
     err = constant_errors(d.test, dm.LABEL, base["mean"])
     return ("demand", base["n"], err["n"], base["mean"], err["mae"], err["rmse"])
-
-
-def floor_frac(frac: float, n: int) -> int:
-    return math.floor(frac * n)

@@ -8,7 +8,6 @@ DuckDB SQL over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tailwag.operators import bookings as bk
 from tailwag.operators import reports as rp

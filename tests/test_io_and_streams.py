@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tailwag import schemas
 from tailwag.operators.reports import booking_summary
