@@ -14,7 +14,7 @@ from tailwag import config
 from tailwag.functions.calendar import cyclic_columns, time_flag_columns, weekday
 from tailwag.functions.numeric import to_double
 from tailwag.operators.bookings import completed_bookings
-from tailwag.operators.slots import surge_prior, zip_hour_demand
+from tailwag.operators.slots import surge_prior, with_zip_hour_demand
 
 
 def demand_features(df: DataFrame, prior: DataFrame, default_prior: float | None = None) -> DataFrame:
@@ -63,12 +63,10 @@ def pricing_features(df: DataFrame, prior: DataFrame, default_prior: float | Non
 def pricing_feature_table(bookings: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """One row per completed booking: label surge_multiplier and the 17 pricing features."""
     c = completed_bookings(bookings).select(
-        "booking_id", "scheduled_at", "service_type", "base_price", "surge_multiplier",
+        "booking_id", "scheduled_at", "service_type", "base_price", "surge_multiplier", "zip",
         "hour_of_day", "day_of_week", "month", "is_peak_hour", "is_weekend")
-    zhd = zip_hour_demand(bookings).select("booking_id", "zip_hour_demand")
     prior = surge_prior(bookings) if prior is None else prior
-    rows = c.join(zhd, "booking_id", "inner")
-    feats = pricing_features(rows, prior)
+    feats = pricing_features(with_zip_hour_demand(c), prior)
     return feats.select(
         "booking_id", "scheduled_at", to_double(F.col("surge_multiplier")).alias("surge_multiplier"),
         *config.PRICING_FEATURES)

@@ -57,18 +57,23 @@ def surge_prior(bookings: DataFrame) -> DataFrame:
         to_double(exact_mean(F.col("surge_multiplier"))).alias("hist_avg_surge"))
 
 
-def zip_hour_demand(bookings: DataFrame) -> DataFrame:
-    """Per completed booking: completed bookings sharing its date, stored hour and zip.
+def with_zip_hour_demand(completed: DataFrame) -> DataFrame:
+    """Add ``zip_hour_demand`` to completed bookings: bookings sharing date, stored hour and zip.
 
     Counted with a partial aggregate and joined back on the slot key rather
     than a window, so a hot (date, hour, zip) is combined map-side and the
     join can split it (adaptive skew join) instead of sorting it in one task.
-    A null zip gives 1.
+    Both sides come from the same rows with no extra filter, so Spark reuses
+    one exchange for them.  A null zip never matches and gives 1.
     """
-    c = completed_bookings(bookings).select(
-        "booking_id", "zip", "hour_of_day", F.to_date("scheduled_at").alias("_d"))
-    keyed = c.where(F.col("zip").isNotNull())
+    keyed = completed.withColumn("_d", F.to_date("scheduled_at"))
     counts = keyed.groupBy("_d", "hour_of_day", "zip").agg(F.count(F.lit(1)).alias("_n"))
-    return (c.join(counts, ["_d", "hour_of_day", "zip"], "left")
-            .select("booking_id", "zip", "hour_of_day",
-                    F.coalesce("_n", F.lit(1)).cast("bigint").alias("zip_hour_demand")))
+    return (keyed.join(counts, ["_d", "hour_of_day", "zip"], "left")
+            .withColumn("zip_hour_demand", F.coalesce("_n", F.lit(1)).cast("bigint"))
+            .drop("_d", "_n"))
+
+
+def zip_hour_demand(bookings: DataFrame) -> DataFrame:
+    """Per completed booking: completed bookings sharing its date, stored hour and zip."""
+    c = completed_bookings(bookings).select("booking_id", "zip", "hour_of_day", "scheduled_at")
+    return with_zip_hour_demand(c).select("booking_id", "zip", "hour_of_day", "zip_hour_demand")
