@@ -16,7 +16,7 @@ from tailwag.operators.features import demand_feature_table as build_feature_tab
 from tailwag.operators.splits import demand_date_split as split_dates
 from tailwag.operators.splits import fold_bounds, slot_row_index
 from tailwag.plans import artifacts, inputs
-from tailwag.sources.sinks import load_prior, save_prior, write_json_record
+from tailwag.sources.sinks import load_prior, save_model, save_prior, write_json_record, write_parquet
 
 
 class DemandData:
@@ -43,7 +43,7 @@ def fit_and_save_demand_model(spark, tables_dir):
     def build():
         data = demand_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, "demand", "model")
-        dm.fit_demand(data.train).write().overwrite().save(model_path)
+        save_model(spark, dm.fit_demand(data.train), model_path)
         save_prior(data.prior, artifacts.path(spark, tables_dir, "demand", "prior"))
         return artifacts.try_load_model(model_path)
     return artifacts.cached(spark, tables_dir, "demand_fit", build)
@@ -128,7 +128,7 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
     cv = [r["mae"] for r in cv_rows.collect()]
     cv_mean, cv_std = mean_and_pop_std(cv)
     imp = dm.feature_importances(spark, model)
-    imp.coalesce(1).write.mode("overwrite").parquet(artifacts.path(spark, tables_dir, "demand", "importances"))
+    write_parquet(imp.coalesce(1), artifacts.path(spark, tables_dir, "demand", "importances"))
     top = imp.where(F.col("is_top")).first()
     record = {
         "model": "GradientBoostingRegressor", "target": dm.LABEL,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwag.plans import artifacts
 from tailwag.plans.inputs import DISTINCT_MARKER
 from tailwag.sources import ingest as ig
-from tailwag.sources.sinks import write_parquet
+from tailwag.sources.sinks import check_replaceable, write_parquet
 from tailwag.sources.tables import read_table, table_path
 
 
@@ -22,6 +22,7 @@ def curated_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def _mark(spark: SparkSession, tables_dir: str) -> None:
     marker = f"{curated_dir(spark, tables_dir)}/{DISTINCT_MARKER}"
+    check_replaceable(spark, marker)
     spark.createDataFrame([("tables in this folder are distinct by key",)], "value string") \
         .coalesce(1).write.mode("overwrite").text(marker)
 

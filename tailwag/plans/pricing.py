@@ -16,7 +16,7 @@ from tailwag.operators import slots as sl
 from tailwag.operators.features import pricing_feature_table as build_feature_table
 from tailwag.operators.splits import booking_row_index, fold_bounds, fold_of, row_split
 from tailwag.plans import artifacts, inputs
-from tailwag.sources.sinks import load_prior, save_prior, write_json_record
+from tailwag.sources.sinks import load_prior, save_model, save_prior, write_json_record, write_parquet
 
 
 class PricingData:
@@ -42,10 +42,10 @@ def fit_and_save_pricing_model(spark, tables_dir):
     def build():
         d = pricing_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, "pricing", "model")
-        pm.fit_ridge(d.train).write().overwrite().save(model_path)
+        save_model(spark, pm.fit_ridge(d.train), model_path)
         save_prior(d.prior, artifacts.path(spark, tables_dir, "pricing", "prior"))
         scales = pm.zscores(spark, d.train)
-        scales.coalesce(1).write.mode("overwrite").parquet(artifacts.path(spark, tables_dir, "pricing", "zscores"))
+        write_parquet(scales.coalesce(1), artifacts.path(spark, tables_dir, "pricing", "zscores"))
         meta = {"features": list(config.PRICING_FEATURES), "service_levels": list(config.SERVICE_DUMMY_LEVELS),
                 "dropped_level": config.DROPPED_SERVICE_LEVEL, "alpha": config.RIDGE_ALPHA}
         write_json_record(spark, meta, artifacts.path(spark, tables_dir, "pricing", "meta"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tailwag import schemas
 from tailwag.operators.reports import booking_month_partials, summary_from_partials
+from tailwag.sources.sinks import write_parquet
 
 
 def booking_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -49,7 +50,7 @@ def slot_counts_stream(spark: SparkSession, stream: DataFrame, result_path: str,
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         # Complete mode: the batch is the whole keyed result (one row per slot).
-        batch.write.mode("overwrite").parquet(result_path)
+        write_parquet(batch, result_path)
 
     return _run(counts, "complete", on_batch, checkpoint, available_now)
 
@@ -64,6 +65,6 @@ def booking_summary_stream(spark: SparkSession, stream: DataFrame, result_path:
     partials = booking_month_partials(stream.dropDuplicates(["booking_id"]))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        summary_from_partials(batch).write.mode("overwrite").parquet(result_path)
+        write_parquet(summary_from_partials(batch), result_path)
 
     return _run(partials, "complete", on_batch, checkpoint, available_now)

@@ -111,3 +111,18 @@ def test_summary_stream_equals_batch(spark):
     got = spark.read.parquet(out).first().asDict()
     expect = booking_summary(bookings_df(spark, rows)).first().asDict()
     assert got == expect
+
+
+def test_sinks_never_replace_foreign_paths(spark):
+    import pytest
+    base = _scratch()
+    foreign = os.path.join(base, "notes")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not a Spark output")
+    b = bookings_df(spark, [booking("B1", "2024-03-01 12:00")])
+    with pytest.raises(FileExistsError):
+        write_csv(b, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(base, "ours")
+    assert write_csv(b, ours) and write_csv(b, ours)
