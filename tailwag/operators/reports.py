@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tailwag import config
 from tailwag.functions.calendar import is_peak, year_month
 from tailwag.functions.labels import capitalised
-from tailwag.functions.numeric import INT_DECIMAL, exact_mean, half_up, pct, to_double
+from tailwag.functions.numeric import INT_DECIMAL, MEAN_COUNT_DECIMAL, exact_mean, half_up, pct, to_double
 from tailwag.operators.bookings import completed_bookings
 
 
@@ -354,3 +354,94 @@ def review_posting_delay(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_delay_hours"), F.count_if(late).alias("late"))
     return agg.select("service_type", "reviews", "avg_delay_hours", "late",
                       pct(F.col("late"), F.col("reviews")).alias("late_pct"))
+
+
+WORKDAY_MINUTES = 8 * 60
+NIGHT_SERVICES = ("overnight",)
+
+
+def walker_utilisation(bookings: DataFrame) -> DataFrame:
+    """Per walker and day: booked daytime minutes against an eight-hour day.
+
+    Booked means not cancelled (completed and no-show bookings both held the
+    walker's time).  Walks and drop-ins count towards the day; overnight stays
+    run through the night and are counted apart.  Bookings without a walker
+    are left out.  A busy walker's rows are combined per day before the
+    shuffle, so an agency walker with a large share of bookings stays cheap.
+    """
+    night = F.col("service_type").isin(*NIGHT_SERVICES)
+    day = ~night | F.col("service_type").isNull()
+    booked = bookings.where((F.col("status") != "cancelled") & F.col("walker_id").isNotNull())
+    agg = booked.groupBy("walker_id", F.to_date("scheduled_at").alias("date")).agg(
+        F.count_if(day).alias("visits"),
+        F.coalesce(F.sum(F.when(day, F.col("duration_min").cast("long"))), F.lit(0).cast("long")).alias("booked_minutes"),
+        F.count_if(night).alias("overnight_stays"),
+    )
+    return agg.select(
+        "walker_id", "date", "visits", "booked_minutes", "overnight_stays",
+        pct(F.col("booked_minutes"), F.lit(WORKDAY_MINUTES)).alias("utilisation_pct"),
+        (F.col("booked_minutes") > WORKDAY_MINUTES).alias("over_assigned"),
+    )
+
+
+REPEAT_WINDOW_DAYS = 30
+
+
+def repeat_booking_rate(bookings: DataFrame) -> DataFrame:
+    """Per service of each client's first completed booking: clients and the share who book again.
+
+    A client books again when any other booking of theirs (whatever its
+    status) is scheduled at or after the first completed one and at most 30
+    days later.  The first completed booking is the earliest (ties by
+    booking_id).  Clients without a completed booking are not counted.
+
+    One row per client is joined back to the bookings; a hot client's rows
+    are split by the adaptive skew join and reduced by the partial aggregate
+    that follows it.
+    """
+    firsts = (completed_bookings(bookings)
+              .where(F.col("client_id").isNotNull() & F.col("scheduled_at").isNotNull())
+              .groupBy("client_id")
+              .agg(F.min(F.struct("scheduled_at", "booking_id", "service_type")).alias("_f"))
+              .select(F.col("client_id").alias("_cid"), F.col("_f.scheduled_at").alias("_t0"),
+                      F.col("_f.booking_id").alias("_first"), F.col("_f.service_type").alias("first_service")))
+    t, t0 = F.col("scheduled_at"), F.col("_t0")
+    again = ((F.col("booking_id") != F.col("_first")) & (t >= t0)
+             & (t <= t0 + F.make_dt_interval(F.lit(REPEAT_WINDOW_DAYS))))
+    per_client = (bookings.select("client_id", "booking_id", "scheduled_at")
+                  .join(firsts, F.col("client_id") == F.col("_cid"))
+                  .groupBy("_cid", "first_service")
+                  .agg((F.count_if(again) > 0).alias("_again")))
+    agg = per_client.groupBy("first_service").agg(
+        F.count(F.lit(1)).alias("clients"), F.count_if(F.col("_again")).alias("repeat_clients"))
+    return agg.select("first_service", "clients", "repeat_clients",
+                      pct(F.col("repeat_clients"), F.col("clients")).alias("repeat_pct"))
+
+
+def pet_energy_mix(bookings: DataFrame, pets: DataFrame) -> DataFrame:
+    """Per pet energy level and service: completed bookings, share of the level, mean surge and price.
+
+    Bookings without a pet, or whose pet is not in the pets table, fall in
+    the null level, as do pets without a recorded energy.  Bookings are
+    summed per pet and service before the join, so the join carries at most
+    one row per pet and service however many times a pet was booked.
+    """
+    c = completed_bookings(bookings)
+    per_pet = c.groupBy("pet_id", "service_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("surge_multiplier").alias("su"), F.count("surge_multiplier").alias("ns"),
+        F.sum("final_price").alias("pr"), F.count("final_price").alias("np"),
+    )
+    p = pets.select(F.col("pet_id").alias("_pid"), "energy")
+    joined = per_pet.join(p, F.col("pet_id") == F.col("_pid"), "left")
+    agg = joined.groupBy("energy", "service_type").agg(
+        F.sum("n").alias("bookings"), F.sum("su").alias("su"), F.sum("ns").alias("ns"),
+        F.sum("pr").alias("pr"), F.sum("np").alias("np"),
+    )
+    level = Window.partitionBy("energy")
+    return agg.select(
+        "energy", "service_type", "bookings",
+        pct(F.col("bookings"), F.sum("bookings").over(level)).alias("share_pct"),
+        half_up(F.try_divide(F.col("su"), F.col("ns").cast(MEAN_COUNT_DECIMAL)), 4).alias("avg_surge"),
+        half_up(F.try_divide(F.col("pr"), F.col("np").cast(MEAN_COUNT_DECIMAL)), 2).alias("avg_price"),
+    )

@@ -8,6 +8,7 @@ DuckDB SQL over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailwag.operators import bookings as bk
 from tailwag.operators import reports as rp
@@ -430,3 +431,59 @@ j AS (SELECT b.service_type, (epoch_us(r.posted_at) - epoch_us(b.scheduled_at))
 SELECT service_type, COUNT(*) AS reviews, AVG(h) AS avg_delay_hours, COUNT(*) FILTER (WHERE h > 72) AS late,
        {pct('COUNT(*) FILTER (WHERE h > 72)', 'COUNT(*)')} AS late_pct
 FROM j GROUP BY service_type"""
+
+
+def walker_utilisation(spark, tables_dir):
+    """Booked daytime minutes per walker and day against an eight-hour day."""
+    booked = (F.col("status") != "cancelled") & F.col("walker_id").isNotNull()
+    return rp.walker_utilisation(inputs.table(spark, tables_dir, "bookings", booked))
+
+
+WALKER_UTILISATION_SQL = f"""WITH {DISTINCT},
+a AS (SELECT walker_id, CAST(scheduled_at AS DATE) AS date,
+             COUNT(*) FILTER (WHERE service_type IS DISTINCT FROM 'overnight') AS visits,
+             COALESCE(SUM(duration_min) FILTER (WHERE service_type IS DISTINCT FROM 'overnight'), 0) AS booked_minutes,
+             COUNT(*) FILTER (WHERE service_type = 'overnight') AS overnight_stays
+      FROM b WHERE status <> 'cancelled' AND walker_id IS NOT NULL GROUP BY walker_id, CAST(scheduled_at AS DATE))
+SELECT walker_id, date, visits, CAST(booked_minutes AS BIGINT) AS booked_minutes, overnight_stays,
+       {pct('booked_minutes', '480')} AS utilisation_pct, booked_minutes > 480 AS over_assigned
+FROM a"""
+
+
+def repeat_booking_rate(spark, tables_dir):
+    """Share of clients who book again within 30 days of their first completed booking, per its service.
+
+    Identical copies of a booking change neither a client's first completed
+    booking nor whether another booking follows it, so the table is read as
+    stored, without the de-duplication shuffle.
+    """
+    return rp.repeat_booking_rate(inputs.raw(spark, tables_dir, "bookings"))
+
+
+REPEAT_BOOKING_RATE_SQL = f"""WITH {DISTINCT},
+f AS (SELECT client_id, scheduled_at AS t0, booking_id AS first_id, service_type AS first_service
+      FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY scheduled_at, booking_id) AS rn
+            FROM c WHERE client_id IS NOT NULL AND scheduled_at IS NOT NULL) WHERE rn = 1),
+p AS (SELECT f.client_id, f.first_service,
+             COUNT(*) FILTER (WHERE b.booking_id <> f.first_id AND b.scheduled_at >= f.t0
+                              AND b.scheduled_at <= f.t0 + INTERVAL 30 DAY) > 0 AS again
+      FROM f JOIN b ON b.client_id = f.client_id GROUP BY f.client_id, f.first_service)
+SELECT first_service, COUNT(*) AS clients, COUNT(*) FILTER (WHERE again) AS repeat_clients,
+       {pct('COUNT(*) FILTER (WHERE again)', 'COUNT(*)')} AS repeat_pct
+FROM p GROUP BY first_service"""
+
+
+def pet_energy_mix(spark, tables_dir):
+    """Completed bookings, share, mean surge and price per pet energy level and service."""
+    return rp.pet_energy_mix(inputs.completed(spark, tables_dir), inputs.pets(spark, tables_dir))
+
+
+PET_ENERGY_MIX_SQL = f"""WITH {DISTINCT}, p AS (SELECT DISTINCT pet_id, energy FROM pets),
+a AS (SELECT p.energy, c.service_type, COUNT(*) AS bookings,
+             SUM(c.surge_multiplier * 10000) AS su, COUNT(c.surge_multiplier) AS ns,
+             SUM(c.final_price * 100) AS pr, COUNT(c.final_price) AS np
+      FROM c LEFT JOIN p ON c.pet_id = p.pet_id GROUP BY p.energy, c.service_type),
+t AS (SELECT *, SUM(bookings) OVER (PARTITION BY energy) AS level_total FROM a)
+SELECT energy, service_type, bookings, {pct('bookings', 'level_total')} AS share_pct,
+       {ratio('su', 'ns * 10000', 4)} AS avg_surge, {ratio('pr', 'np * 100', 2)} AS avg_price
+FROM t"""

@@ -26,7 +26,8 @@ def test_matches_reference_sql(spark, sf001, con, module, query):
 
 
 @pytest.mark.parametrize("query", ["booking_summary", "status_counts", "walker_performance", "surge_histogram",
-                                   "review_kpis", "dense_demand_slots", "zip_hour_demand"])
+                                   "review_kpis", "dense_demand_slots", "zip_hour_demand",
+                                   "walker_utilisation", "repeat_booking_rate", "pet_energy_mix"])
 def test_matches_on_odd_tables(spark, odd_dir, query):
     con = duck(odd_dir)
     module = next(m for m, q in CASES if q == query)

@@ -102,3 +102,56 @@ def test_histogram_of_nothing_has_no_rows(spark):
 def test_describe_of_nothing(spark):
     out = st.describe(bookings_df(spark, []), "final_price", "final_price", 2).first()
     assert out["count"] == 0 and out["mean"] is None and out["median"] is None and out["std"] is None
+
+
+def test_repeat_window_bounds(spark):
+    rows = [
+        # C01: first completed at noon; the only other booking is 30 days later to the second (counts).
+        booking("B01", "2024-03-01 12:00", client="C01"),
+        booking("B02", "2024-03-31 12:00", status="cancelled", client="C01"),
+        # C02: the other booking is one second past 30 days (does not count).
+        booking("B03", "2024-03-01 12:00", client="C02", service="walk_60"),
+        booking("B04", "2024-03-31 12:00:01", client="C02"),
+        # C03: an earlier cancelled booking does not count; a second booking at the same time as the first does.
+        booking("B05", "2024-02-01 09:00", status="cancelled", client="C03"),
+        booking("B06", "2024-03-01 09:00", client="C03"),
+        booking("B07", "2024-03-01 09:00", client="C03", service="drop_in"),
+        # C04: never completed, so not counted.
+        booking("B08", "2024-03-01 09:00", status="no_show", client="C04"),
+    ]
+    got = {r["first_service"]: (r["clients"], r["repeat_clients"], r["repeat_pct"])
+           for r in rp.repeat_booking_rate(bookings_df(spark, rows)).collect()}
+    # C03's first completed booking is B06 (same time as B07, lower id), a 30-minute walk.
+    assert got == {"walk_30": (2, 2, 100.0), "walk_60": (1, 0, 0.0)}
+
+
+def test_walker_utilisation_days(spark):
+    rows = [booking(f"B{i:02d}", f"2024-03-01 {8 + i:02d}:00", service="walk_60") for i in range(8)]
+    rows += [
+        booking("B20", "2024-03-01 18:00", service="drop_in"),
+        booking("B21", "2024-03-01 19:00", status="cancelled", service="walk_60"),
+        booking("B22", "2024-03-01 20:00", service="overnight"),
+        booking("B23", "2024-03-02 20:00", service="overnight", status="no_show"),
+        booking("B24", "2024-03-02 10:00", walker=None),
+    ]
+    got = {(r["walker_id"], str(r["date"])): tuple(r)[2:]
+           for r in rp.walker_utilisation(bookings_df(spark, rows)).collect()}
+    assert got == {("W01", "2024-03-01"): (9, 500, 1, 104.2, True),
+                   ("W01", "2024-03-02"): (0, 0, 1, 0.0, False)}
+
+
+def test_pet_energy_mix_unknown_pets(spark):
+    from tailwag import schemas
+    pets = spark.createDataFrame([("P01", "O01", "Rex", "mixed", 30, "high", 3.0),
+                                  ("P02", "O01", "Ivy", "mixed", 12, None, 5.0)], schemas.PETS)
+    rows = [booking("B01", "2024-03-01 10:00", pet="P01", surge="1.2000"),
+            booking("B02", "2024-03-01 11:00", pet="P01", surge="1.3000"),
+            booking("B03", "2024-03-01 12:00", pet="P02"),
+            booking("B04", "2024-03-01 13:00", pet=None),
+            booking("B05", "2024-03-01 14:00", pet="P99", service="walk_60"),
+            booking("B06", "2024-03-01 15:00", pet="P01", status="cancelled")]
+    got = {(r["energy"], r["service_type"]): (r["bookings"], r["share_pct"], r["avg_surge"], r["avg_price"])
+           for r in rp.pet_energy_mix(bookings_df(spark, rows), pets).collect()}
+    assert got == {("high", "walk_30"): (2, 100.0, 1.25, 20.0),
+                   (None, "walk_30"): (2, 66.7, 1.0, 16.0),
+                   (None, "walk_60"): (1, 33.3, 1.0, 24.0)}
