@@ -78,11 +78,12 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def cross_validate(indexed: DataFrame, bounds: list[tuple[int, int, int]], parallelism: int = 5,
-                   trees: int = config.DEMAND_CV_TREES) -> list[dict]:
+                   trees: int = config.DEMAND_CV_TREES, refit_prior=None) -> list[dict]:
     """Fit one boosted model per expanding fold; folds are fitted concurrently.
 
     The CV model has no row subsampling, a minimum of 1 row per leaf, and
-    its predictions are not floored.
+    its predictions are not floored.  ``refit_prior(train, test)``, if
+    given, recomputes the prior feature from each fold's training rows.
     """
     rows = indexed.persist()
 
@@ -90,6 +91,8 @@ def cross_validate(indexed: DataFrame, bounds: list[tuple[int, int, int]], paral
         fold, start, end = b
         train = rows.where(F.col("row_index") < start)
         test = rows.where((F.col("row_index") >= start) & (F.col("row_index") < end))
+        if refit_prior is not None:
+            train, test = refit_prior(train, test)
         model = fit_demand(train, trees=trees, subsample=1.0, min_leaf=config.DEMAND_CV_MIN_LEAF)
         m = regression_metrics(predict_demand(model, test, floor=False), LABEL, "predicted")
         return {"fold": fold, "train_rows": start, "test_rows": end - start, "mae": m["mae"]}

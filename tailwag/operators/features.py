@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwag import config
+from tailwag import config, schemas
 from tailwag.functions.calendar import cyclic_columns, time_flag_columns, weekday
-from tailwag.functions.numeric import to_double
+from tailwag.functions.numeric import exact_mean, to_double
 from tailwag.operators.bookings import completed_bookings
 from tailwag.operators.slots import surge_prior, with_zip_hour_demand
 
@@ -70,3 +70,42 @@ def pricing_feature_table(bookings: DataFrame, prior: DataFrame | None = None) -
     return feats.select(
         "booking_id", "scheduled_at", to_double(F.col("surge_multiplier")).alias("surge_multiplier"),
         *config.PRICING_FEATURES)
+
+
+PRIOR_KEYS = ["hour_of_day", "day_of_week"]
+
+
+def demand_prior_of(train: DataFrame) -> DataFrame:
+    """The demand prior from training feature rows only: mean slot count per (hour, weekday)."""
+    return train.groupBy(*PRIOR_KEYS).agg(F.avg(F.col("booking_count").cast("double")).alias("hist_avg_bookings"))
+
+
+def surge_prior_of(train: DataFrame) -> DataFrame:
+    """The surge prior from training feature rows only: exact mean surge per (hour, weekday).
+
+    The feature table holds surge as a double converted from a 4-place
+    decimal; casting back recovers that decimal, so the mean is exact.
+    """
+    surge = F.col("surge_multiplier").cast(schemas.SURGE)
+    return train.groupBy(*PRIOR_KEYS).agg(to_double(exact_mean(surge)).alias("hist_avg_surge"))
+
+
+def replace_prior(rows: DataFrame, prior: DataFrame, column: str, default: float | None) -> DataFrame:
+    """Swap the prior ``column`` of feature rows for the lookup in ``prior`` (at most 24 x 7 rows).
+
+    Keys the prior lacks get ``default``; the column order is kept.
+    """
+    cols = rows.columns
+    out = rows.drop(column).join(F.broadcast(prior), PRIOR_KEYS, "left")
+    return out.withColumn(column, F.coalesce(F.col(column), F.lit(default).cast("double"))).select(*cols)
+
+
+def with_training_prior(train: DataFrame, test: DataFrame, label: str, column: str, prior_of):
+    """Refit a prior on ``train`` alone and apply it to both sides.
+
+    Keys never seen in training get the training mean of the label, so no
+    test label reaches the features.  Returns (train, test, prior).
+    """
+    prior = prior_of(train)
+    mean = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    return replace_prior(train, prior, column, mean), replace_prior(test, prior, column, mean), prior

@@ -16,25 +16,50 @@ FORMAT = "v1"
 
 _session_cache: dict = {}
 
+PRIOR_SCOPE_SETTING = "tailwag.priorScope"
+PRIOR_SCOPES = ("all", "train")
+
+
+def prior_scope(spark: SparkSession) -> str:
+    """Which rows the hour x weekday priors of the models are computed from.
+
+    ``all`` (the default) uses every row before the split, which reproduces
+    the published model figures but lets test labels into the features;
+    ``train`` uses only each fit's training rows.
+    """
+    scope = (spark.conf.get(PRIOR_SCOPE_SETTING, "all") or "all").strip().lower()
+    if scope not in PRIOR_SCOPES:
+        raise ValueError(f"{PRIOR_SCOPE_SETTING} must be one of {PRIOR_SCOPES}, not {scope!r}")
+    return scope
+
+
+def model_folder(spark: SparkSession, model: str) -> str:
+    """Folder of a model's artifacts; models fitted with training-only priors are kept apart."""
+    return model if prior_scope(spark) == "all" else f"{model}_train_prior"
+
 
 def path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return dataset_folder(spark, tables_dir, FORMAT, *parts)
 
 
+def _key(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    return id(spark._jsparkSession), tables_dir.rstrip("/"), prior_scope(spark), name
+
+
 def cached(spark: SparkSession, tables_dir: str, name: str, build):
-    """Build once per (session, data set, name) and keep the result."""
-    key = (id(spark._jsparkSession), tables_dir.rstrip("/"), name)
+    """Build once per (session, data set, prior scope, name) and keep the result."""
+    key = _key(spark, tables_dir, name)
     if key not in _session_cache:
         _session_cache[key] = build()
     return _session_cache[key]
 
 
 def has(spark: SparkSession, tables_dir: str, name: str) -> bool:
-    return (id(spark._jsparkSession), tables_dir.rstrip("/"), name) in _session_cache
+    return _key(spark, tables_dir, name) in _session_cache
 
 
 def forget(spark: SparkSession, tables_dir: str, name: str) -> None:
-    _session_cache.pop((id(spark._jsparkSession), tables_dir.rstrip("/"), name), None)
+    _session_cache.pop(_key(spark, tables_dir, name), None)
 
 
 def try_load_model(model_path: str) -> PipelineModel | None:

@@ -13,6 +13,7 @@ from tailwag.models.metrics import (constant_errors, improvement_pct, label_summ
                                     regression_metrics)
 from tailwag.operators import slots as sl
 from tailwag.operators.features import demand_feature_table as build_feature_table
+from tailwag.operators.features import demand_prior_of, replace_prior, with_training_prior
 from tailwag.operators.splits import demand_date_split as split_dates
 from tailwag.operators.splits import fold_bounds, slot_row_index
 from tailwag.plans import artifacts, inputs
@@ -30,6 +31,11 @@ class DemandData:
         split = split_dates(self.slots).select("date", "hour_of_day", "split", "cut_date")
         self.split = split.persist()
         self.table = (slot_row_index(feats.join(split, ["date", "hour_of_day"], "inner"))).persist()
+        if artifacts.prior_scope(spark) == "train":
+            train = self.table.where(F.col("split") == "train")
+            mean = train.agg(F.avg(F.col(dm.LABEL).cast("double"))).first()[0]
+            self.prior = demand_prior_of(train).persist()
+            self.table = replace_prior(self.table, self.prior, "hist_avg_bookings", mean).persist()
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
 
@@ -42,9 +48,9 @@ def fit_and_save_demand_model(spark, tables_dir):
     """Fit the demand model on the training slots and save it with the prior (once per session)."""
     def build():
         data = demand_data(spark, tables_dir)
-        model_path = artifacts.path(spark, tables_dir, "demand", "model")
+        model_path = artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "model")
         save_model(spark, dm.fit_demand(data.train), model_path)
-        save_prior(data.prior, artifacts.path(spark, tables_dir, "demand", "prior"))
+        save_prior(data.prior, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "prior"))
         return artifacts.try_load_model(model_path)
     return artifacts.cached(spark, tables_dir, "demand_fit", build)
 
@@ -54,14 +60,14 @@ def demand_model(spark, tables_dir):
     def build():
         if artifacts.has(spark, tables_dir, "demand_fit"):
             return fit_and_save_demand_model(spark, tables_dir)
-        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, "demand", "model"))
+        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "model"))
         return model if model is not None else fit_and_save_demand_model(spark, tables_dir)
     return artifacts.cached(spark, tables_dir, "demand_model", build)
 
 
 def saved_demand_prior(spark, tables_dir) -> DataFrame:
     demand_model(spark, tables_dir)
-    return load_prior(spark, artifacts.path(spark, tables_dir, "demand", "prior"), schemas.DEMAND_PRIOR)
+    return load_prior(spark, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "prior"), schemas.DEMAND_PRIOR)
 
 
 def demand_feature_table(spark, tables_dir) -> DataFrame:
@@ -98,7 +104,11 @@ def demand_cross_validation(spark, tables_dir) -> DataFrame:
     def build():
         d = demand_data(spark, tables_dir)
         n = d.table.count()
-        rows = dm.cross_validate(d.table, fold_bounds(n))
+        refit = None
+        if artifacts.prior_scope(spark) == "train":
+            def refit(train, test):
+                return with_training_prior(train, test, dm.LABEL, "hist_avg_bookings", demand_prior_of)[:2]
+        rows = dm.cross_validate(d.table, fold_bounds(n), refit_prior=refit)
         return spark.createDataFrame(
             [(r["fold"], r["train_rows"], r["test_rows"], r["mae"]) for r in rows],
             "fold int, train_rows bigint, test_rows bigint, mae double")
@@ -128,7 +138,7 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
     cv = [r["mae"] for r in cv_rows.collect()]
     cv_mean, cv_std = mean_and_pop_std(cv)
     imp = dm.feature_importances(spark, model)
-    write_parquet(imp.coalesce(1), artifacts.path(spark, tables_dir, "demand", "importances"))
+    write_parquet(imp.coalesce(1), artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "importances"))
     top = imp.where(F.col("is_top")).first()
     record = {
         "model": "GradientBoostingRegressor", "target": dm.LABEL,
@@ -141,8 +151,8 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
         "top_feature": top["feature"] if top else None,
         "features": list(config.DEMAND_FEATURES),
     }
-    write_json_record(spark, record, artifacts.path(spark, tables_dir, "demand", "metrics"))
-    save_prior(d.prior, artifacts.path(spark, tables_dir, "demand", "prior"))
+    write_json_record(spark, record, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "metrics"))
+    save_prior(d.prior, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "prior"))
     cols = ["train_rows", "test_rows", "n_features", "baseline_mae", "baseline_rmse", "mae", "rmse", "r2",
             "mae_improvement_pct", "rmse_improvement_pct", "cv_mae_mean", "cv_mae_std", "top_feature"]
     schema = ("train_rows bigint, test_rows bigint, n_features int, baseline_mae double, baseline_rmse double, "

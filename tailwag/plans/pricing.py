@@ -14,6 +14,7 @@ from tailwag.models.metrics import (constant_errors, improvement_pct, label_summ
                                     regression_metrics)
 from tailwag.operators import slots as sl
 from tailwag.operators.features import pricing_feature_table as build_feature_table
+from tailwag.operators.features import replace_prior, surge_prior_of, with_training_prior
 from tailwag.operators.splits import booking_row_index, fold_bounds, fold_of, row_split
 from tailwag.plans import artifacts, inputs
 from tailwag.sources.sinks import load_prior, save_model, save_prior, write_json_record, write_parquet
@@ -29,6 +30,11 @@ class PricingData:
         self.table = booking_row_index(feats).persist()
         self.n = self.table.count()
         self.table = row_split(self.table, self.n)
+        if artifacts.prior_scope(spark) == "train":
+            train = self.table.where(F.col("split") == "train")
+            mean = train.agg(F.avg(F.col(pm.LABEL))).first()[0]
+            self.prior = surge_prior_of(train).persist()
+            self.table = replace_prior(self.table, self.prior, "hist_avg_surge", mean).persist()
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
 
@@ -41,14 +47,14 @@ def fit_and_save_pricing_model(spark, tables_dir):
     """Fit the ridge on the training rows and save it with scaling, levels, order and prior."""
     def build():
         d = pricing_data(spark, tables_dir)
-        model_path = artifacts.path(spark, tables_dir, "pricing", "model")
+        model_path = artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "model")
         save_model(spark, pm.fit_ridge(d.train), model_path)
-        save_prior(d.prior, artifacts.path(spark, tables_dir, "pricing", "prior"))
+        save_prior(d.prior, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "prior"))
         scales = pm.zscores(spark, d.train)
-        write_parquet(scales.coalesce(1), artifacts.path(spark, tables_dir, "pricing", "zscores"))
+        write_parquet(scales.coalesce(1), artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "zscores"))
         meta = {"features": list(config.PRICING_FEATURES), "service_levels": list(config.SERVICE_DUMMY_LEVELS),
                 "dropped_level": config.DROPPED_SERVICE_LEVEL, "alpha": config.RIDGE_ALPHA}
-        write_json_record(spark, meta, artifacts.path(spark, tables_dir, "pricing", "meta"))
+        write_json_record(spark, meta, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "meta"))
         return artifacts.try_load_model(model_path)
     return artifacts.cached(spark, tables_dir, "pricing_fit", build)
 
@@ -58,14 +64,14 @@ def pricing_model(spark, tables_dir):
     def build():
         if artifacts.has(spark, tables_dir, "pricing_fit"):
             return fit_and_save_pricing_model(spark, tables_dir)
-        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, "pricing", "model"))
+        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "model"))
         return model if model is not None else fit_and_save_pricing_model(spark, tables_dir)
     return artifacts.cached(spark, tables_dir, "pricing_model", build)
 
 
 def saved_surge_prior(spark, tables_dir) -> DataFrame:
     pricing_model(spark, tables_dir)
-    return load_prior(spark, artifacts.path(spark, tables_dir, "pricing", "prior"), schemas.SURGE_PRIOR)
+    return load_prior(spark, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "prior"), schemas.SURGE_PRIOR)
 
 
 def pricing_feature_table(spark, tables_dir) -> DataFrame:
@@ -106,6 +112,8 @@ def pricing_cross_validation(spark, tables_dir, parallelism: int = 5) -> DataFra
             fold, start, end = b
             train = d.table.where(F.col("row_index") < start)
             test = d.table.where((F.col("row_index") >= start) & (F.col("row_index") < end))
+            if artifacts.prior_scope(spark) == "train":
+                train, test, _ = with_training_prior(train, test, pm.LABEL, "hist_avg_surge", surge_prior_of)
             model = pm.fit_ridge(train)
             m = regression_metrics(pm.predict_surge(model, test), pm.LABEL, "raw_prediction")
             return (fold, start, end - start, m["mae"])
@@ -160,7 +168,7 @@ def train_pricing_model(spark, tables_dir) -> DataFrame:
         "cv_mae_mean": cv_mean, "cv_mae_std": cv_std, "model_lift_pct": lift,
         "features": list(config.PRICING_FEATURES),
     }
-    write_json_record(spark, record, artifacts.path(spark, tables_dir, "pricing", "metrics"))
+    write_json_record(spark, record, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "metrics"))
     cols = ["train_rows", "test_rows", "n_features", "baseline_mae", "baseline_rmse", "mae", "rmse", "r2",
             "mae_improvement_pct", "rmse_improvement_pct", "cv_mae_mean", "cv_mae_std", "model_lift_pct"]
     schema = ("train_rows bigint, test_rows bigint, n_features int, baseline_mae double, baseline_rmse double, "
@@ -183,5 +191,5 @@ def mean_baselines(spark, tables_dir) -> DataFrame:
 
 def pricing_meta(spark, tables_dir) -> dict:
     pricing_model(spark, tables_dir)
-    rows = spark.read.text(artifacts.path(spark, tables_dir, "pricing", "meta")).collect()
+    rows = spark.read.text(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "meta")).collect()
     return json.loads(rows[0][0])
