@@ -6,9 +6,11 @@ booking_ids across all batches with a stateful ``dropDuplicates`` on the key
 arrives), aggregates into small keyed state (per slot, or per month), and
 after every micro-batch replaces a result table with the current keyed
 result.  Progress and state live in the query's checkpoint folder, so a
-restart neither loses nor double-counts rows.  For very large key sets
-use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+restart neither loses nor double-counts rows.  The de-duplication state
+holds every booking_id seen, so unless the session names a state store
+provider the streams use RocksDB, which keeps state on local disk and
+snapshots it to the checkpoint instead of holding it on the heap.  A
+restarted query keeps the provider its checkpoint was created with.
 """
 
 from __future__ import annotations
@@ -30,7 +32,20 @@ def booking_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
     return reader.parquet(source_dir)
 
 
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider."""
+    chosen = spark.sparkContext.getConf().contains(STATE_PROVIDER_SETTING)
+    if not chosen and spark.conf.get(STATE_PROVIDER_SETTING) == HEAP_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_STATE_PROVIDER)
+
+
 def _run(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool):
+    _state_on_disk(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -97,6 +97,10 @@ def test_slot_counts_stream_matches_batch_and_survives_restart(spark):
         bookings_df(spark, first + second + third).dropDuplicates(["booking_id"])).collect())
     assert got == expect
     assert sum(r[2] for r in got) == 5
+    # The de-duplication state lives in RocksDB; the checkpoint records the provider for restarts.
+    offsets = os.path.join(ck, "offsets")
+    with open(os.path.join(offsets, sorted(f for f in os.listdir(offsets) if f.isdigit())[0])) as fh:
+        assert sb.ROCKSDB_STATE_PROVIDER in fh.read()
 
 
 def test_summary_stream_equals_batch(spark):
