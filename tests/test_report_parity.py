@@ -25,10 +25,13 @@ def test_matches_reference_sql(spark, sf001, con, module, query):
     assert_same(df, con, getattr(module, query.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("query", ["booking_summary", "status_counts", "walker_performance", "surge_histogram",
-                                   "review_kpis", "dense_demand_slots", "zip_hour_demand",
-                                   "walker_utilisation", "repeat_booking_rate", "pet_energy_mix"])
-def test_matches_on_odd_tables(spark, odd_dir, query):
-    con = duck(odd_dir)
-    module = next(m for m, q in CASES if q == query)
-    assert_same(getattr(module, query)(spark, odd_dir), con, getattr(module, query.upper() + "_SQL"))
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
+def test_matches_on_odd_tables(spark, odd_dir, odd_con, module, query):
+    """Nulls, repeated rows and repeated keys give the same result as the reference SQL."""
+    df = getattr(module, query)(spark, odd_dir)
+    assert_same(df, odd_con, getattr(module, query.upper() + "_SQL"))
