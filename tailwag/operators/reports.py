@@ -257,7 +257,8 @@ def summary_from_partials(partials: DataFrame, recent_months: int = 6) -> DataFr
         half_up(F.try_divide(F.sum("rev_peak").cast(money), F.sum("n_peak").cast(dec)), 2).alias("peak_avg_price"),
         half_up(F.try_divide(F.sum("rev_off").cast(money), F.sum("n_off").cast(dec)), 2).alias("offpeak_avg_price"),
         half_up((mean_surge - F.lit(1)) * F.lit(100), 1).alias("revenue_lift_vs_flat_pct"),
-        F.map_from_entries(recent).cast("map<string,double>").alias("monthly_revenue"),
+        # No completed month is an empty group: null, like the other figures.
+        F.when(F.size(months) > 0, F.map_from_entries(recent)).cast("map<string,double>").alias("monthly_revenue"),
     )
 
 

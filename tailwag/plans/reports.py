@@ -132,10 +132,18 @@ def _describe_sql(measure: str, source: str, col: str, places: int) -> str:
         return f"CAST(ROUND(CAST({x} AS DECIMAL(38,12)), {places}) AS DOUBLE)"
     s = 10 ** 4
     mean = ratio(f"SUM({col} * {s})", f"COUNT({col}) * {s}", places)
+    def q(p: str) -> str:
+        # Exact decimal interpolation between order statistics at (n - 1) p
+        # (QUANTILE_CONT interpolates in binary floating point).
+        pos = f"((n - 1) * {p})"
+        return (f"(SELECT SUM(CASE WHEN i = FLOOR({pos}) THEN v * (1 - ({pos} - FLOOR({pos}))) "
+                f"WHEN i = FLOOR({pos}) + 1 THEN v * ({pos} - FLOOR({pos})) END) "
+                f"FROM (SELECT CAST({col} AS DECIMAL(18,4)) AS v, ROW_NUMBER() OVER (ORDER BY {col}) - 1 AS i, "
+                f"COUNT(*) OVER () AS n FROM {source} WHERE {col} IS NOT NULL))")
     return (f"SELECT '{measure}' AS measure, COUNT({col}) AS count, {mean} AS mean, "
             f"{r(f'STDDEV_SAMP(CAST({col} AS DOUBLE))')} AS std, {r(f'MIN({col})')} AS min, "
-            f"{r(f'QUANTILE_CONT({col}, 0.25)')} AS q25, {r(f'QUANTILE_CONT({col}, 0.5)')} AS median, "
-            f"{r(f'QUANTILE_CONT({col}, 0.75)')} AS q75, {r(f'MAX({col})')} AS max FROM {source}")
+            f"{r(q('0.25'))} AS q25, {r(q('0.50'))} AS median, "
+            f"{r(q('0.75'))} AS q75, {r(f'MAX({col})')} AS max FROM {source}")
 
 
 PRICE_SURGE_DESCRIBE_SQL = (f"WITH {DENSE_SLOTS_CTE}\n"

@@ -12,7 +12,12 @@ from tests.rows import booking, bookings_df, walkers_df
 def test_summary_of_empty_table_is_nulls(spark):
     row = rp.booking_summary(bookings_df(spark, [])).first()
     assert row["total_bookings"] == 0 and row["completion_rate_pct"] is None
-    assert row["avg_surge"] is None and row["monthly_revenue"] == {}
+    assert row["avg_surge"] is None and row["monthly_revenue"] is None
+
+
+def test_summary_without_completed_rows_has_no_month_map(spark):
+    row = rp.booking_summary(bookings_df(spark, [booking("B1", "2024-03-01 10:00", status="cancelled")])).first()
+    assert row["total_bookings"] == 1 and row["completed_bookings"] == 0 and row["monthly_revenue"] is None
 
 
 def test_summary_without_peak_rows(spark):
