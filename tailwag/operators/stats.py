@@ -84,12 +84,21 @@ def correlation_matrix(bookings: DataFrame, measures=CORRELATION_MEASURES) -> Da
     return _long_corr(c, pairs, "feature_a", "feature_b")
 
 
+RANK_PLACES = 12
+
+
 def surge_correlations(bookings: DataFrame, features=SURGE_CORRELATION_FEATURES) -> DataFrame:
+    """Correlation of each feature with surge, ranked by magnitude, ties by feature name.
+
+    Magnitudes are compared at 12 decimal places, so correlations that are
+    equal but for floating-point rounding count as ties.
+    """
     c = completed_bookings(bookings)
     out = _long_corr(c.withColumnRenamed("surge_multiplier", "_surge"),
                      [(f, "_surge") for f in features], "feature", None)
+    strength = F.round(F.abs("corr"), RANK_PLACES)
     return out.withColumn("position", F.row_number().over(
-        Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("feature"))))
+        Window.orderBy(strength.desc_nulls_last(), F.col("feature"))))
 
 
 def surge_histogram(bookings: DataFrame, bins: int = 30) -> DataFrame:

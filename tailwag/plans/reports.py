@@ -380,7 +380,7 @@ def surge_correlations(spark, tables_dir):
 SURGE_CORRELATIONS_SQL = f"WITH {DISTINCT}, x AS (\n" + "\nUNION ALL\n".join(
     f"SELECT '{f}' AS feature, {_corr_sql(f, 'surge_multiplier')} AS corr FROM c"
     for f in st.SURGE_CORRELATION_FEATURES) + """)
-SELECT feature, corr, CAST(ROW_NUMBER() OVER (ORDER BY ABS(corr) DESC NULLS LAST, feature) AS INTEGER) AS position
+SELECT feature, corr, CAST(ROW_NUMBER() OVER (ORDER BY ROUND(ABS(corr), 12) DESC NULLS LAST, feature) AS INTEGER) AS position
 FROM x"""
 
 
