@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tailwag import config
 from tailwag.functions.calendar import is_peak, year_month
 from tailwag.functions.labels import capitalised
+from tailwag.functions.pricing import pricing_tier
 from tailwag.functions.numeric import INT_DECIMAL, MEAN_COUNT_DECIMAL, exact_mean, half_up, pct, to_double
 from tailwag.operators.bookings import completed_bookings
 
@@ -446,3 +447,25 @@ def pet_energy_mix(bookings: DataFrame, pets: DataFrame) -> DataFrame:
         half_up(F.try_divide(F.col("su"), F.col("ns").cast(MEAN_COUNT_DECIMAL)), 4).alias("avg_surge"),
         half_up(F.try_divide(F.col("pr"), F.col("np").cast(MEAN_COUNT_DECIMAL)), 2).alias("avg_price"),
     )
+
+
+def surge_tier_revenue(bookings: DataFrame) -> DataFrame:
+    """Per pricing tier of the charged surge and service: completed bookings, revenue and its share.
+
+    Tiers are the published bands (high from 1.25, medium from 1.10, else
+    standard).  The share is of all completed revenue, computed in whole
+    cents; avg_surge is the exact mean, 4 places.
+    """
+    c = completed_bookings(bookings)
+    agg = c.groupBy(pricing_tier(F.col("surge_multiplier")).alias("tier"), "service_type").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum("final_price").alias("revenue_exact"),
+        exact_mean(F.col("surge_multiplier")).alias("surge_exact"),
+    )
+    cents = F.col("revenue_exact") * F.lit(100)
+    return agg.select(
+        "tier", "service_type", "bookings",
+        half_up(F.col("revenue_exact"), 2).alias("revenue"),
+        pct(cents, F.sum(cents).over(_over_all())).alias("revenue_share_pct"),
+        half_up(F.col("surge_exact"), 4).alias("avg_surge"),
+    )

@@ -495,3 +495,20 @@ t AS (SELECT *, SUM(bookings) OVER (PARTITION BY energy) AS level_total FROM a)
 SELECT energy, service_type, bookings, {pct('bookings', 'level_total')} AS share_pct,
        {ratio('su', 'ns * 10000', 4)} AS avg_surge, {ratio('pr', 'np * 100', 2)} AS avg_price
 FROM t"""
+
+
+def surge_tier_revenue(spark, tables_dir):
+    """Completed bookings, revenue and revenue share per surge tier and service."""
+    return rp.surge_tier_revenue(inputs.completed(spark, tables_dir))
+
+
+SURGE_TIER_REVENUE_SQL = f"""WITH {DISTINCT},
+a AS (SELECT CASE WHEN surge_multiplier >= 1.25 THEN 'high' WHEN surge_multiplier >= 1.10 THEN 'medium'
+                  WHEN surge_multiplier IS NOT NULL THEN 'standard' END AS tier,
+             service_type, COUNT(*) AS bookings, SUM(final_price) AS rev,
+             SUM(surge_multiplier * 10000) AS su, COUNT(surge_multiplier) AS ns
+      FROM c GROUP BY ALL),
+t AS (SELECT *, SUM(rev) OVER () AS total FROM a)
+SELECT tier, service_type, bookings, CAST(ROUND(rev, 2) AS DOUBLE) AS revenue,
+       {pct('rev * 100', 'total * 100')} AS revenue_share_pct, {ratio('su', 'ns * 10000', 4)} AS avg_surge
+FROM t"""

@@ -160,3 +160,12 @@ def test_pet_energy_mix_unknown_pets(spark):
     assert got == {("high", "walk_30"): (2, 100.0, 1.25, 20.0),
                    (None, "walk_30"): (2, 66.7, 1.0, 16.0),
                    (None, "walk_60"): (1, 33.3, 1.0, 24.0)}
+
+
+def test_surge_tier_bounds(spark):
+    rows = [booking("B1", "2024-03-01 10:00", surge="1.2500"), booking("B2", "2024-03-01 11:00", surge="1.2499"),
+            booking("B3", "2024-03-01 12:00", surge="1.1000"), booking("B4", "2024-03-01 13:00", surge="1.0999"),
+            booking("B5", "2024-03-01 14:00", surge="1.3500", status="cancelled")]
+    got = {r["tier"]: (r["bookings"], r["revenue"]) for r in rp.surge_tier_revenue(bookings_df(spark, rows)).collect()}
+    # walk_30 at 16.00: 20.00, 20.00 (19.9984), 17.60, 17.60 (17.5984).
+    assert got == {"high": (1, 20.0), "medium": (2, 37.6), "standard": (1, 17.6)}
