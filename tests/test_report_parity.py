@@ -35,3 +35,11 @@ def test_matches_on_odd_tables(spark, odd_dir, odd_con, module, query):
     """Nulls, repeated rows and repeated keys give the same result as the reference SQL."""
     df = getattr(module, query)(spark, odd_dir)
     assert_same(df, odd_con, getattr(module, query.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("job,sql", [("slot_counts_stream", slots.HOURLY_SLOT_COUNTS_SQL),
+                                     ("booking_summary_stream", reports.BOOKING_SUMMARY_SQL)])
+def test_streams_match_batch_reference_sql(spark, sf001, con, job, sql):
+    """A stream over the exported files ends with the batch report's result."""
+    from tailwag.plans import streams
+    assert_same(getattr(streams, job)(spark, sf001), con, sql)
