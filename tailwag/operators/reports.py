@@ -469,3 +469,23 @@ def surge_tier_revenue(bookings: DataFrame) -> DataFrame:
         pct(cents, F.sum(cents).over(_over_all())).alias("revenue_share_pct"),
         half_up(F.col("surge_exact"), 4).alias("avg_surge"),
     )
+
+
+def zip_supply_gap(bookings: DataFrame, walkers: DataFrame) -> DataFrame:
+    """Per zip and stored hour: completed bookings against the walkers whose home zip it is.
+
+    Bookings without a zip are left out; a zip with bookings but no resident
+    walker has 0 walkers and a null ratio.  Both sides are aggregated before
+    the join, so it carries one row per (zip, hour) and one per zip.
+    """
+    demand = (completed_bookings(bookings).where(F.col("zip").isNotNull())
+              .groupBy("zip", "hour_of_day").agg(F.count(F.lit(1)).alias("bookings")))
+    supply = (walkers.where(F.col("zip").isNotNull()).groupBy(F.col("zip").alias("_zip"))
+              .agg(F.count(F.lit(1)).alias("walkers")))
+    joined = demand.join(supply, F.col("zip") == F.col("_zip"), "left")
+    w = F.coalesce(F.col("walkers"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "zip", "hour_of_day", "bookings", w.alias("walkers"),
+        half_up(F.try_divide(F.col("bookings").cast(INT_DECIMAL), w.cast(MEAN_COUNT_DECIMAL)), 2)
+        .alias("bookings_per_walker"),
+    )

@@ -512,3 +512,16 @@ t AS (SELECT *, SUM(rev) OVER () AS total FROM a)
 SELECT tier, service_type, bookings, CAST(ROUND(rev, 2) AS DOUBLE) AS revenue,
        {pct('rev * 100', 'total * 100')} AS revenue_share_pct, {ratio('su', 'ns * 10000', 4)} AS avg_surge
 FROM t"""
+
+
+def zip_supply_gap(spark, tables_dir):
+    """Completed bookings per zip and hour against the walkers living in that zip."""
+    return rp.zip_supply_gap(inputs.completed(spark, tables_dir), inputs.walkers(spark, tables_dir))
+
+
+ZIP_SUPPLY_GAP_SQL = f"""WITH {DISTINCT},
+d AS (SELECT zip, hour_of_day, COUNT(*) AS bookings FROM c WHERE zip IS NOT NULL GROUP BY zip, hour_of_day),
+s AS (SELECT zip, COUNT(*) AS walkers FROM walkers WHERE zip IS NOT NULL GROUP BY zip)
+SELECT d.zip, d.hour_of_day, d.bookings, CAST(COALESCE(s.walkers, 0) AS BIGINT) AS walkers,
+       {ratio('d.bookings * 100', 'COALESCE(s.walkers, 0) * 100', 2)} AS bookings_per_walker
+FROM d LEFT JOIN s ON d.zip = s.zip"""
