@@ -53,7 +53,8 @@ class LanguageModel:
     """Separating planes between families, and between the languages of each family.
 
     ``planes`` holds (group, a, b, weights, intercept): within the group
-    (None for the families), a positive margin speaks for b, else for a.
+    (None for the families), a positive margin speaks for b, else for a.  The planes
+    pass through the origin, so that short texts lean to no side.
     """
 
     def __init__(self, langs: list[str], planes: list[tuple], width: int):
@@ -116,7 +117,7 @@ def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> La
     for group, a, b, left, right in duels:
         rows = sample.where(F.col("lang").isin(left + right)).select(
             F.col("lang").isin(right).cast("double").alias("label"), array_to_vector("profile").alias("features"))
-        fit = LinearSVC(maxIter=20, regParam=0.01, standardization=False).fit(rows)
+        fit = LinearSVC(maxIter=10, regParam=0.001, standardization=False, fitIntercept=False).fit(rows)
         planes.append((group, a, b, fit.coefficients.toArray().astype(np.float32), float(fit.intercept)))
     return LanguageModel(langs, planes, width)
 
