@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwag.llm.rows import bound_batches
 from tailwag.session import checkpoint_dir
 
 #: Families of languages by ISO 639-1 code; any other language is a family of its own.
@@ -96,6 +97,7 @@ def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> La
     language or a letter are left out.  With no rows, nothing is learnt.
     """
     checkpoint_dir(labelled.sparkSession)
+    bound_batches(labelled.sparkSession)
     known = labelled.where("lang is not null and text is not null and lang != 'und'")
     sizes = dict(known.groupBy("lang").count().collect())
     pick = F.lit(False)

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailwag.llm.rows import bound_batches
 from tailwag.llm.token_memo import tokenizer_path
 
 #: How byte-level BPE of this family splits a text before merging.
@@ -112,6 +113,8 @@ def pack(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", capacity: int =
     packs blocks of at most ``block`` pieces on its own, so a block's last
     few sequences may stay part-filled.
     """
+    bound_batches(docs.sparkSession)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = TaskContext.get().partitionId() << 40
         waiting: list[pa.RecordBatch] = []

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwag.llm.rows import ROW_KEY, row_key
+from tailwag.llm.rows import ROW_KEY, bound_batches, row_key
 from tailwag.session import checkpoint_dir
 
 ORDER = 4
@@ -37,7 +37,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for text in batch["text"] if batch else []:
                 waiting.append(grams(text.as_py() or ""))
                 size += len(waiting[-1])
-            if waiting and (size > 8_000_000 or not batch):
+            if waiting and (size > 2_000_000 or not batch):
                 new, n = np.unique(np.concatenate(waiting), return_counts=True)
                 grams_, which = np.unique(np.concatenate([grams_, new]), return_inverse=True)
                 sums = np.bincount(which, np.concatenate([sums, n]), len(grams_)).astype(np.int64)
@@ -190,6 +190,7 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, least_words: int = 10, mo
     texts have no words and fail.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     model = kneser_ney(count_grams(docs).checkpoint())
     measured = docs.select(
         *row_key("doc_id", "lang", "text"), "doc_id", F.col("lang").cast("string").alias("lang"),

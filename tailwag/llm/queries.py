@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwag.llm import language, mixing, nearest, packing, page_text, quality, sharding, simhash, token_counts, url_rules
+from tailwag.llm.rows import bound_batches
 
 #: Rules of the url filter, as (verdict, host and start of the path).
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -18,6 +19,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices, adverts and other parts beside it."""
+    bound_batches(spark)
     tree = page_text.train_tree(spark)
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", page_text.main_text(F.col("html"), tree).alias("text"))
     return pages.select("*", F.char_length("text").cast("long").alias("n_chars"))

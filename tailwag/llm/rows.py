@@ -1,8 +1,8 @@
-"""Linking a decision made on narrow rows back to the full rows of a table."""
+"""Handing long texts to Python, and linking decisions made on narrow rows back to full rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_KEY = ("_row_id", "_row_hash")
@@ -24,3 +24,12 @@ def without(docs: DataFrame, dropped: DataFrame, key: list[Column]) -> DataFrame
     """``docs`` without the rows whose key is in ``dropped``; the columns stay as they are."""
     names = docs.columns
     return docs.select("*", *key).join(dropped, list(ROW_KEY), "left_anti").select(*names)
+
+
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Make the session hand Python workers about ``size`` of data at once.
+
+    The default of 64 MB is held several times over while a batch is
+    copied, which is more than small executors have beside their heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

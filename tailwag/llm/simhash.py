@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwag.llm.components import connected
-from tailwag.llm.rows import ROW_KEY, row_key
+from tailwag.llm.rows import ROW_KEY, bound_batches, row_key
 from tailwag.session import checkpoint_dir
 
 
@@ -175,6 +175,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame
     are joined before the search, so copies add no work to it.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     marked = docs.select(*row_key("doc_id", "text"), "doc_id", fingerprint(F.col("text"), shingle).alias("fp")).checkpoint()
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = connected(near_links(prints.select("fp"), radius), "a", "b").select(F.col("node").alias("fp"), "root")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwag.llm.rows import bound_batches
 from tailwag.llm.token_memo import shared_memo, tokenizer_path
 
 _KIND = ("struct<n_tokens: long, limit_chars: long, prefix_chars: array<int>, prefix_tokens: array<int>>")
@@ -72,6 +73,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", limit: i
     Keeps one row per input row, whatever its id; null texts give zeros.
     Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes"),
                           prefix_counts(F.col("text"), tokenizer, limit, table=False).alias("c"))
     return counted.select(
