@@ -20,8 +20,9 @@ from tailwag.session import checkpoint_dir
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language (no text or no letter); name the language where it is missing."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.language_of(F.col("text"), model)["lang"]).where(F.col("_found") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), language.language_of(F.col("text"), model)["lang"].alias("found"))
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "found"))
+    return found.where(F.col("found") != language.UNKNOWN).select(named.alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwag.llm.rows import ROW_KEY, row_key
+from tailwag.llm.rows import ROW_KEY, row_key, with_key
 from tailwag.operators.positions import with_row_index
 from tailwag.session import checkpoint_dir
 
@@ -81,7 +81,7 @@ def mix(docs: DataFrame, **plan) -> DataFrame:
     """
     taken = plan_mix(docs, **plan).groupBy(*ROW_KEY).agg(F.sum("copies").cast("int").alias("_copies"))
     return (
-        docs.select("*", *row_key("doc_id", "source", "text"))
+        with_key(docs, row_key("doc_id", "source", "text"))
         .join(taken.where("_copies > 0"), list(ROW_KEY)).dropDuplicates(ROW_KEY)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select("row.*")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: A comment, an element without text for readers, a tag (closing slash, name, attributes), or a tag cut off at the end.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[!?/a-z][^<>]*\Z""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<(?:[!?/a-z][^<>]*)?\Z""", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 HOLDERS = set("article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split())

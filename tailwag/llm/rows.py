@@ -20,10 +20,14 @@ def row_key(id_column: str, *columns: str) -> list[Column]:
     ]
 
 
+def with_key(docs: DataFrame, key: list[Column]) -> DataFrame:
+    """The rows, each whole in a column ``row`` so that no name can clash, with their key."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *key)
+
+
 def without(docs: DataFrame, dropped: DataFrame, key: list[Column]) -> DataFrame:
     """``docs`` without the rows whose key is in ``dropped``; the columns stay as they are."""
-    names = docs.columns
-    return docs.select("*", *key).join(dropped, list(ROW_KEY), "left_anti").select(*names)
+    return with_key(docs, key).join(dropped, list(ROW_KEY), "left_anti").select("row.*")
 
 
 def bound_batches(spark: SparkSession, size: str = "8m") -> None:

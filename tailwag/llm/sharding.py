@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwag.llm.rows import ROW_KEY, row_key
+from tailwag.llm.rows import ROW_KEY, row_key, with_key
 from tailwag.session import checkpoint_dir
 
 
@@ -61,15 +61,14 @@ def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes:
 
 
 def write_shards(docs: DataFrame, path: str, **plan) -> None:
-    """Write the documents as Parquet, one folder per shard, each bucket's rows in one file in slot order.
+    """Write the documents as Parquet (slot, row), one folder per shard, each bucket's rows in one file in slot order.
 
     ``path`` must not exist yet.  Rows that agree in doc_id and text are
     written once for each of their slots.
     """
     places = plan_shards(docs, **plan).select(*ROW_KEY, "shard", "bucket", "slot")
-    texts = docs.select("*", *row_key("doc_id", "text")).dropDuplicates(ROW_KEY)
+    texts = with_key(docs, row_key("doc_id", "text")).dropDuplicates(ROW_KEY)
     (
-        texts.join(places, list(ROW_KEY)).drop(*ROW_KEY)
-        .repartition("shard", "bucket").sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard").parquet(path)
+        texts.join(places, list(ROW_KEY)).repartition("shard", "bucket").sortWithinPartitions("shard", "slot")
+        .select("shard", "slot", "row").write.partitionBy("shard").parquet(path)
     )

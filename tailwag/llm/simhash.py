@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwag.llm.components import connected
-from tailwag.llm.rows import ROW_KEY, bound_batches, row_key
+from tailwag.llm.rows import ROW_KEY, bound_batches, row_key, with_key
 from tailwag.session import checkpoint_dir
 
 
@@ -190,6 +190,6 @@ def keep_one(docs: DataFrame, **search) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), *ROW_KEY)).alias("first")
     kept = near_groups(docs, **search).groupBy("near").agg(first).select(*(F.col(f"first.{k}") for k in ROW_KEY))
     return (
-        docs.select("*", *row_key("doc_id", "text")).join(kept, list(ROW_KEY), "left_semi")
-        .dropDuplicates(ROW_KEY).select(*docs.columns)
+        with_key(docs, row_key("doc_id", "text")).join(kept, list(ROW_KEY), "left_semi")
+        .dropDuplicates(ROW_KEY).select("row.*")
     )
