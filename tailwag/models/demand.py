@@ -36,19 +36,21 @@ def demand_estimator(trees: int = config.DEMAND_TREES, subsample: float = config
     return Pipeline(stages=[assembler, gbt])
 
 
-ROWS_PER_PARTITION = 250_000
+TRAINING_PARTITIONS = 1
 
 
 def _training_rows(df: DataFrame) -> DataFrame:
-    """Training rows in as few partitions as their size allows.
+    """Training rows in a fixed number of partitions and a fixed order.
 
-    The slot table grows with the time span (days x 15), not with bookings,
-    so it usually fits one partition; each boosting round then costs one
-    task per level instead of one per shuffle partition.
+    Which rows a tree samples depends on both, so fixing them gives the same
+    model however the input is partitioned.  The table has one row per
+    operating hour of the time span (about 5,500 a year) whatever the number
+    of bookings, and a boosting round over one partition costs one task per
+    tree level.
     """
-    rows = df.select(LABEL, *config.DEMAND_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
-    n = rows.count()
-    return rows.repartition(max(1, -(-n // ROWS_PER_PARTITION))) if n > ROWS_PER_PARTITION else rows.coalesce(1)
+    columns = [LABEL, *config.DEMAND_FEATURES]
+    rows = df.select(*columns).withColumn(LABEL, F.col(LABEL).cast("double"))
+    return rows.repartition(TRAINING_PARTITIONS).sortWithinPartitions(*columns)
 
 
 def fit_demand(train: DataFrame, **params) -> PipelineModel:

@@ -38,14 +38,15 @@ def zscores(spark: SparkSession, train: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, position int, mean double, std double, scale double")
 
 
-def fit_ridge(train: DataFrame, alpha: float = config.RIDGE_ALPHA) -> PipelineModel:
+def fit_ridge(train: DataFrame, alpha: float = config.RIDGE_ALPHA) -> PipelineModel | None:
+    """The ridge on the training rows; None if there are none."""
     if not alpha > 0:
         raise ValueError("alpha must be above 0: base_price is a combination of the service indicators")
     rows = train.select(F.col(LABEL).cast("double").alias(LABEL), *config.PRICING_FEATURES).persist()
     try:
         s = label_summary(rows, LABEL)
         if s["n"] == 0:
-            raise ValueError("no training rows")
+            return None
         reg = alpha * (s["std"] or 0.0) / s["n"]
         lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="raw_prediction",
                               solver="normal", elasticNetParam=0.0, regParam=reg, standardization=True,
@@ -57,12 +58,16 @@ def fit_ridge(train: DataFrame, alpha: float = config.RIDGE_ALPHA) -> PipelineMo
 
 
 def predict_surge(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``raw_prediction``, the unclipped model surge."""
+    """Add ``raw_prediction``, the unclipped model surge; null without a model."""
+    if model is None:
+        return df.withColumn("raw_prediction", F.lit(None).cast("double"))
     return model.transform(df).drop("features")
 
 
 def coefficients(spark: SparkSession, model: PipelineModel, scales: DataFrame) -> DataFrame:
     """Coefficients on the z-score scale with direction, plus the intercept row."""
+    if model is None:
+        return spark.createDataFrame([], "feature string, coefficient double, direction string, position int")
     lr = model.stages[-1]
     raw = lr.coefficients.toArray()
     sc = {r["feature"]: (r["mean"], r["std"]) for r in scales.collect()}

@@ -350,8 +350,10 @@ def review_posting_delay(reviews: DataFrame, bookings: DataFrame) -> DataFrame:
     """
     b = bookings.select(F.col("booking_id").alias("_bid"), "service_type", "scheduled_at")
     j = reviews.select("review_id", "booking_id", "posted_at").join(b, F.col("booking_id") == F.col("_bid"), "inner")
-    hours = (F.unix_micros(F.col("posted_at").cast("timestamp")) - F.unix_micros(F.col("scheduled_at").cast("timestamp"))) / F.lit(3.6e9)
-    late = hours > LATE_REVIEW_HOURS
+    delay = F.col("posted_at") - F.col("scheduled_at")  # both without zone: no clock change between them counts
+    part = lambda unit: F.extract(F.lit(unit), delay).cast("double")
+    hours = part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
+    late = delay > F.make_dt_interval(hours=F.lit(LATE_REVIEW_HOURS))
     agg = j.groupBy("service_type").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_delay_hours"), F.count_if(late).alias("late"))
     return agg.select("service_type", "reviews", "avg_delay_hours", "late",
@@ -397,9 +399,10 @@ def repeat_booking_rate(bookings: DataFrame) -> DataFrame:
     days later.  The first completed booking is the earliest (ties by
     booking_id).  Clients without a completed booking are not counted.
 
-    One row per client is joined back to the bookings; a hot client's rows
-    are split by the adaptive skew join and reduced by the partial aggregate
-    that follows it.
+    Before the join, bookings are reduced to one row per client and time with
+    the smallest and largest booking_id, which is enough to tell whether
+    another booking stands there; a busy client thus brings no more rows than
+    there are times.
     """
     firsts = (completed_bookings(bookings)
               .where(F.col("client_id").isNotNull() & F.col("scheduled_at").isNotNull())
@@ -408,9 +411,11 @@ def repeat_booking_rate(bookings: DataFrame) -> DataFrame:
               .select(F.col("client_id").alias("_cid"), F.col("_f.scheduled_at").alias("_t0"),
                       F.col("_f.booking_id").alias("_first"), F.col("_f.service_type").alias("first_service")))
     t, t0 = F.col("scheduled_at"), F.col("_t0")
-    again = ((F.col("booking_id") != F.col("_first")) & (t >= t0)
+    other = (F.col("_low") != F.col("_first")) | (F.col("_high") != F.col("_first"))
+    again = (other & (t >= t0)
              & (t <= t0 + F.make_dt_interval(F.lit(REPEAT_WINDOW_DAYS))))
-    per_client = (bookings.select("client_id", "booking_id", "scheduled_at")
+    per_client = (bookings.groupBy("client_id", "scheduled_at")
+                  .agg(F.min("booking_id").alias("_low"), F.max("booking_id").alias("_high"))
                   .join(firsts, F.col("client_id") == F.col("_cid"))
                   .groupBy("_cid", "first_service")
                   .agg((F.count_if(again) > 0).alias("_again")))

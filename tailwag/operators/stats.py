@@ -66,7 +66,8 @@ def _long_corr(df: DataFrame, pairs: list[tuple[str, str]], a_name: str, b_name:
             return F.when(F.col(f"sd_{a}") > 0, F.lit(1.0))
         x, y = sorted((a, b))
         den = F.col(f"sd_{x}") * F.col(f"sd_{y}")
-        return F.try_divide(F.col(f"cv_{x}__{y}"), F.when(den > 0, den))
+        ratio = F.try_divide(F.col(f"cv_{x}__{y}"), F.when(den > 0, den))
+        return F.when(ratio.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))  # rounding can pass 1
 
     cols = [corr(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]
     wide = wide.select(*cols)

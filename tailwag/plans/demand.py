@@ -39,6 +39,10 @@ class DemandData:
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
 
+    def release(self) -> None:
+        for table in (self.slots, self.prior, self.split, self.table):
+            table.unpersist()
+
 
 def demand_data(spark, tables_dir) -> DemandData:
     return artifacts.cached(spark, tables_dir, "demand_data", lambda: DemandData(spark, tables_dir))
@@ -49,20 +53,24 @@ def fit_and_save_demand_model(spark, tables_dir):
     def build():
         data = demand_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "model")
-        save_model(spark, dm.fit_demand(data.train), model_path)
+        model = dm.fit_demand(data.train)
+        save_model(spark, model, model_path)
         save_prior(data.prior, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "prior"))
-        return artifacts.try_load_model(model_path)
+        artifacts.mark_version(spark, tables_dir, "demand")
+        return model
     return artifacts.cached(spark, tables_dir, "demand_fit", build)
 
 
-def demand_model(spark, tables_dir):
-    """The saved demand model of the data set; fitted and saved first if there is none."""
-    def build():
-        if artifacts.has(spark, tables_dir, "demand_fit"):
-            return fit_and_save_demand_model(spark, tables_dir)
-        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "demand"), "model"))
-        return model if model is not None else fit_and_save_demand_model(spark, tables_dir)
-    return artifacts.cached(spark, tables_dir, "demand_model", build)
+def demand_model(spark, tables_dir, current: bool = False):
+    """The saved model of the data set; fitted and saved first if there is none.
+
+    Scoring takes the saved model as it is; with ``current``, for reports on
+    the training and test rows, a model of earlier bookings is refitted.
+    """
+    if artifacts.has(spark, tables_dir, "demand_fit"):
+        return fit_and_save_demand_model(spark, tables_dir)
+    model = artifacts.saved_model(spark, tables_dir, "demand", current)
+    return model if model is not None else fit_and_save_demand_model(spark, tables_dir)
 
 
 def saved_demand_prior(spark, tables_dir) -> DataFrame:
@@ -87,7 +95,7 @@ def demand_date_split(spark, tables_dir, frac: float = config.TRAIN_FRACTION) ->
 def demand_holdout_predictions(spark, tables_dir) -> DataFrame:
     """Actual and floored predicted bookings for every test slot."""
     d = demand_data(spark, tables_dir)
-    scored = dm.predict_demand(demand_model(spark, tables_dir), d.test)
+    scored = dm.predict_demand(demand_model(spark, tables_dir, current=True), d.test)
     return scored.select("date", "hour_of_day", F.col("booking_count").alias("actual"), "predicted")
 
 
@@ -117,7 +125,7 @@ def demand_cross_validation(spark, tables_dir) -> DataFrame:
 
 def demand_feature_importances(spark, tables_dir) -> DataFrame:
     """Normalised importances of the fitted demand model."""
-    return dm.feature_importances(spark, demand_model(spark, tables_dir))
+    return dm.feature_importances(spark, demand_model(spark, tables_dir, current=True))
 
 
 def train_demand_model(spark, tables_dir) -> DataFrame:
@@ -127,7 +135,7 @@ def train_demand_model(spark, tables_dir) -> DataFrame:
     fits on a small table, so they are submitted to Spark concurrently.
     """
     d = demand_data(spark, tables_dir)
-    artifacts.forget(spark, tables_dir, "demand_model")
+    artifacts.forget(spark, tables_dir, "demand_fit")
     with ThreadPoolExecutor(max_workers=2) as pool:
         fitted = pool.submit(fit_and_save_demand_model, spark, tables_dir)
         folds = pool.submit(demand_cross_validation, spark, tables_dir)

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwag.plans import artifacts
-from tailwag.plans.inputs import DISTINCT_MARKER
+from tailwag.plans.inputs import DISTINCT_MARKER, path_exists
 from tailwag.sources import ingest as ig
 from tailwag.sources.sinks import check_replaceable, write_parquet
-from tailwag.sources.tables import read_table, table_path
+from tailwag.sources.tables import FORMAT_SETTING, read_table, table_path
 
 
 def curated_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -52,9 +52,11 @@ def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curate owners, walkers, pets, services and both request tables; (table, rows, path) per table."""
+    """Curate owners, walkers, pets and services, and the request tables if exported; (table, rows, path) per table."""
+    fmt = spark.conf.get(FORMAT_SETTING, "parquet")
+    requests = [n for n in ("demand_requests", "price_requests") if path_exists(spark, table_path(tables_dir, n, fmt))]
     rows = []
-    for name in ("owners", "walkers", "pets", "services", "demand_requests", "price_requests"):
+    for name in ("owners", "walkers", "pets", "services", *requests):
         out = _write(spark, tables_dir, name, ig.curate_profile(read_table(spark, tables_dir, name), name), False)
         rows.append((name, spark.read.parquet(out).count(), out))
     _mark(spark, tables_dir)

@@ -45,8 +45,14 @@ def table(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFr
 
 
 def bookings(spark, tables_dir, completed_only: bool = False):
-    where = (F.col("status") == "completed") if completed_only else None
-    return table(spark, tables_dir, "bookings", where)
+    if not completed_only:
+        return table(spark, tables_dir, "bookings")
+    # The status is the same in every row that is left, so it needn't go through de-duplication.
+    done = read_table(spark, tables_dir, "bookings").where(F.col("status") == "completed")
+    slim = done.drop("status")
+    if not is_curated(spark, tables_dir):
+        slim = distinct_by_key(slim, KEYS["bookings"])
+    return slim.withColumn("status", F.lit("completed")).select(*done.columns)
 
 
 def completed(spark, tables_dir):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,10 @@ class PricingData:
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
 
+    def release(self) -> None:
+        self.table.unpersist()
+        self.prior.unpersist()
+
 
 def pricing_data(spark, tables_dir) -> PricingData:
     return artifacts.cached(spark, tables_dir, "pricing_data", lambda: PricingData(spark, tables_dir))
@@ -48,25 +51,31 @@ def fit_and_save_pricing_model(spark, tables_dir):
     def build():
         d = pricing_data(spark, tables_dir)
         model_path = artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "model")
-        save_model(spark, pm.fit_ridge(d.train), model_path)
+        model = pm.fit_ridge(d.train)
+        if model is None:
+            return None
+        save_model(spark, model, model_path)
         save_prior(d.prior, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "prior"))
         scales = pm.zscores(spark, d.train)
         write_parquet(scales.coalesce(1), artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "zscores"))
         meta = {"features": list(config.PRICING_FEATURES), "service_levels": list(config.SERVICE_DUMMY_LEVELS),
                 "dropped_level": config.DROPPED_SERVICE_LEVEL, "alpha": config.RIDGE_ALPHA}
         write_json_record(spark, meta, artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "meta"))
-        return artifacts.try_load_model(model_path)
+        artifacts.mark_version(spark, tables_dir, "pricing")
+        return model
     return artifacts.cached(spark, tables_dir, "pricing_fit", build)
 
 
-def pricing_model(spark, tables_dir):
-    """The saved ridge pipeline of the data set; fitted and saved first if there is none."""
-    def build():
-        if artifacts.has(spark, tables_dir, "pricing_fit"):
-            return fit_and_save_pricing_model(spark, tables_dir)
-        model = artifacts.try_load_model(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "model"))
-        return model if model is not None else fit_and_save_pricing_model(spark, tables_dir)
-    return artifacts.cached(spark, tables_dir, "pricing_model", build)
+def pricing_model(spark, tables_dir, current: bool = False):
+    """The saved model of the data set; fitted and saved first if there is none.
+
+    Scoring takes the saved model as it is; with ``current``, for reports on
+    the training and test rows, a model of earlier bookings is refitted.
+    """
+    if artifacts.has(spark, tables_dir, "pricing_fit"):
+        return fit_and_save_pricing_model(spark, tables_dir)
+    model = artifacts.saved_model(spark, tables_dir, "pricing", current)
+    return model if model is not None else fit_and_save_pricing_model(spark, tables_dir)
 
 
 def saved_surge_prior(spark, tables_dir) -> DataFrame:
@@ -80,10 +89,10 @@ def pricing_feature_table(spark, tables_dir) -> DataFrame:
     return d.table.select("booking_id", "scheduled_at", "surge_multiplier", *config.PRICING_FEATURES)
 
 
-def pricing_row_split(spark, tables_dir) -> DataFrame:
-    """Completed bookings in (scheduled_at, booking_id) order; the first 80% train."""
+def pricing_row_split(spark, tables_dir, frac: float = config.TRAIN_FRACTION) -> DataFrame:
+    """Completed bookings in (scheduled_at, booking_id) order; the first ``frac`` of them (80%) train."""
     d = pricing_data(spark, tables_dir)
-    return d.table.select("booking_id", "scheduled_at", "row_index", "split")
+    return row_split(d.table, d.n, frac).select("booking_id", "scheduled_at", "row_index", "split")
 
 
 def pricing_time_folds(spark, tables_dir, k: int = config.CV_FOLDS) -> DataFrame:
@@ -97,10 +106,11 @@ def pricing_zscores(spark, tables_dir) -> DataFrame:
     return pm.zscores(spark, pricing_data(spark, tables_dir).train)
 
 
-def ridge_surge_coefficients(spark, tables_dir) -> DataFrame:
-    """Ridge coefficients on the z-score scale, with direction and signed rank."""
+def ridge_surge_coefficients(spark, tables_dir, alpha: float = config.RIDGE_ALPHA) -> DataFrame:
+    """Ridge coefficients on the z-score scale, with direction and signed rank; another ``alpha`` is fitted, not saved."""
     d = pricing_data(spark, tables_dir)
-    return pm.coefficients(spark, pricing_model(spark, tables_dir), pm.zscores(spark, d.train))
+    model = pricing_model(spark, tables_dir, current=True) if alpha == config.RIDGE_ALPHA else pm.fit_ridge(d.train, alpha)
+    return pm.coefficients(spark, model, pm.zscores(spark, d.train))
 
 
 def pricing_cross_validation(spark, tables_dir, parallelism: int = 5) -> DataFrame:
@@ -126,7 +136,7 @@ def pricing_cross_validation(spark, tables_dir, parallelism: int = 5) -> DataFra
 
 def _scored_test(spark, tables_dir) -> DataFrame:
     d = pricing_data(spark, tables_dir)
-    return pm.predict_surge(pricing_model(spark, tables_dir), d.test)
+    return pm.predict_surge(pricing_model(spark, tables_dir, current=True), d.test)
 
 
 def pricing_revenue_impact(spark, tables_dir) -> DataFrame:
@@ -150,7 +160,7 @@ def pricing_prediction_sample(spark, tables_dir, n: int = 200) -> DataFrame:
 def train_pricing_model(spark, tables_dir) -> DataFrame:
     """Fit, evaluate, cross-validate and save the surge model; one metrics row."""
     d = pricing_data(spark, tables_dir)
-    artifacts.forget(spark, tables_dir, "pricing_model")
+    artifacts.forget(spark, tables_dir, "pricing_fit")
     fit_and_save_pricing_model(spark, tables_dir)
     base = label_summary(d.train, pm.LABEL)
     baseline = constant_errors(d.test, pm.LABEL, base["mean"])
@@ -187,9 +197,3 @@ def mean_baselines(spark, tables_dir) -> DataFrame:
             ("pricing", base["n"], err["n"], base["mean"], err["mae"], err["rmse"])]
     return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, train_mean double, "
                                        "baseline_mae double, baseline_rmse double")
-
-
-def pricing_meta(spark, tables_dir) -> dict:
-    pricing_model(spark, tables_dir)
-    rows = spark.read.text(artifacts.path(spark, tables_dir, artifacts.model_folder(spark, "pricing"), "meta")).collect()
-    return json.loads(rows[0][0])

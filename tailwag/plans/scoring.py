@@ -84,9 +84,9 @@ def forecast_by_hour_of(heatmap: DataFrame) -> DataFrame:
         "hour_of_day", F.coalesce("avg_predicted", F.lit(0.0)).alias("avg_predicted"))
 
 
-def forecast_by_hour(spark, tables_dir) -> DataFrame:
-    """Mean predicted demand per operating hour across the weekdays of April 2025."""
-    return forecast_by_hour_of(forecast_heatmap(spark, tables_dir))
+def forecast_by_hour(spark, tables_dir, month: int = 4, year: int = 2025) -> DataFrame:
+    """Mean predicted demand per operating hour across the weekdays of a month, by default April 2025."""
+    return forecast_by_hour_of(forecast_heatmap(spark, tables_dir, ((month, year),)))
 
 
 def heatmap_intensity_of(heatmap: DataFrame) -> DataFrame:
@@ -193,9 +193,9 @@ def tier_mix_of(schedule: DataFrame) -> DataFrame:
     )
 
 
-def tier_mix_by_service(spark, tables_dir) -> DataFrame:
-    """Schedule slots per pricing tier for each service, April schedule."""
-    return tier_mix_of(price_schedule(spark, tables_dir))
+def tier_mix_by_service(spark, tables_dir, month: int = 4) -> DataFrame:
+    """Schedule slots per pricing tier for each service, by default in the April schedule."""
+    return tier_mix_of(price_schedule(spark, tables_dir, (month,)))
 
 
 def price_curve_of(schedule: DataFrame, month: int = 4, day_of_week: int = 0,
@@ -208,6 +208,7 @@ def price_curve_of(schedule: DataFrame, month: int = 4, day_of_week: int = 0,
                     "final_price", band.alias("band"))
 
 
-def price_curve(spark, tables_dir) -> DataFrame:
-    """Monday's hourly 30-minute-walk surge and price curve of the April schedule."""
-    return price_curve_of(price_schedule(spark, tables_dir))
+def price_curve(spark, tables_dir, month: int = 4, day_of_week: int = 0,
+                service_type: str = config.DEFAULT_SERVICE) -> DataFrame:
+    """The hourly surge and price curve of a service and weekday, by default 30-minute walks on an April Monday."""
+    return price_curve_of(price_schedule(spark, tables_dir, (month,)), month, day_of_week, service_type)

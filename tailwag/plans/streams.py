@@ -1,26 +1,42 @@
-"""Streaming jobs over a data set's bookings export, run to the end of the available files."""
+"""Streaming jobs over a data set's bookings export, run to the end of the available files.
+
+A run continues where the last one stopped and takes in the files added
+since.  If a file it has seen was replaced or removed, what it counted no
+longer holds, and the stream starts afresh in a new folder.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwag.plans import artifacts
+from tailwag.plans.inputs import path_exists
+from tailwag.sources.sinks import read_json_record, write_json_record
+from tailwag.sources.tables import table_path
 from tailwag.streaming import bookings as sb
 
 
+def _follow(spark: SparkSession, tables_dir: str, name: str, job) -> DataFrame:
+    folder = artifacts.path(spark, tables_dir, "streams", name)
+    files = artifacts.input_files(spark, tables_dir)
+    seen = read_json_record(spark, f"{folder}/seen") if path_exists(spark, f"{folder}/seen/_SUCCESS") else None
+    run = seen["run"] if seen and all(f in files for f in seen["files"]) else str(uuid.uuid4())
+    write_json_record(spark, {"run": run, "files": files}, f"{folder}/seen")
+
+    table = table_path(tables_dir, "bookings")
+    in_folder = len(files) != 1 or not files[0][0].endswith("/bookings.parquet")
+    stream = sb.booking_stream(spark, table) if in_folder else sb.booking_stream(spark, tables_dir, "bookings.parquet")
+    job(spark, stream, f"{folder}/{run}/table", f"{folder}/{run}/checkpoint")
+    return sb.current_result(spark, f"{folder}/{run}/table")
+
+
 def slot_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed-booking counts per date and hour, maintained from the bookings export stream."""
-    out = artifacts.path(spark, tables_dir, "streams", "slot_counts", "table")
-    ck = artifacts.path(spark, tables_dir, "streams", "slot_counts", "checkpoint")
-    stream = sb.booking_stream(spark, tables_dir, glob="bookings.parquet")
-    sb.slot_counts_stream(spark, stream, out, ck)
-    return spark.read.parquet(out)
+    return _follow(spark, tables_dir, "slot_counts", sb.slot_counts_stream)
 
 
 def booking_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key-figure row, maintained from the bookings export stream."""
-    out = artifacts.path(spark, tables_dir, "streams", "booking_summary", "table")
-    ck = artifacts.path(spark, tables_dir, "streams", "booking_summary", "checkpoint")
-    stream = sb.booking_stream(spark, tables_dir, glob="bookings.parquet")
-    sb.booking_summary_stream(spark, stream, out, ck)
-    return spark.read.parquet(out)
+    return _follow(spark, tables_dir, "booking_summary", sb.booking_summary_stream)

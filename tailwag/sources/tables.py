@@ -16,8 +16,19 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one exported table with its declared schema (parquet or header CSV)."""
+FORMAT_SETTING = "tailwag.tableFormat"
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Scan one exported table with its declared schema (parquet or header CSV).
+
+    Jobs read the format that the session's ``tailwag.tableFormat`` names,
+    Parquet by default.  The library's own tables (a curated folder) are
+    always Parquet.
+    """
+    if fmt is None:
+        own = tables_dir.rstrip("/").endswith("/curated")
+        fmt = "parquet" if own else spark.conf.get(FORMAT_SETTING, "parquet")
     schema = schemas.TABLES[name]
     reader = spark.read.schema(schema)
     path = table_path(tables_dir, name, fmt)

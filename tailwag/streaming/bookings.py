@@ -4,8 +4,9 @@ Booking export files arrive in a folder.  Each stream removes repeated
 booking_ids across all batches with a stateful ``dropDuplicates`` on the key
 (no watermark: a copy or a late booking is recognised however late it
 arrives), aggregates into small keyed state (per slot, or per month), and
-after every micro-batch replaces a result table with the current keyed
-result.  Progress and state live in the query's checkpoint folder, so a
+after every micro-batch writes the current keyed result as a new version of
+the result table.  Readers take the latest complete version, so there is
+always one, even if a write breaks off.  Progress and state live in the query's checkpoint folder, so a
 restart neither loses nor double-counts rows.  The de-duplication state
 holds every booking_id seen, so unless the session names a state store
 provider the streams use RocksDB, which keeps state on local disk and
@@ -15,12 +16,13 @@ restarted query keeps the provider its checkpoint was created with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwag import schemas
 from tailwag.operators.reports import booking_month_partials, summary_from_partials
-from tailwag.sources.sinks import write_parquet
 
 
 def booking_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -44,6 +46,24 @@ def _state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_STATE_PROVIDER)
 
 
+def _new_version(df: DataFrame, result_path: str, epoch: int, made: list[str]) -> None:
+    """Write a version of the result; of those this run has written, the last two stay for readers."""
+    made.append(f"{result_path}/{epoch:010d}-{uuid.uuid4()}")
+    df.write.parquet(made[-1])
+    if len(made) > 2:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def current_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest complete version of a stream's result table."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(result_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [s.getPath() for s in fs.listStatus(root) if fs.exists(hadoop.Path(s.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(max(p.toString() for p in versions))
+
+
 def _run(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool):
     _state_on_disk(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -57,29 +77,33 @@ def _run(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_no
 
 def slot_counts_stream(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str,
                        available_now: bool = True):
-    """Keep completed-booking counts per (date, hour) in the table at ``result_path``."""
+    """Keep completed-booking counts per (date, hour) in the versions under ``result_path``."""
     done = stream.where(F.col("status") == "completed").dropDuplicates(["booking_id"])
     t = F.col("scheduled_at")
     counts = done.groupBy(F.to_date(t).alias("date"), F.hour(t).alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("booking_count"))
 
+    made: list[str] = []
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
         # Complete mode: the batch is the whole keyed result (one row per slot).
-        write_parquet(batch, result_path)
+        _new_version(batch, result_path, epoch, made)
 
     return _run(counts, "complete", on_batch, checkpoint, available_now)
 
 
 def booking_summary_stream(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str,
                            available_now: bool = True):
-    """Keep the dashboard's key-figure row in the table at ``result_path``.
+    """Keep the dashboard's key-figure row in the versions under ``result_path``.
 
     The state is the per-month additive partials; every batch folds them
     into the one summary row.
     """
     partials = booking_month_partials(stream.dropDuplicates(["booking_id"]))
 
+    made: list[str] = []
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        write_parquet(summary_from_partials(batch), result_path)
+        _new_version(summary_from_partials(batch), result_path, epoch, made)
 
     return _run(partials, "complete", on_batch, checkpoint, available_now)

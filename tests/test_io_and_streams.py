@@ -86,7 +86,7 @@ def test_slot_counts_stream_matches_batch_and_survives_restart(spark):
     def run():
         stream = sb.booking_stream(spark, src + "/*/*", glob="*.parquet", files_per_batch=1)
         sb.slot_counts_stream(spark, stream, out, ck)
-        return sorted(tuple(r) for r in spark.read.parquet(out).collect())
+        return sorted(tuple(r) for r in sb.current_result(spark, out).collect())
 
     run()
     _write_batches(spark, os.path.join(src, "b"), [second])
@@ -112,7 +112,7 @@ def test_summary_stream_equals_batch(spark):
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
     stream = sb.booking_stream(spark, src + "/*", glob="*.parquet", files_per_batch=1)
     sb.booking_summary_stream(spark, stream, out, ck)
-    got = spark.read.parquet(out).first().asDict()
+    got = sb.current_result(spark, out).first().asDict()
     expect = booking_summary(bookings_df(spark, rows)).first().asDict()
     assert got == expect
 
