@@ -92,9 +92,10 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> LanguageModel:
     """Fit the planes on the text and lang of ``labelled``, as linear support vector machines.
 
-    About ``per_language`` rows of each language are used, picked by a hash
-    of their text; this bound keeps the profiles small.  Rows without a
-    language or a letter are left out.  With no rows, nothing is learnt.
+    At most about ``per_language`` texts of each language are used, picked by
+    a hash of the text; this bound keeps the profiles small.  Copies of a text
+    count once, however many there are.  Rows without a language or a letter
+    are left out.  With no rows, nothing is learnt.
     """
     checkpoint_dir(labelled.sparkSession)
     bound_batches(labelled.sparkSession)
@@ -109,7 +110,8 @@ def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> La
         return pa.array([letter_profile(t.as_py(), width).astype(float) if has_letter(t.as_py()) else None for t in texts],
                         pa.list_(pa.float64()))
 
-    sample = known.where(pick).select("lang", profile("text").alias("profile")).where("profile is not null").checkpoint()
+    picked = known.where(pick).select("lang", "text").distinct()
+    sample = picked.select("lang", profile("text").alias("profile")).where("profile is not null").checkpoint()
     langs = sorted(r[0] for r in sample.select("lang").distinct().collect())
     families = sorted({family(l) for l in langs})
     duels = [(None, a, b, [l for l in langs if family(l) == a], [l for l in langs if family(l) == b])

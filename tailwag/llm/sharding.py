@@ -20,11 +20,13 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
     return F.array_max(draws)["shard"]
 
 
-def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes: int = 64 << 20) -> DataFrame:
+def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes: int = 64 << 20,
+                bucket_rows: int = 200_000) -> DataFrame:
     """Give every row a shard, fixed by doc_id, and a slot in the shard's random order, gapless from 0.
 
     First pass: seeded hashes scatter the rows over the shards, and within
-    a shard over so many buckets that each holds about ``bucket_bytes``.
+    a shard over so many buckets that each holds about ``bucket_bytes`` and
+    ``bucket_rows`` at most, also where one doc_id fills most of a shard.
     Second pass: each bucket is shuffled in memory (``shuffle`` is a
     Fisher-Yates shuffle), and the buckets of a shard follow one another.
 
@@ -40,9 +42,11 @@ def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard")).checkpoint()
-    buckets = int((rows.agg(F.sum("size")).first()[0] or 0) // (shards * bucket_bytes)) + 1
+    filling = {shard: max(size // bucket_bytes, n // bucket_rows) + 1
+               for shard, size, n in rows.groupBy("shard").agg(F.sum("size"), F.count("*")).collect()}
+    buckets = F.element_at(F.array(*(F.lit(filling.get(s, 1)) for s in range(shards))), F.col("shard") + 1)
     scattered = rows.withColumn(
-        "bucket", F.pmod(F.xxhash64(*ROW_KEY, F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).cast("int"))
+        "bucket", F.pmod(F.xxhash64(*ROW_KEY, F.monotonically_increasing_id(), F.lit(seed)), buckets).cast("int"))
     filled = (
         scattered.groupBy("shard", "bucket")
         .agg(F.sort_array(F.collect_list(F.struct(*(c for c in rows.columns if c != "shard")))).alias("rows"))

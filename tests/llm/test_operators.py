@@ -156,6 +156,14 @@ def test_shards_are_fixed_by_id_and_gapless(docs, rows, empty):
     assert plan[plan.doc_id == 15].shard.nunique() == 1 and sharding.plan_shards(empty).count() == 0
 
 
+def test_a_hot_id_is_spread_over_buckets(spark):
+    hot = spark.range(900).selectExpr("if(id < 600, 1, id) as doc_id", "cast(id as string) as text")
+    placed = sharding.plan_shards(hot, shards=4, bucket_rows=100).toPandas()
+    assert len(placed) == 900 and placed.groupby("doc_id").shard.nunique().max() == 1
+    assert placed.groupby(["shard", "bucket"]).size().max() < 200
+    assert all(sorted(p.slot) == list(range(len(p))) for _, p in placed.groupby("shard"))
+
+
 def test_shards_are_written_whole(spark, docs, rows, tmp_path):
     path = f"{tmp_path}/shards"
     sharding.write_shards(docs, path, shards=3)
