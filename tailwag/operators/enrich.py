@@ -88,14 +88,18 @@ def booking_time_features(bookings: DataFrame) -> DataFrame:
 def list_bookings(bookings: DataFrame, status: str | None = None, limit: int = 50) -> DataFrame:
     """The ``limit`` newest bookings (ties by booking_id), optionally of one exact status.
 
-    A limit outside 1-500 is rejected: the result has no rows.
+    A limit outside 1-500 is rejected: the result has no rows.  ``bookings``
+    may hold repeated rows: the newest keys are found first, and only their
+    rows are fetched and freed of copies.
     """
     cols = bookings.columns
     if not isinstance(limit, int) or limit < 1 or limit > 500:
         picked = bookings.where(F.lit(False))
     else:
         filtered = bookings.where(F.col("status") == F.lit(status)) if status else bookings
-        picked = filtered.orderBy(F.col("scheduled_at").desc(), F.col("booking_id").asc()).limit(limit)
+        key = ["scheduled_at", "booking_id"]
+        newest = filtered.select(*key).distinct().orderBy(F.desc("scheduled_at"), "booking_id").limit(limit)
+        picked = filtered.join(F.broadcast(newest), key, "left_semi").dropDuplicates(["booking_id"])
     # The picked rows are at most 500, so a window over them is small.
     order = Window.orderBy(F.col("scheduled_at").desc(), F.col("booking_id").asc())
     return picked.select(

@@ -19,24 +19,26 @@ from tailwag.operators.bookings import completed_bookings
 _QUARTILES = [0.25, 0.5, 0.75]
 
 
-def describe(df: DataFrame, column: str, measure: str, places: int) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles, max of one column, rounded half-up."""
+def describe(df: DataFrame, places: dict[str, int]) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max, half-up to the column's ``places``.
+
+    One row per column, all from one pass over the rows.
+    """
+    return df.agg(F.array(*(_description(df, c, p) for c, p in places.items())).alias("_rows")).select(F.inline("_rows"))
+
+
+def _description(df: DataFrame, column: str, places: int) -> Column:
     c = F.col(column)
     q = F.percentile(c, _QUARTILES)
     exact = c if isinstance(df.schema[column].dataType, DecimalType) else c.cast(INT_DECIMAL)
-    return df.agg(
-        F.lit(measure).alias("measure"),
+    return F.struct(
+        F.lit(column).alias("measure"),
         F.count(c).alias("count"),
         half_up(exact_mean(exact), places).alias("mean"),
         half_up(F.stddev_samp(c.cast("double")).cast("decimal(38,12)"), places).alias("std"),
         half_up(F.min(exact), places).alias("min"),
-        q.alias("_q"),
+        *[half_up(q[i].cast("decimal(38,12)"), places).alias(n) for i, n in enumerate(("q25", "median", "q75"))],
         half_up(F.max(exact), places).alias("max"),
-    ).select(
-        "measure", "count", "mean", "std", "min",
-        *[half_up(F.col("_q")[i].cast("decimal(38,12)"), places).alias(n)
-          for i, n in enumerate(("q25", "median", "q75"))],
-        "max",
     )
 
 
@@ -150,16 +152,9 @@ def approx_quantiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """
     c = completed_bookings(bookings)
     ps = [0.25, 0.5, 0.75, 0.9]
-    out = []
-    for measure in ("final_price", "surge_multiplier"):
-        v = F.col(measure).cast("double")
-        out.append(
-            c.groupBy("service_type").agg(
-                F.lit(measure).alias("measure"),
-                F.count(v).alias("n"),
-                F.percentile_approx(v, ps, accuracy).alias("_q"),
-            )
-        )
-    both = out[0].unionByName(out[1])
-    return both.select("service_type", "measure", "n",
+    both = [F.struct(F.lit(measure).alias("measure"), F.count(measure).alias("n"),
+                     F.percentile_approx(F.col(measure).cast("double"), ps, accuracy).alias("_q"))
+            for measure in ("final_price", "surge_multiplier")]
+    rows = c.groupBy("service_type").agg(F.array(*both).alias("_rows")).select("service_type", F.inline("_rows"))
+    return rows.select("service_type", "measure", "n",
                        *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75", "q90"))])

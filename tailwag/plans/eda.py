@@ -30,7 +30,7 @@ def export_ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     feats = ml_features(inputs.completed(spark, tables_dir))
     out = artifacts.path(spark, tables_dir, "exports", "ml_features")
-    if write_csv(feats, out):
+    if write_csv(feats, out, ml_features(inputs.raw(spark, tables_dir, "bookings"))):
         return read_csv(spark, out, feats.schema)
     return feats
 

@@ -51,6 +51,20 @@ def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ingest_gps_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate location pings: declared schema, copies removed; faulty pings kept apart with the failing field."""
+    valid, rejects = ig.curate_gps_traces(read_table(spark, tables_dir, "gps_traces"))
+    out = _write(spark, tables_dir, "gps_traces", valid)
+    write_parquet(rejects, artifacts.path(spark, tables_dir, "rejects", "gps_traces"))
+    return spark.read.parquet(out)
+
+
+INGEST_GPS_TRACES_SQL = """SELECT DISTINCT * FROM gps_traces
+WHERE COALESCE(lat BETWEEN -90 AND 90, TRUE) AND COALESCE(lng BETWEEN -180 AND 180, TRUE)
+  AND COALESCE(speed_mph >= 0 AND NOT ISNAN(speed_mph), TRUE)
+  AND COALESCE(heading_deg >= 0 AND heading_deg < 360, TRUE) AND ping_index >= 0"""
+
+
 def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate owners, walkers, pets and services, and the request tables if exported; (table, rows, path) per table."""
     fmt = spark.conf.get(FORMAT_SETTING, "parquet")

@@ -17,7 +17,7 @@ from tailwag.schemas import KEYS
 from tailwag.sources.tables import read_table
 
 DISTINCT_MARKER = "_DISTINCT"
-_REPEATING = ("bookings", "reviews")
+_REPEATING = ("bookings", "reviews", "gps_traces")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

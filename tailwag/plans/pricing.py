@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +21,67 @@ from tailwag.sources.sinks import load_prior, save_model, save_prior, write_json
 
 
 class PricingData:
-    """Completed-booking features with exact row positions, split train/test."""
+    """Completed bookings for the surge model: features, exact row positions, and both joined for fits.
+
+    Each part is built when a job first asks for it: the feature table needs
+    no order, and the split and the folds need no features.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        b = inputs.completed(spark, tables_dir)
-        self.prior = sl.surge_prior(b).persist()
-        feats = build_feature_table(b, self.prior)
-        self.table = booking_row_index(feats).persist()
-        self.n = self.table.count()
-        self.table = row_split(self.table, self.n)
-        if artifacts.prior_scope(spark) == "train":
-            train = self.table.where(F.col("split") == "train")
+        self._bookings = inputs.completed(spark, tables_dir)
+        self._train_prior = artifacts.prior_scope(spark) == "train"
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist())
+        return df
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        """booking_id, scheduled_at and row_index."""
+        return self._keep(booking_row_index(self._bookings.select("booking_id", "scheduled_at")))
+
+    @cached_property
+    def n(self) -> int:
+        return self.positions.count()
+
+    @cached_property
+    def _table_and_prior(self) -> tuple[DataFrame, DataFrame]:
+        prior = self._keep(sl.surge_prior(self._bookings))
+        placed = build_feature_table(self._bookings, prior).join(self.positions.drop("scheduled_at"), "booking_id")
+        table = self._keep(row_split(placed, self.n))
+        if self._train_prior:
+            train = table.where(F.col("split") == "train")
             mean = train.agg(F.avg(F.col(pm.LABEL))).first()[0]
-            self.prior = surge_prior_of(train).persist()
-            self.table = replace_prior(self.table, self.prior, "hist_avg_surge", mean).persist()
-        self.train = self.table.where(F.col("split") == "train")
-        self.test = self.table.where(F.col("split") == "test")
+            prior = self._keep(surge_prior_of(train))
+            table = self._keep(replace_prior(table, prior, "hist_avg_surge", mean))
+        return table, prior
+
+    @property
+    def table(self) -> DataFrame:
+        """The features with row_index and split."""
+        return self._table_and_prior[0]
+
+    @property
+    def prior(self) -> DataFrame:
+        return self._table_and_prior[1]
+
+    @property
+    def features(self) -> DataFrame:
+        """The features in no order; a prior of the training rows alone needs their positions."""
+        return self.table if self._train_prior else build_feature_table(self._bookings)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.table.where(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.table.where(F.col("split") == "test")
 
     def release(self) -> None:
-        self.table.unpersist()
-        self.prior.unpersist()
+        for df in self._kept:
+            df.unpersist()
 
 
 def pricing_data(spark, tables_dir) -> PricingData:
@@ -86,19 +128,19 @@ def saved_surge_prior(spark, tables_dir) -> DataFrame:
 def pricing_feature_table(spark, tables_dir) -> DataFrame:
     """One row per completed booking with the 17 pricing features and the surge label."""
     d = pricing_data(spark, tables_dir)
-    return d.table.select("booking_id", "scheduled_at", "surge_multiplier", *config.PRICING_FEATURES)
+    return d.features.select("booking_id", "scheduled_at", "surge_multiplier", *config.PRICING_FEATURES)
 
 
 def pricing_row_split(spark, tables_dir, frac: float = config.TRAIN_FRACTION) -> DataFrame:
     """Completed bookings in (scheduled_at, booking_id) order; the first ``frac`` of them (80%) train."""
     d = pricing_data(spark, tables_dir)
-    return row_split(d.table, d.n, frac).select("booking_id", "scheduled_at", "row_index", "split")
+    return row_split(d.positions, d.n, frac).select("booking_id", "scheduled_at", "row_index", "split")
 
 
 def pricing_time_folds(spark, tables_dir, k: int = config.CV_FOLDS) -> DataFrame:
     """The expanding fold whose test block holds each completed booking."""
     d = pricing_data(spark, tables_dir)
-    return d.table.select("booking_id", "row_index", fold_of(F.col("row_index"), d.n, k).alias("test_fold"))
+    return d.positions.select("booking_id", "row_index", fold_of(F.col("row_index"), d.n, k).alias("test_fold"))
 
 
 def pricing_zscores(spark, tables_dir) -> DataFrame:
@@ -117,11 +159,12 @@ def pricing_cross_validation(spark, tables_dir, parallelism: int = 5) -> DataFra
     """Five expanding folds; scaling and ridge refitted on each fold's training rows."""
     def build():
         d = pricing_data(spark, tables_dir)
+        table = d.table
 
         def one(b):
             fold, start, end = b
-            train = d.table.where(F.col("row_index") < start)
-            test = d.table.where((F.col("row_index") >= start) & (F.col("row_index") < end))
+            train = table.where(F.col("row_index") < start)
+            test = table.where((F.col("row_index") >= start) & (F.col("row_index") < end))
             if artifacts.prior_scope(spark) == "train":
                 train, test, _ = with_training_prior(train, test, pm.LABEL, "hist_avg_surge", surge_prior_of)
             model = pm.fit_ridge(train)

@@ -153,7 +153,7 @@ FROM t"""
 
 def list_bookings(spark, tables_dir, status: str | None = None, limit: int = 50) -> DataFrame:
     """The newest bookings, optionally of one status, up to ``limit`` (1-500)."""
-    return en.list_bookings(inputs.bookings(spark, tables_dir), status, limit)
+    return en.list_bookings(inputs.raw(spark, tables_dir, "bookings"), status, limit)
 
 
 LIST_BOOKINGS_SQL = f"""WITH {DISTINCT},

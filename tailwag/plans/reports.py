@@ -121,10 +121,8 @@ FROM b GROUP BY service_type"""
 def price_surge_describe(spark, tables_dir):
     """Describe completed final price and surge, and the dense hourly slot counts."""
     c = inputs.completed(spark, tables_dir)
-    slots = dense_demand_slots(c)
-    return (st.describe(c, "final_price", "final_price", 2)
-            .unionByName(st.describe(c, "surge_multiplier", "surge_multiplier", 4))
-            .unionByName(st.describe(slots, "booking_count", "booking_count", 2)))
+    return st.describe(c, {"final_price": 2, "surge_multiplier": 4}).unionByName(
+        st.describe(dense_demand_slots(c), {"booking_count": 2}))
 
 
 def _describe_sql(measure: str, source: str, col: str, places: int) -> str:

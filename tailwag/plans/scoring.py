@@ -18,6 +18,7 @@ from tailwag.functions.pricing import (clip_surge, demand_level, price_explanati
 from tailwag.operators.enrich import with_service_catalog
 from tailwag.operators.features import demand_features, pricing_features
 from tailwag.operators.requests import validate_demand_requests, validate_price_requests
+from tailwag.operators.slots import with_zip_hour_demand
 from tailwag.plans import inputs
 from tailwag.plans.demand import demand_model, saved_demand_prior
 from tailwag.plans.pricing import pricing_model, saved_surge_prior
@@ -31,31 +32,15 @@ def _demand_scores(spark, tables_dir, rows: DataFrame) -> DataFrame:
     return out.withColumn("predicted", rounded_demand(F.col("raw_prediction"))).drop("features", "raw_prediction")
 
 
-def _safe(c: str, fallback) -> Column:
-    """A model input for every row: the request's value when it is valid, else a placeholder.
-
-    Invalid rows are scored on placeholders and their outputs masked, so the
-    request table flows through one narrow pass (no split and join back).
-    """
-    return F.when(F.col("valid"), F.col(c)).otherwise(F.lit(fallback))
-
-
 def score_demand_requests(spark, tables_dir) -> DataFrame:
     """Validate and score the demand request table with the saved model and prior."""
     req = validate_demand_requests(inputs.table(spark, tables_dir, "demand_requests"))
     keep = ["request_id", "valid", "reject_reason", "hour_of_day", "day_of_week", "month", "year"]
-    rows = req.select(*[F.col(c).alias(f"req_{c}") for c in keep[3:]], *keep).withColumns({
-        "hour_of_day": _safe("hour_of_day", config.FIRST_HOUR), "day_of_week": _safe("day_of_week", 0),
-        "month": _safe("month", 1), "year": _safe("year", config.DEFAULT_REQUEST_YEAR)})
-    scored = _demand_scores(spark, tables_dir, rows)
-    predicted = F.when(F.col("valid"), F.col("predicted"))
-    return scored.select(
-        "request_id", "valid", "reject_reason",
-        *[F.col(f"req_{c}").alias(c) for c in keep[3:]],
-        is_peak(F.col("req_hour_of_day")).alias("is_peak_hour"),
-        predicted.alias("predicted_bookings"),
-        demand_level(predicted).alias("demand_level"),
-    )
+    scored = _demand_scores(spark, tables_dir, req.where("valid").select(*keep)).select(*keep, "predicted")
+    every = scored.unionByName(req.where("not valid").select(*keep), allowMissingColumns=True)
+    return every.select(
+        *keep, is_peak(F.col("hour_of_day")).alias("is_peak_hour"),
+        F.col("predicted").alias("predicted_bookings"), demand_level(F.col("predicted")).alias("demand_level"))
 
 
 def _check_months(months):
@@ -129,32 +114,32 @@ def score_price_requests(spark, tables_dir) -> DataFrame:
     services = inputs.services(spark, tables_dir)
     req = validate_price_requests(inputs.table(spark, tables_dir, "price_requests"))
     priced = with_service_catalog(req, services)
+    keep = ["request_id", "valid", "reject_reason", "service_type", "zip_hour_demand", "hour_of_day"]
     ok = F.col("valid") & F.col("base_price").isNotNull()
-    rows = priced.select(
+    scored = _surge_scores(spark, tables_dir, priced.where(ok)).select(*keep, "base_price_exact", "surge")
+    every = scored.unionByName(priced.where(~ok).select(*keep), allowMissingColumns=True)
+    surge, peak = F.col("surge"), is_peak(F.col("hour_of_day"))
+    return every.select(
         "request_id", "valid", "reject_reason", "service_type", "zip_hour_demand",
-        F.col("hour_of_day").alias("req_hour_of_day"), ok.alias("_ok"),
-        F.when(ok, F.col("base_price")).alias("_base"),
-        _safe("hour_of_day", config.FIRST_HOUR).alias("hour_of_day"), _safe("day_of_week", 0).alias("day_of_week"),
-        _safe("month", 1).alias("month"),
-        F.when(ok, F.col("base_price")).otherwise(F.lit(0).cast("decimal(12,2)")).alias("base_price"),
-    ).withColumn("zip_hour_demand_f", F.col("zip_hour_demand"))
-    scored = _surge_scores(spark, tables_dir, rows.withColumn("zip_hour_demand", _safe_zip()))
-    surge = F.when(F.col("_ok"), F.col("surge"))
-    peak = is_peak(F.col("req_hour_of_day"))
-    return scored.select(
-        "request_id", "valid", "reject_reason", "service_type",
-        F.col("zip_hour_demand_f").alias("zip_hour_demand"),
         peak.alias("is_peak_hour"),
-        F.col("_base").cast("double").alias("base_price"),
+        F.col("base_price_exact").cast("double").alias("base_price"),
         surge.alias("surge_multiplier"),
-        price_from_surge(F.col("_base"), surge_as_decimal(surge)).alias("final_price"),
+        price_from_surge(F.col("base_price_exact"), surge_as_decimal(surge)).alias("final_price"),
         pricing_tier(surge).alias("pricing_tier"),
         price_explanation(surge, peak).alias("price_explanation"),
     )
 
 
-def _safe_zip() -> Column:
-    return F.when(F.col("_ok"), F.col("zip_hour_demand_f")).otherwise(F.lit(config.DEFAULT_ZIP_HOUR_DEMAND))
+def reprice_bookings(spark, tables_dir) -> DataFrame:
+    """Every completed booking at the saved model's surge on its own base price, beside what was charged."""
+    columns = ["booking_id", "service_type", "scheduled_at", "zip", "hour_of_day", "day_of_week", "month", "base_price", "final_price"]
+    rows = with_zip_hour_demand(inputs.completed(spark, tables_dir).select(*columns))
+    surge = F.col("surge")
+    price = price_from_surge(F.col("base_price_exact"), surge_as_decimal(surge))
+    return _surge_scores(spark, tables_dir, rows).select(
+        "booking_id", "service_type", "base_price", surge.alias("model_surge"), price.alias("model_price"),
+        pricing_tier(surge).alias("pricing_tier"), F.col("final_price").cast("double").alias("charged_price"),
+        (price.cast("decimal(12,2)") - F.col("final_price")).cast("double").alias("price_change"))
 
 
 def price_schedule(spark, tables_dir, months=(4,)) -> DataFrame:

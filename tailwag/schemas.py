@@ -34,6 +34,11 @@ REVIEWS = _struct(
     ("rating", _I), ("body", _S), ("sentiment_label", _S), ("posted_at", _TS),
 )
 
+GPS_TRACES = _struct(
+    ("gps_id", _S), ("booking_id", _S), ("walker_id", _S), ("lat", _D), ("lng", _D),
+    ("speed_mph", _D), ("heading_deg", _D), ("recorded_at", _TS), ("ping_index", _I),
+)
+
 OWNERS = _struct(
     ("user_id", _S), ("name", _S), ("email", _S), ("role", _S), ("zip", _S),
     ("lat", _D), ("lng", _D), ("joined_at", _TS),
@@ -68,6 +73,7 @@ SURGE_PRIOR = _struct(("hour_of_day", _I), ("day_of_week", _I), ("hist_avg_surge
 TABLES = {
     "bookings": BOOKINGS,
     "reviews": REVIEWS,
+    "gps_traces": GPS_TRACES,
     "owners": OWNERS,
     "walkers": WALKERS,
     "pets": PETS,
@@ -80,6 +86,7 @@ TABLES = {
 KEYS = {
     "bookings": "booking_id",
     "reviews": "review_id",
+    "gps_traces": "gps_id",
     "owners": "user_id",
     "walkers": "user_id",
     "pets": "pet_id",

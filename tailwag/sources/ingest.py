@@ -41,6 +41,18 @@ def review_checks() -> list[tuple[str, Column]]:
     ]
 
 
+def ping_checks() -> list[tuple[str, Column]]:
+    """Sensor error codes and impossible positions; NaN, which Spark orders above all numbers, fails too."""
+    speed = F.col("speed_mph")
+    return [
+        ("lat", F.col("lat").between(-90, 90)),
+        ("lng", F.col("lng").between(-180, 180)),
+        ("speed_mph", (speed >= 0) & ~F.isnan(speed)),
+        ("heading_deg", (F.col("heading_deg") >= 0) & (F.col("heading_deg") < 360)),
+        ("ping_index", F.col("ping_index") >= 0),
+    ]
+
+
 def curate(raw: DataFrame, key: str, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """(valid distinct rows, rejected distinct rows with ``reject_reason``).
 
@@ -62,5 +74,9 @@ def curate_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curate(raw, KEYS["reviews"], review_checks())
 
 
+def curate_gps_traces(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return curate(raw, KEYS["gps_traces"], ping_checks())
+
+
 def curate_profile(raw: DataFrame, name: str) -> DataFrame:
     return distinct_by_key(raw, KEYS[name])

@@ -34,12 +34,13 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists and is not an earlier output; not replacing it")
 
 
-def write_csv(df: DataFrame, path: str) -> bool:
+def write_csv(df: DataFrame, path: str, rows: DataFrame | None = None) -> bool:
     """Write a UTF-8 header CSV file set, replacing the previous one.
 
     Nothing is written when the table is empty; returns whether it wrote.
+    ``rows`` are what ``df`` is made from, if these tell sooner whether it is empty.
     """
-    if df.isEmpty():
+    if (df if rows is None else rows).isEmpty():
         return False
     check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)

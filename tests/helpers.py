@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("bookings", "reviews", "owners", "walkers", "pets", "services", "demand_requests", "price_requests")
+TABLES = ("bookings", "reviews", "owners", "walkers", "pets", "services", "demand_requests", "price_requests", "gps_traces")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tailwag.plans import profiles, reports, slots
+from tailwag.plans import ingest, profiles, reports, slots, visits
 from tests.helpers import assert_same, duck
 
 CASES = []
-for module in (reports, profiles, slots):
+for module in (reports, profiles, slots, visits, ingest):
     for name in dir(module):
         if name.endswith("_SQL") and hasattr(module, name[:-4].lower()):
             CASES.append((module, name[:-4].lower()))

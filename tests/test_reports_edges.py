@@ -105,7 +105,7 @@ def test_histogram_of_nothing_has_no_rows(spark):
 
 
 def test_describe_of_nothing(spark):
-    out = st.describe(bookings_df(spark, []), "final_price", "final_price", 2).first()
+    out = st.describe(bookings_df(spark, []), {"final_price": 2}).first()
     assert out["count"] == 0 and out["mean"] is None and out["median"] is None and out["std"] is None
 
 
