@@ -112,3 +112,21 @@ def test_boosting_properties_and_reload(spark):
     model.write().overwrite().save(path)
     again = dm.predict_demand(PipelineModel.load(path), df).select("predicted").collect()
     assert [r[0] for r in again] == [r["predicted"] for r in scored.select("predicted").collect()]
+
+
+def test_only_valid_demand_requests_are_scored(spark, tmp_path, monkeypatch):
+    from tailwag import config, schemas
+    from tailwag.models import demand as dm
+    from tailwag.plans import scoring
+
+    slots = [(i % 9, *(float((i * (k + 3)) % 11) for k in range(len(config.DEMAND_FEATURES)))) for i in range(200)]
+    model = dm.fit_demand(spark.createDataFrame(slots, [dm.LABEL, *config.DEMAND_FEATURES]), trees=3)
+    prior = spark.createDataFrame([(8, 0, 2.5)], schemas.DEMAND_PRIOR)
+    monkeypatch.setattr(scoring, "demand_model", lambda *_: model)
+    monkeypatch.setattr(scoring, "saved_demand_prior", lambda *_: prior)
+    asked = [(1, 8, 0, 4, 2025), (2, 99, 0, 4, 2025), (3, 8, None, 4, None), (4, 9, 6, 12, None)]
+    spark.createDataFrame(asked, schemas.DEMAND_REQUESTS).write.parquet(str(tmp_path / "demand_requests.parquet"))
+    found = {r.request_id: r for r in scoring.score_demand_requests(spark, str(tmp_path)).collect()}
+    assert {i: (r.valid, r.predicted_bookings is not None, r.demand_level is not None) for i, r in found.items()} == {
+        1: (True, True, True), 2: (False, False, False), 3: (False, False, False), 4: (True, True, True)}
+    assert (found[2].hour_of_day, found[3].reject_reason, found[4].year) == (99, "day_of_week", 2025)
