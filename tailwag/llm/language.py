@@ -111,7 +111,7 @@ def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> La
                         pa.list_(pa.float64()))
 
     picked = known.where(pick).select("lang", "text").distinct()
-    sample = picked.select("lang", profile("text").alias("profile")).where("profile is not null").checkpoint()
+    sample = picked.select("lang", profile.asNondeterministic()("text").alias("profile")).where("profile is not null").checkpoint()
     langs = sorted(r[0] for r in sample.select("lang").distinct().collect())
     families = sorted({family(l) for l in langs})
     duels = [(None, a, b, [l for l in langs if family(l) == a], [l for l in langs if family(l) == b])
@@ -127,7 +127,11 @@ def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> La
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """struct(lang, score) of the whole text; ``und`` and 0 if it is null, has no letter or nothing was learnt."""
+    """struct(lang, score) of the whole text; ``und`` and 0 if it is null, has no letter or nothing was learnt.
+
+    Declared non-deterministic, though it isn't: Spark would otherwise move a
+    filter on the result below it and predict every text twice.
+    """
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -139,4 +143,4 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                         langs[i], scores[i] = lang, score
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
