@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,3 +84,11 @@ def coefficients(spark: SparkSession, model: PipelineModel, scales: DataFrame) -
     rows = [(f, v, direction(v), pos[f]) for f, v in feats]
     rows.append(("intercept", intercept, direction(intercept), None))
     return spark.createDataFrame(rows, "feature string, coefficient double, direction string, position int")
+
+
+def fit_boosted_surge(train: DataFrame, trees: int = 30, depth: int = 5) -> PipelineModel:
+    """Squared-loss boosted trees on the ridge's features."""
+    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="raw_prediction", maxIter=trees, maxDepth=depth,
+                       stepSize=0.1, seed=config.MODEL_SEED, maxBins=128)
+    assembler = VectorAssembler(inputCols=list(config.PRICING_FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, gbt]).fit(train.select(F.col(LABEL).cast("double").alias(LABEL), *config.PRICING_FEATURES))

@@ -240,3 +240,30 @@ def mean_baselines(spark, tables_dir) -> DataFrame:
             ("pricing", base["n"], err["n"], base["mean"], err["mae"], err["rmse"])]
     return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, train_mean double, "
                                        "baseline_mae double, baseline_rmse double")
+
+
+def compare_pricing_models(spark, tables_dir) -> DataFrame:
+    """Ridge, boosted trees and the constant mean on the same holdout, ranked by error, to choose which one prices.
+
+    Predictions are scored as they are, before any clipping.
+    """
+    d = pricing_data(spark, tables_dir)
+    base = label_summary(d.train, pm.LABEL)
+    n_test = d.test.count()
+    rows = []
+    if base["n"] and n_test:
+        scored = {
+            "mean": d.test.withColumn("raw_prediction", F.lit(base["mean"])),
+            "ridge": _scored_test(spark, tables_dir),
+            "boosted_trees": pm.predict_surge(pm.fit_boosted_surge(d.train), d.test),
+        }
+        price = F.col("base_price").cast("double")
+        for name, df in scored.items():
+            m = regression_metrics(df, pm.LABEL, "raw_prediction")
+            lift = df.agg((F.try_divide(F.sum(price * F.col("raw_prediction")), F.sum(price)) - 1) * 100).first()[0]
+            rows.append((name, m["mae"], m["rmse"], m["r2"], lift))
+        rows.sort(key=lambda r: (r[2], r[0]))
+    ranked = [(r[0], base["n"], n_test, *r[1:], i) for i, r in enumerate(rows, 1)]
+    return spark.createDataFrame(
+        ranked or [(name, base["n"], n_test, *[None] * 5) for name in ("boosted_trees", "mean", "ridge")],
+        "model string, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, revenue_lift_pct double, position int")

@@ -1,4 +1,4 @@
-"""Streaming jobs over a data set's bookings export, run to the end of the available files.
+"""Streaming jobs over a data set's exported tables, run to the end of the available files.
 
 A run continues where the last one stopped and takes in the files added
 since.  If a file it has seen was replaced or removed, what it counted no
@@ -16,20 +16,21 @@ from tailwag.plans.inputs import path_exists
 from tailwag.sources.sinks import read_json_record, write_json_record
 from tailwag.sources.tables import table_path
 from tailwag.streaming import bookings as sb
+from tailwag.streaming import walks
 
 
-def _follow(spark: SparkSession, tables_dir: str, name: str, job) -> DataFrame:
+def _follow(spark: SparkSession, tables_dir: str, name: str, job, table: str = "bookings", result=sb.current_result) -> DataFrame:
     folder = artifacts.path(spark, tables_dir, "streams", name)
-    files = artifacts.input_files(spark, tables_dir)
+    files = artifacts.input_files(spark, tables_dir, table)
     seen = read_json_record(spark, f"{folder}/seen") if path_exists(spark, f"{folder}/seen/_SUCCESS") else None
     run = seen["run"] if seen and all(f in files for f in seen["files"]) else str(uuid.uuid4())
     write_json_record(spark, {"run": run, "files": files}, f"{folder}/seen")
 
-    table = table_path(tables_dir, "bookings")
-    in_folder = len(files) != 1 or not files[0][0].endswith("/bookings.parquet")
-    stream = sb.booking_stream(spark, table) if in_folder else sb.booking_stream(spark, tables_dir, "bookings.parquet")
+    path = table_path(tables_dir, table)
+    in_folder = len(files) != 1 or not files[0][0].endswith(f"/{table}.parquet")
+    stream = sb.export_stream(spark, *((path,) if in_folder else (tables_dir, f"{table}.parquet")), table=table)
     job(spark, stream, f"{folder}/{run}/table", f"{folder}/{run}/checkpoint")
-    return sb.current_result(spark, f"{folder}/{run}/table")
+    return result(spark, f"{folder}/{run}/table")
 
 
 def slot_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +41,15 @@ def slot_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booking_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key-figure row, maintained from the bookings export stream."""
     return _follow(spark, tables_dir, "booking_summary", sb.booking_summary_stream)
+
+
+def walk_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each walk's latest position and number of pings, maintained from the stream of location pings, for the live map."""
+    return _follow(spark, tables_dir, "walk_progress", walks.walk_progress_stream, "gps_traces", walks.current_walks)
+
+
+WALK_PROGRESS_SQL = """WITH t AS (
+  SELECT booking_id, COUNT(DISTINCT ping_index) AS pings, MAX(recorded_at) AS last_ping_at FROM gps_traces GROUP BY 1),
+l AS (SELECT booking_id, lat, lng FROM gps_traces WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY recorded_at DESC NULLS LAST, gps_id) = 1)
+SELECT t.*, lat, lng FROM t LEFT JOIN l ON t.booking_id IS NOT DISTINCT FROM l.booking_id"""

@@ -25,10 +25,10 @@ from tailwag import schemas
 from tailwag.operators.reports import booking_month_partials, summary_from_partials
 
 
-def booking_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                   files_per_batch: int | None = None) -> DataFrame:
-    """Bookings read as a stream of arriving Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(schemas.BOOKINGS).option("pathGlobFilter", glob)
+def export_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
+                  files_per_batch: int | None = None, table: str = "bookings") -> DataFrame:
+    """An exported table read as a stream of arriving Parquet files, with the declared schema."""
+    reader = spark.readStream.schema(schemas.TABLES[table]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
@@ -55,16 +55,20 @@ def _new_version(df: DataFrame, result_path: str, epoch: int, made: list[str]) -
         path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def current_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The latest complete version of a stream's result table."""
+def complete_versions(spark: SparkSession, result_path: str) -> list[str]:
+    """The folders of a result table's versions that were written to the end."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     root = hadoop.Path(result_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [s.getPath() for s in fs.listStatus(root) if fs.exists(hadoop.Path(s.getPath(), "_SUCCESS"))]
-    return spark.read.parquet(max(p.toString() for p in versions))
+    return [s.getPath().toString() for s in fs.listStatus(root) if fs.exists(hadoop.Path(s.getPath(), "_SUCCESS"))]
+
+
+def current_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest complete version of a stream's result table."""
+    return spark.read.parquet(max(complete_versions(spark, result_path)))
 
 
-def _run(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool):
+def run_stream(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool):
     _state_on_disk(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
@@ -89,7 +93,7 @@ def slot_counts_stream(spark: SparkSession, stream: DataFrame, result_path: str,
         # Complete mode: the batch is the whole keyed result (one row per slot).
         _new_version(batch, result_path, epoch, made)
 
-    return _run(counts, "complete", on_batch, checkpoint, available_now)
+    return run_stream(counts, "complete", on_batch, checkpoint, available_now)
 
 
 def booking_summary_stream(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str,
@@ -106,4 +110,4 @@ def booking_summary_stream(spark: SparkSession, stream: DataFrame, result_path:
     def on_batch(batch: DataFrame, epoch: int) -> None:
         _new_version(summary_from_partials(batch), result_path, epoch, made)
 
-    return _run(partials, "complete", on_batch, checkpoint, available_now)
+    return run_stream(partials, "complete", on_batch, checkpoint, available_now)

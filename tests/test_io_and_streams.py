@@ -84,7 +84,7 @@ def test_slot_counts_stream_matches_batch_and_survives_restart(spark):
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
 
     def run():
-        stream = sb.booking_stream(spark, src + "/*/*", glob="*.parquet", files_per_batch=1)
+        stream = sb.export_stream(spark, src + "/*/*", glob="*.parquet", files_per_batch=1)
         sb.slot_counts_stream(spark, stream, out, ck)
         return sorted(tuple(r) for r in sb.current_result(spark, out).collect())
 
@@ -110,7 +110,7 @@ def test_summary_stream_equals_batch(spark):
                     status="completed" if i % 4 else "no_show") for i in range(20)]
     _write_batches(spark, src, [rows[:10], rows[8:20]])
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
-    stream = sb.booking_stream(spark, src + "/*", glob="*.parquet", files_per_batch=1)
+    stream = sb.export_stream(spark, src + "/*", glob="*.parquet", files_per_batch=1)
     sb.booking_summary_stream(spark, stream, out, ck)
     got = sb.current_result(spark, out).first().asDict()
     expect = booking_summary(bookings_df(spark, rows)).first().asDict()
