@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from tailwag.llm.token_memo import tokenizer_path
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+_PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 _PLACED = _PIECES + ", sequence_id long, offset long"
 
 
@@ -82,7 +83,7 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def tokenised_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int) -> DataFrame:
-    """Each text's ids and ``end_id`` after them, cut every ``capacity`` ids: one narrow row per piece."""
+    """Each text's ids and ``end_id`` after them, cut every ``capacity`` ids: one row per piece."""
     content = tokenizer_path(ranks).read_text(encoding="ascii")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,27 +92,29 @@ def tokenised_pieces(docs: DataFrame, ranks: str, capacity: int, end_id: int) ->
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(encoding.encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
-                rows += [(doc_id, s, len(ids[s:s + capacity]), zlib.crc32(ids[s:s + capacity]), len(ids))
+                rows += [(doc_id, s, len(ids[s:s + capacity]), ids[s:s + capacity].tobytes(), len(ids))
                          for s in range(0, len(ids), capacity)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5,
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            columns = list(zip(*rows)) or [()] * len(_PIECE)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECE)], schema=_PIECE)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
 
 
 def pack(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", capacity: int = 1024, end_id: int = 0,
-         block: int = 200_000) -> DataFrame:
+         block: int = 200_000, block_ids: int = 8_000_000) -> DataFrame:
     """Cut all texts into pieces and place these into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: doc_id, start (the document's ids before it),
-    length, ids_crc32 (of its ids as little-endian 32-bit numbers),
-    doc_tokens, sequence_id and offset (gapless from 0 in each sequence).
-    Null texts count as empty and hold just ``end_id``; rows that repeat an
-    id are packed each for itself.
-
-    Only these narrow rows are shuffled, evenly and by no key.  Each task
-    packs blocks of at most ``block`` pieces on its own, so a block's last
-    few sequences may stay part-filled.
+    length, ids (its token ids as little-endian 32-bit numbers, which
+    ``numpy.frombuffer(ids, "<u4")`` reads), doc_tokens, sequence_id and
+    offset (gapless from 0 in each sequence).  A training sequence is the ids
+    of its pieces in the order of their offsets; its rows follow one another
+    in that order.  Null texts count as empty and hold just ``end_id``; rows
+    that repeat an id are packed each for itself.
+
+    The pieces are shuffled once, evenly and by no key.  Each task packs
+    blocks of about ``block`` pieces or ``block_ids`` ids at most on its own,
+    so a block's last few sequences may stay part-filled.
     """
     bound_batches(docs.sparkSession)
 
@@ -119,21 +122,27 @@ def pack(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", capacity: int =
         opened = TaskContext.get().partitionId() << 40
         waiting: list[pa.RecordBatch] = []
 
-        def packed() -> pa.RecordBatch:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal opened
             table = pa.Table.from_batches(waiting).combine_chunks()
+            waiting.clear()
             window, offset = fill_windows(table["length"].to_numpy(), capacity)
-            out = table.append_column("sequence_id", pa.array(window + opened)).append_column("offset", pa.array(offset))
+            table = table.append_column("sequence_id", pa.array(window + opened)).append_column("offset", pa.array(offset))
             opened += int(window.max()) + 1
-            waiting.clear()
-            return out.to_batches()[0]
+            order = np.lexsort((offset, window))
+            for at in range(0, len(order), 2048):
+                yield from table.take(order[at:at + 2048]).combine_chunks().to_batches()
 
+        pieces = ids = 0
         for batch in batches:
             if batch.num_rows:
                 waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= block:
-                yield packed()
+                pieces += batch.num_rows
+                ids += pc.sum(batch["length"]).as_py()
+            if pieces >= block or ids >= block_ids:
+                yield from packed()
+                pieces = ids = 0
         if waiting:
-            yield packed()
+            yield from packed()
 
     return tokenised_pieces(docs, ranks, capacity, end_id).hint("rebalance").mapInArrow(place, _PLACED)

@@ -67,8 +67,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents cut into pieces and packed into sequences of 1024 tokens."""
-    return packing.pack(_table(spark, tables_dir, "documents"))
+    """All documents cut into pieces and packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,10 +106,10 @@ def test_packing_keeps_every_id_once(docs, rows, empty):
     want = Counter()
     for r in rows:
         ids = np.array(library.encode(r[1] or "", add_special_tokens=False).ids + [0], "<u4")
-        want.update((r[0] if r[0] is not None else -1, s, len(ids[s:s + 64]), zlib.crc32(ids[s:s + 64].tobytes()), len(ids))
+        want.update((r[0] if r[0] is not None else -1, s, len(ids[s:s + 64]), ids[s:s + 64].tobytes(), len(ids))
                     for s in range(0, len(ids), 64))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    assert Counter(map(tuple, got[columns].fillna(-1).astype(int).values.tolist())) == want
+    got["doc_id"] = got.doc_id.fillna(-1).astype(int)
+    assert Counter(zip(got.doc_id, got.start, got.length, map(bytes, got.ids), got.doc_tokens)) == want
     for _, sequence in got.sort_values("offset").groupby("sequence_id"):
         assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 64
     assert packing.pack(empty).count() == 0
