@@ -31,6 +31,8 @@ FAMILIES = {
     "malayic": "id jv ms su tl",
 }
 UNKNOWN = "und"
+#: Holds for texts that have a letter.
+LETTERS = r"text rlike r'\p{L}'"
 
 
 def family(lang: str) -> str:
@@ -92,15 +94,16 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = 500, width: int = 2048) -> LanguageModel:
     """Fit the planes on the text and lang of ``labelled``, as linear support vector machines.
 
-    At most about ``per_language`` texts of each language are used, picked by
-    a hash of the text; this bound keeps the profiles small.  Copies of a text
-    count once, however many there are.  Rows without a language or a letter
-    are left out.  With no rows, nothing is learnt.
+    At most about ``per_language`` different texts of each language are used,
+    picked by a hash of the text; this bound keeps the profiles small.  Copies
+    of a text count once, however many there are, so a language with fewer
+    different texts is learnt from all of them.  Rows without a language or a
+    letter are left out.  With no rows, nothing is learnt.
     """
     checkpoint_dir(labelled.sparkSession)
     bound_batches(labelled.sparkSession)
-    known = labelled.where("lang is not null and text is not null and lang != 'und'")
-    sizes = dict(known.groupBy("lang").count().collect())
+    known = labelled.where("lang is not null and lang != 'und'").where(LETTERS)
+    sizes = dict(known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect())
     pick = F.lit(False)
     for lang, n in sizes.items():
         pick |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(n)) < per_language)

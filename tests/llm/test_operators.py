@@ -263,6 +263,14 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert docs.select(language.language_of(F.col("text"), nothing)["lang"].alias("l")).distinct().collect()[0][0] == "und"
 
 
+def test_a_language_with_many_copies_is_learnt_from_all_its_texts(spark):
+    draw = random.Random(2)
+    notes = [(" ".join(draw.choices(["der", "nicht", "schön", "über", "zwischen"], k=12)), "de") for _ in range(20)]
+    plain = [(" ".join(draw.choices(["the", "with", "through", "should", "house"], k=12)), "en") for _ in range(20)]
+    table = spark.createDataFrame(notes + plain + [("nicht über der", "de")] * 5000, "text string, lang string")
+    assert language.train(table, per_language=21).langs == ["de", "en"]
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style><script>var x="</p>";</script></head><body><nav><a href=/>Home</a></nav>
       <div class="ad">Buy now</div><article><header><h1>A &amp; B</h1></header><p>First <b>bo</b>ld\n line.<br>Next<p>Short.</p>
