@@ -16,13 +16,23 @@ from tailwag.llm import language, mixing, packing, quality, simhash
 from tailwag.llm.rows import ROW_KEY, row_key, without
 from tailwag.session import checkpoint_dir
 
+#: A language found with this score or more is trusted over a document's label.
+SURE = 0.8
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language (no text or no letter); name the language where it is missing."""
+    """Drop documents that are in no language (no text or no letter); name the language of all others.
+
+    The language found replaces a label where its score is at least
+    ``SURE``, and stands wherever a label is missing.  Where the corpus has no
+    labels to learn from, documents keep the ``lang`` they have.
+    """
     model = language.train(docs)
-    found = docs.select(F.struct(*docs.columns).alias("row"), language.language_of(F.col("text"), model)["lang"].alias("found"))
-    named = F.col("row").withField("lang", F.coalesce("row.lang", "found"))
-    return found.where(F.col("found") != language.UNKNOWN).select(named.alias("row")).select("row.*")
+    found = docs.where(language.LETTERS).select(
+        F.struct(*docs.columns).alias("row"), language.language_of(F.col("text"), model).alias("found"))
+    lang, label = F.nullif("found.lang", F.lit(language.UNKNOWN)), F.nullif("row.lang", F.lit(language.UNKNOWN))
+    named = F.when(F.col("found.score") >= SURE, lang).otherwise(F.coalesce(label, lang, "row.lang"))
+    return found.select(F.col("row").withField("lang", named).alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

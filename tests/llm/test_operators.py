@@ -271,6 +271,21 @@ def test_a_language_with_many_copies_is_learnt_from_all_its_texts(spark):
     assert language.train(table, per_language=21).langs == ["de", "en"]
 
 
+def test_language_stage_keeps_unlabelled_texts_and_mends_labels(spark):
+    import corpus_pipeline
+
+    draw = random.Random(8)
+    speech = {"en": ["the", "with", "through", "should", "house"], "de": ["der", "nicht", "schön", "über", "zwischen"]}
+    made = [(i, " ".join(draw.choices(speech[l], k=40)), l) for i, l in enumerate(["en", "de"] * 60)]
+    wrong = [(900, made[0][1] + " the house", "de"), (901, made[1][1] + " der", None), (902, "12 34", "en"), (903, None, "en")]
+    table = spark.createDataFrame(made + wrong, "doc_id long, text string, lang string")
+    named = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, table, "").collect()}
+    assert named == {i: l for i, _, l in made} | {900: "en", 901: "de"}
+    bare = table.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, bare, "").collect()
+    assert {r.doc_id for r in kept} == set(named) and {r.lang for r in kept} == {None}
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style><script>var x="</p>";</script></head><body><nav><a href=/>Home</a></nav>
       <div class="ad">Buy now</div><article><header><h1>A &amp; B</h1></header><p>First <b>bo</b>ld\n line.<br>Next<p>Short.</p>
