@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +11,22 @@ from pyspark.sql import functions as F
 from tailwag.llm.rows import bound_batches
 from tailwag.llm.token_memo import shared_memo, tokenizer_path
 
-_KIND = ("struct<n_tokens: long, limit_chars: long, prefix_chars: array<int>, prefix_tokens: array<int>>")
+_KIND = "struct<n_tokens: long, prefix_chars: array<int>, prefix_tokens: array<int>>"
 
 
-def prefix_counts(text: Column, tokenizer: str, limit: int = 2048, table: bool = True) -> Column:
+def prefix_counts(text: Column, tokenizer: str) -> Column:
     """Token counts of a text and of its prefixes, without special tokens around them.
 
     The count at the end of each word follows from the count at the end of
     the word before it: count[i] = count[i - 1] + tokens(word i).  One pass
     over the words thus gives the count of every prefix that ends at a word,
-    and the last is the count of the text.
+    and the last is the count of the text.  Long runs without white space,
+    as Chinese or Thai texts are, have prefixes that end within them too.
 
-    Returns a struct: ``n_tokens``; ``limit_chars``, the characters of the
-    longest such prefix of at most ``limit`` tokens; and with ``table`` the
-    ends of the prefixes (``prefix_chars``, in characters) with their counts
-    (``prefix_tokens``), from which :func:`longest_prefix` and
-    :func:`tokens_until` answer later questions.  Null texts count as empty.
+    Returns a struct: ``n_tokens`` and the ends of the prefixes
+    (``prefix_chars``, in characters) with their counts (``prefix_tokens``),
+    from which :func:`longest_prefix` and :func:`tokens_until` answer
+    questions.  Null texts count as empty.
     """
     vocabulary = tokenizer_path(tokenizer).read_text(encoding="utf-8")
 
@@ -35,22 +34,12 @@ def prefix_counts(text: Column, tokenizer: str, limit: int = 2048, table: bool =
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = shared_memo(vocabulary)
         for texts in batches:
-            totals, fits, ends, sums = [], [], [], []
-            for text in texts:
-                text = text.as_py() or ""
-                pieces, counts = memo.counts(text)
-                tokens = np.cumsum(counts, dtype=np.int64)
-                total = int(tokens[-1]) if len(tokens) else 0
-                totals.append(total)
-                chars = np.cumsum([len(p) for p in pieces], dtype=np.int64) if table or total > limit else None
-                within = int(np.searchsorted(tokens, limit, side="right"))
-                fits.append(len(text) if total <= limit else int(chars[within - 1]) if within else 0)
-                ends.append(chars if table else None)
-                sums.append(tokens if table else None)
+            found = [memo.prefixes(text.as_py() or "") for text in texts]
             yield pa.StructArray.from_arrays(
-                [pa.array(totals, pa.int64()), pa.array(fits, pa.int64()),
-                 pa.array(ends, pa.list_(pa.int32())), pa.array(sums, pa.list_(pa.int32()))],
-                ["n_tokens", "limit_chars", "prefix_chars", "prefix_tokens"])
+                [pa.array([int(tokens[-1]) if len(tokens) else 0 for _, tokens in found], pa.int64()),
+                 pa.array([chars for chars, _ in found], pa.list_(pa.int32())),
+                 pa.array([tokens for _, tokens in found], pa.list_(pa.int32()))],
+                ["n_tokens", "prefix_chars", "prefix_tokens"])
 
     return count(text)
 
@@ -62,7 +51,7 @@ def longest_prefix(counts: str, budget: int) -> Column:
 
 
 def tokens_until(counts: str, chars: int) -> Column:
-    """Tokens of the words that end within the first ``chars`` characters."""
+    """Tokens of the longest stored prefix within the first ``chars`` characters."""
     within = F.size(F.filter(f"{counts}.prefix_chars", lambda n: n <= chars))
     return F.coalesce(F.try_element_at(f"{counts}.prefix_tokens", F.nullif(within, F.lit(0))), F.lit(0))
 
@@ -75,7 +64,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", limit: i
     """
     bound_batches(docs.sparkSession)
     counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes"),
-                          prefix_counts(F.col("text"), tokenizer, limit, table=False).alias("c"))
+                          prefix_counts(F.col("text"), tokenizer).alias("c"))
     return counted.select(
         "doc_id", F.coalesce("bytes", F.lit(0)).cast("long").alias("n_bytes"), F.col("c.n_tokens").alias("n_tokens"),
-        (F.col("c.n_tokens") > limit).alias("over_limit"), F.col("c.limit_chars").alias("limit_chars"))
+        (F.col("c.n_tokens") > limit).alias("over_limit"), longest_prefix("c", limit).cast("long").alias("limit_chars"))

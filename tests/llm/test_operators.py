@@ -86,6 +86,28 @@ def test_every_stored_prefix_is_exact(spark):
     assert row.upto == max(t for n, t in zip(row.prefix_chars, exact) if n <= 12)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_prefixes_within_long_runs_are_exact(name):
+    from tokenizers import Tokenizer
+
+    vocabulary, draw = tokenizer_path(name).read_text(), random.Random(7)
+    library, memo = Tokenizer.from_str(vocabulary), TokenMemo(vocabulary)
+    runs = ["".join(draw.choices("漢字仮名交文章水山川", k=300)), "".join(draw.choices("walkingthesea", k=400)), "สวัสดีครับ" * 20, "x" * 500,
+            " " * 200 + "a", "".join(draw.choices(["é", "E\u0301", "😀", "!", "7", "ab", "'s"], k=200))]
+    for text in [*runs, "a <|endoftext|> b".join(runs)]:
+        chars, tokens = memo.prefixes(text)
+        assert tokens.tolist() == [len(library.encode(text[:n], add_special_tokens=False).ids) for n in chars]
+        assert chars[-1] == len(text) and sorted(tokens) == tokens.tolist()
+    assert all(np.diff(memo.prefixes(run)[0], prepend=0).max() < 20 for run in runs[:3])
+
+
+def test_texts_without_spaces_are_cut_at_the_limit(spark):
+    texts = spark.createDataFrame([(1, "漢字仮名交じり文" * 400), (2, "the sea " * 1500 + "<|endoftext|>")], "doc_id long, text string")
+    got = {r.doc_id: r for r in token_counts.count_tokens(texts).collect()}
+    assert got[1].over_limit and 800 < got[1].limit_chars < 3200
+    assert got[2].over_limit and got[2].limit_chars == len("the sea " * 1024) - 1
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_count_like_whole_texts(name):
     from tokenizers import Tokenizer
