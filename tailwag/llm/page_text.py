@@ -20,12 +20,17 @@ MARKUP = re.compile(
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 HOLDERS = set("article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split())
+#: Blocks that hold text, and those that each start tag ends if it is still open.  Any block ends a paragraph.
+TEXTS = set("blockquote caption dd details dl dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tbody td tfoot th thead tr".split())
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 BESIDES = set("aside dialog footer form header menu nav".split())
-#: Words in class, id or role that name parts beside the main text.
+#: Words in class, id or role that name parts beside the main text; "no-sidebar" or "has-sidebar" tell of the layout instead.
 BESIDES_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?|footer|header|login"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?|footer|header|login"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|search"
     r"|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Articles with such names are comments or links to other pages, not what the page is about.
+MINOR_ARTICLES = re.compile(r"comment|promo|related|sponsored|teaser", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
@@ -38,15 +43,21 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     ``in_article`` is 1 inside an article or main element; ``beside`` is 1
     inside an element whose tag, class, id or role names something beside
     the main text.  A header inside an article counts as part of it.
+    Names on body, main and article don't count, nor do those on elements
+    around the main element or the longest article.
     """
     blocks, parts, open_, linked, in_link = [], [], [], 0, False
-    article = beside = False
+    article, beside = False, ()  # marks of the open elements; a mark is a list, which is empty once it no longer counts
+    articles: list[list] = []  # of articles: words, the marks around it, whether it is a minor one
+    within: list[list] = []
 
     def close() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
             blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), article, beside))
+            for a in within:
+                a[0] += len(words)
         parts.clear()
         linked = 0
 
@@ -70,21 +81,39 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         if name in INLINE:
             continue
         close()
-        if name not in HOLDERS:
+        if name not in HOLDERS and name not in TEXTS:
             continue
         if not tag[2]:
-            named = any(BESIDES_NAMES.search("".join(filter(None, n))) for n in NAMED.findall(tag[4]))
-            aside = named or name in BESIDES and not (name == "header" and article)
-            open_.append((name, article, beside))
-            article, beside = article or name in ("article", "main"), beside or aside
-        elif any(o[0] == name for o in open_):
-            while (last := open_.pop())[0] != name:
-                pass
-            article, beside = last[1:]
-        in_link = False
+            while open_ and (open_[-1][0] == "p" or open_[-1][0] in ENDED.get(name, ())):
+                article, beside, within = open_.pop()[1:]
+            open_.append((name, article, beside, within))
+            names = ["".join(n) for n in NAMED.findall(tag[4])]
+            if name == "main":
+                for mark in beside:
+                    mark[:] = mark if mark == ["tag"] else []
+            elif name == "article":
+                articles.append([0, beside, any(map(MINOR_ARTICLES.search, names))])
+                within = [*within, articles[-1]]
+            elif name in BESIDES and not (name == "header" and article):
+                beside = (*beside, ["tag"])
+            elif name != "body" and any(map(BESIDES_NAMES.search, names)):
+                beside = (*beside, ["name"])
+            article = article or name in ("article", "main")
+        else:
+            # The end tag of a text block that isn't open must not end the elements around it.
+            reach = open_ if name in HOLDERS else open_[next((i for i in range(len(open_), 0, -1) if open_[i - 1][0] in HOLDERS), 0):]
+            if any(o[0] == name for o in reach):
+                while (last := open_.pop())[0] != name:
+                    pass
+                article, beside, within = last[1:]
+        if name in HOLDERS:
+            in_link = False
     add(html[at:])
     close()
 
+    for mark in max((a for a in articles if not a[2]), key=lambda a: a[0], default=(0, ()))[1]:
+        mark[:] = mark if mark == ["tag"] else []
+    blocks = [(*b[:4], any(b[4])) for b in blocks]
     ends = [("", 0, 0.0, False, False)]
     return [(text, [n, links, *before[1:3], *after[1:3], float(inside), float(out)])
             for before, (text, n, links, inside, out), after in zip(ends + blocks, blocks, blocks[1:] + ends)]
@@ -106,14 +135,16 @@ def sample_pages(count: int = 60, seed: int = 5) -> Iterator[str]:
         around = [
             f"<div class='ad'>{say('other', 3, 40)}</div>", f"<div id='cookie-notice'>{say('other', 6, 40)} {link('other', 2)}</div>",
             f"<aside><p>{say('other', 5, 60)}</p><ul>{menu}</ul></aside>", f"<div class='comments'><p>{say('other', 2, 90)}</p><p>{say('other', 2, 30)}</p></div>",
-            f"<form>{say('other', 1, 6)}</form>", f"<div><ul>{menu}</ul></div>", f"<p>{say('other', 1, 6)}</p>"]
+            f"<p class='ad'>{say('other', 3, 40)}</p>", f"<form>{say('other', 1, 6)}</form>", f"<div><ul>{menu}</ul></div>", f"<p>{say('other', 1, 6)}</p>"]
         main = "".join(body)
         if draw.random() < 0.4:  # what stands inside an article isn't all of it
-            main += draw.choice(around[:5])
+            main += draw.choice(around[:6])
         # Without an article element, only long texts and their neighbours tell.
         main = f"<article>{main}</article>" if number % 4 else f"<div><p>{say('main', 30, 120)}</p>{main}<p>{say('main', 30, 120)}</p></div>"
+        if number % 3 == 0:  # names that tell of the layout
+            main = f"<div class='content has-sidebar'>{main}</div>"
         extra = draw.sample(around, 3)
-        yield (f"<header><p>{say('other', 1, 8)}</p></header><nav><ul>{menu}</ul></nav>{extra[0]}{main}{extra[1]}{extra[2]}"
+        yield (f"<body class='{draw.choice(['single no-sidebar', 'page sidebar-right', 'home'])}'><header><p>{say('other', 1, 8)}</p></header><nav><ul>{menu}</ul></nav>{extra[0]}{main}{extra[1]}{extra[2]}"
                f"<footer><p>{say('other', 3, 30)} {link('other', 3)}</p></footer>")
 
 

@@ -320,6 +320,19 @@ def test_main_text_of_pages(spark):
     assert np.mean([page_text.is_main(tree, f) == main for f, main in held_out]) > 0.93
 
 
+def test_names_that_mark_parts_of_a_page(spark):
+    tree = page_text.train_tree(spark)
+    text = lambda page: " ".join(t for t, f in page_text.text_blocks(page) if page_text.is_main(tree, f))
+    story = "<p>" + "The mill stands by the river. " * 8 + "</p>"
+    want = ("The mill stands by the river. " * 8).strip()
+    article = f"<article class='post share'>{story}<p class='ad'>Buy a boat now<p>It still turns.</article>"
+    comments = "<div class='comments'><article class='comment'><p>Me too, said a reader of this page.</p></article></div>"
+    for opened in ("<body class='single no-sidebar'>", "<body class='sidebar'>", "<body><div class='content has-sidebar'>", "<body><div class='sidebar-right'>"):
+        assert text(f"{opened}{article}{comments}") == f"{want} It still turns.", opened
+    listed = f"<article>{story}<ul><li class='promo'>Buy boats<li>Wheel</li></p></ul><h2 class='related'>More mills</h2></article>"
+    assert text(listed) == f"{want} Wheel"
+
+
 def test_url_rules_and_aliases(spark):
     rules = [("allow", "com/"), ("block", "bad.com/x/"), ("block", "net/es/"), ("allow", "ok.net/es/")]
     urls = ["http://A.bad.com/x/1?q=/", "https://bad.com/y", "http://notbad.com/x/", "http://s.net/es/1", "http://ok.net/es/2", "nothing", None,
