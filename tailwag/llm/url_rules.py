@@ -18,6 +18,8 @@ _CANONICAL = r"""(?is)\brel\s*=\s*["']?canonical\b"""
 _REFRESH = r"""(?is)\bhttp-equiv\s*=\s*["']?refresh\b"""
 _TARGET = r"""(?is)\b(?:href\s*=|url\s*=)\s*["']?([^"'\s>]+)"""
 
+_BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
@@ -52,15 +54,45 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.filter(found, lambda r: F.startswith(path, r["path"])))
 
 
+def without_dots(path: Column) -> Column:
+    """The path without ``.`` and ``..`` segments."""
+    parts = F.split(path, "/")
+    step = lambda kept, part: (F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+                               .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), step)
+    folder = F.when(F.element_at(parts, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(F.contains(path, F.lit("/.")), F.concat(F.lit("/"), F.array_join(F.concat(kept, folder), "/"))).otherwise(path)
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The absolute url that ``target`` means on a page at ``base``; null if either is none."""
+    site = F.regexp_extract(base, r"(?s)^([^/?#]+://[^/?#]*)", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(url_path(base), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
+    return (
+        F.when(F.regexp_like(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), F.when(F.contains(target, F.lit("://")), target))
+        .when((target == "") | (site == ""), None)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(site, "^([^/]*)", 1), target))
+        .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_replace(base, "(?s)#.*", ""), target))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, url_path(base), target))
+        .otherwise(F.concat(site, without_dots(F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) for each canonical link and meta refresh in the pages' html; only absolute targets count."""
+    """(url, target) for each canonical link and meta refresh in the pages' html.
+
+    Relative targets are resolved against the page's ``base`` element, if it has one, and its url.
+    """
     tags = F.filter(F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)),
                     lambda t: F.regexp_like(t, F.lit(_CANONICAL)) | F.regexp_like(t, F.lit(_REFRESH)))
     return (
         pages.where(F.regexp_like("html", F.lit("(?i)canonical|refresh")))
-        .select("url", F.explode(tags).alias("tag"))
-        .select("url", F.replace(F.regexp_extract("tag", _TARGET, 1), F.lit("&amp;"), F.lit("&")).alias("target"))
-        .where(F.contains("target", F.lit("://")))
+        .select("url", F.regexp_extract("html", _BASE, 1).alias("base"), F.explode(tags).alias("tag"))
+        .select("url", F.coalesce(resolve(F.col("base"), F.col("url")), "url").alias("base"),
+                F.replace(F.regexp_extract("tag", _TARGET, 1), F.lit("&amp;"), F.lit("&")).alias("target"))
+        .select("url", resolve(F.col("target"), F.col("base")).alias("target"))
+        .where("target is not null")
     )
 
 

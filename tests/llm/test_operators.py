@@ -350,6 +350,18 @@ def test_url_rules_and_aliases(spark):
     assert {r.target for r in found} == {"http://s.net/es/1?a=1&b=2", "http://t.org/"}
 
 
+def test_relative_links_are_followed(spark):
+    link = "<link rel=canonical href='{}'>".format
+    made = [("/es/neu", "http://a.net/es/neu"), ("//b.net/es/1", "http://b.net/es/1"), ("x?u=http://c.org/", "http://a.net/old/x?u=http://c.org/"),
+            ("../es/./1", "http://a.net/es/1"), ("?p=2", "http://a.net/old/page?p=2"), ("https://d.org/", "https://d.org/"), ("mailto:me", None)]
+    pages = spark.createDataFrame([("http://a.net/old/page?q=1#f", link(t)) for t, _ in made], "url string, html string")
+    assert sorted(r.target for r in url_rules.page_links(pages).collect()) == sorted(want for _, want in made if want)
+    based = spark.createDataFrame([("http://a.net/old", "<base href='/es/'>" + link("neu")), ("http://a.net", link("neu"))], "url string, html string")
+    assert {r.target for r in url_rules.page_links(based).collect()} == {"http://a.net/es/neu", "http://a.net/neu"}
+    moved = spark.createDataFrame([(1, "http://a.net/old", "<meta http-equiv=refresh content='0;url=/es/neu'>")], "page_id long, url string, html string")
+    assert url_rules.judge_urls(moved, [("block", "net/es/")]).first().verdict == "block"
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     import corpus_pipeline
 
