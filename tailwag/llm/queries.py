@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwag.llm import language, mixing, nearest, packing, page_text, quality, sharding, simhash, token_counts, url_rules
+from tailwag.llm import (jaccard, language, lexical, mixing, nearest, packing, page_text, quality, sharding, simhash, token_counts,
+                         url_rules, whitening)
 from tailwag.llm.rows import bound_batches
 
 #: Rules of the url filter, as (verdict, host and start of the path).
@@ -76,3 +77,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint and the group of near duplicates of every document."""
     groups = simhash.near_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its four main directions, each scaled to variance 1; a deviation too large for a long is null."""
+    white = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the text of each benchmark item."""
+    return lexical.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document whose four-word shingles agree with others' to 85 percent."""
+    return jaccard.like_sets(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
