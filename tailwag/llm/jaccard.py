@@ -16,6 +16,8 @@ from tailwag.session import checkpoint_dir
 
 #: Shingles that a task counts at once, and shingles it may call common overall: a bound on what every task receives.
 COUNTED, COMMON = 4_000_000, 1 << 20
+#: Rows of a region that are parted by their outlines; larger regions go on whole.
+PARTED = 1 << 14
 
 
 def shingles(text: str | None, size: int = 4) -> np.ndarray:
@@ -69,30 +71,33 @@ def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
 
 
 def describe(text: Column, common: tuple[np.ndarray, np.ndarray], percent: int, size: int) -> Column:
-    """struct of the set's size n, its name ``node`` (a hash), and its rarest shingles.
+    """struct of the set's size n, its name ``node`` (a hash), its outline, and its rarest shingles.
 
     Sets that are ``percent`` alike share one of these at least: all but
     ``percent`` of each set, and one more, in an order that is the same for all.
+    The outline counts the shingles in each of 64 parts of their range, modulo 256.
     """
     shared, levels = common
 
-    @F.arrow_udf("struct<n: long, node: long, rarest: array<long>>")
+    @F.arrow_udf("struct<n: long, node: long, outline: binary, rarest: array<long>>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from xxhash import xxh64_intdigest
 
         for texts in batches:
-            ns, nodes, rarest = [], [], []
+            ns, nodes, outlines, rarest = [], [], [], []
             for text in texts:
                 own = shingles(text.as_py(), size)
                 n = len(own)
                 ns.append(n)
                 nodes.append(xxh64_intdigest(own.tobytes()))
+                outlines.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64).astype(np.uint8).tobytes())
                 if len(shared) and n:
                     at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
                     own = own[np.argsort(np.where(shared[at] == own, levels[at], 0), kind="stable")]
                 rarest.append(own[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array(ns, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(rarest, pa.list_(pa.int64()))], ["n", "node", "rarest"])
+                [pa.array(ns, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(outlines, pa.binary()),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["n", "node", "outline", "rarest"])
 
     return of(text)
 
@@ -117,6 +122,58 @@ def _regions(described: DataFrame) -> DataFrame:
     return rows.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(lead, "pivot long, node long, n long").distinct()
 
 
+def part_by_outline(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Label sets so that like ones share a label, from their outlines alone.
+
+    Two sets differ in at least as many shingles as their outlines do, and
+    like sets of n and m shingles differ in a share of n + m at most.
+    """
+    labels, share = np.arange(len(sizes)), (100 - percent) / (100 + percent)
+    left = np.arange(len(sizes))
+    while len(left):
+        label, reached, left = left[0], [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            apart = outlines[left] - outlines[at]
+            near = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64) <= share * (sizes[left] + sizes[at]) + 1e-9
+            labels[left[near]] = label
+            reached += left[near].tolist()
+            left = left[~near]
+    return labels
+
+
+def _part_regions(regions: DataFrame, percent: int) -> DataFrame:
+    """Part each region into sets that may be alike; sets left alone are dropped.  Takes (pivot, node, n, outline)."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, whole = [np.empty(0, np.int64)] * 3 + [np.empty((0, 64), np.uint8)], None
+        for batch in _ended(batches):
+            out = [np.empty((3, 0), np.int64)]
+            if batch:
+                outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), np.uint8).reshape(-1, 64)
+                held = [np.concatenate(c) for c in zip(held, [*(batch[c].to_numpy() for c in ("pivot", "node", "n")), outlines])]
+            starts = np.flatnonzero(np.diff(held[0], prepend=held[0][:1] - 1)) if len(held[0]) else np.empty(0, np.int64)
+            ends = [*starts[1:].tolist(), len(held[0])][:len(starts)]
+            done = 0
+            for a, b in zip(starts.tolist(), ends):
+                pivot, node, n, outline = (c[a:b] for c in held)
+                if pivot[0] == whole or b - a > PARTED:
+                    whole = pivot[0]
+                    out.append(np.stack([pivot, node, n]))
+                elif b < len(held[0]) or not batch:
+                    order = np.argsort(node)
+                    labels = part_by_outline(outline[order], n[order], percent)
+                    many = np.bincount(labels, minlength=len(labels))[labels] > 1
+                    out.append(np.stack([node[order][labels], node[order], n[order]])[:, many])
+                else:
+                    break
+                done = b
+            held = [c[done:] for c in held]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=["pivot", "node", "n"])
+
+    return regions.repartition("pivot").sortWithinPartitions("pivot").select("pivot", "node", "n", "outline").mapInArrow(
+        part, "pivot long, node long, n long").distinct()
+
+
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label sets so that those linked by steps of ``percent`` likeness share the smallest index among them.
 
@@ -212,8 +269,8 @@ def like_sets(docs: DataFrame, percent: int = 85, size: int = 4, crowd: int = 4_
 
     Equal sets are joined first.  Unrelated texts are all at distance 1, so
     no pivot parts them; sets therefore meet in a region only if they share
-    one of their rarest shingles, which like sets always do.  The region's
-    first set is its pivot.  Regions of up to ``crowd`` shingles are joined
+    one of their rarest shingles, which like sets always do, and have like
+    outlines.  The region's first set is its pivot.  Regions of up to ``crowd`` shingles are joined
     in one task each.  Larger ones are first compared with their pivot in
     many tasks, and go on without all that the pivot settles, for ``rounds``
     at most; what is still crowded then is cut into pieces, of which each
@@ -225,7 +282,8 @@ def like_sets(docs: DataFrame, percent: int = 85, size: int = 4, crowd: int = 4_
     common = common_shingles(docs, size)
     marked = docs.select(*row_key("doc_id", "text"), "doc_id", describe(F.col("text"), common, percent, size).alias("d")).select(
         *ROW_KEY, "doc_id", "d.*").checkpoint()
-    regions = _regions(marked).checkpoint()
+    outlines = marked.where("n > 0").select("node", "outline").dropDuplicates(["node"])
+    regions = _part_regions(_regions(marked).join(outlines, "node"), percent).checkpoint()
     wanted = marked.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min(F.struct(*ROW_KEY)).alias("key")).select("node", "key.*")
     texts = with_key(docs.select("doc_id", "text"), row_key("doc_id", "text")).join(wanted, list(ROW_KEY)).select(

@@ -67,5 +67,22 @@ def test_likeness_at_the_limit():
     assert jaccard.join_sets([one, one[:85]], 85).tolist() == [0, 0] and jaccard.join_sets([one, one[:84]], 85).tolist() == [0, 1]
 
 
+def test_outlines_part_only_unlike_sets():
+    draw = np.random.default_rng(5)
+    sets = [draw.integers(0, 1 << 64, 300, np.uint64) for _ in range(60)]
+    sets += [np.concatenate([s[:-k], draw.integers(0, 1 << 64, k, np.uint64)]) for s in sets[:20] for k in (1, 12, 24)]
+    outlines = np.array([np.bincount((s >> np.uint64(58)).astype(int), minlength=64) for s in sets]).astype(np.uint8)
+    labels = jaccard.part_by_outline(outlines, np.full(len(sets), 300), 85)
+    assert all(labels[60 + 3 * i + k] == labels[i] for i in range(20) for k in range(3)) and len(set(labels)) > 50
+
+
+def test_regions_are_parted(spark):
+    rows = [(p, 100 * p + i, 50, bytes([i * 5 % 250] * 64)) for p in (1, 2, 3) for i in range(2 if p == 2 else 3)]
+    table = spark.createDataFrame(rows, "pivot long, node long, n long, outline binary").coalesce(1)
+    assert jaccard._part_regions(table, 85).count() == 0  # all unlike
+    same = table.selectExpr("pivot", "node", "n", "cast(repeat('a', 64) as binary) outline")
+    assert sorted((r.pivot, r.node) for r in jaccard._part_regions(same, 85).collect()) == [(r[0] * 100, r[1]) for r in rows]
+
+
 def test_empty_table(spark):
     assert jaccard.like_sets(spark.createDataFrame([], SCHEMA)).count() == 0
