@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest size of a scaled component, so that scores fit a long.
-LARGEST = 1 << 26
+#: Share of the pairs that the bounds must rule out before the others are scored one by one.
+SPARSE = 0.9
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -19,7 +19,10 @@ def whole_vectors(vectors: list, scale: int) -> np.ndarray:
     out = np.zeros((len(vectors), max(map(len, vectors), default=0)))
     for row, v in zip(out, vectors):
         row[:len(v)] = v
-    return np.clip(np.floor(out * scale), -LARGEST, LARGEST)
+    out = np.floor(out * scale)
+    if np.abs(out).max(initial=0) >= 1 << 53:
+        raise ValueError("a component is too large to be scored exactly")
+    return out
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -44,19 +47,30 @@ class TopK:
         self.statistics = [segment_statistics(self.queries, s) for s in self.levels]
         self.found = np.empty((0, 3), np.int64)  # query row, candidate id, score
         self.least = np.full(len(ids), -np.inf)  # a new candidate must reach this score
+        self.scored = 0  # pairs that the bounds left
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         width = self.queries.shape[1]
         vectors = np.pad(vectors, ((0, 0), (0, max(0, width - vectors.shape[1]))))[:, :width]
+        alive = self.ids[:, None] != ids[None, :]
         for segments, statistics in zip(self.levels, self.statistics):  # coarse to fine
             bound = statistics @ segment_statistics(vectors, segments).T
-            alive = (bound * (1 + 1e-9) + 1 >= self.least[:, None]).any(axis=0)
-            ids, vectors = ids[alive], vectors[alive]
-        exact = self.queries @ vectors.T
-        if np.abs(self.queries).max(initial=0) * np.abs(vectors).max(initial=0) * width >= 1 << 52:
-            exact = self.queries.astype(np.int64) @ vectors.astype(np.int64).T
-        q, c = np.nonzero((exact >= self.least[:, None]) & (self.ids[:, None] != ids[None, :]))
-        new = np.column_stack([q, ids[c], exact[q, c].astype(np.int64)])
+            alive &= bound + np.abs(bound) * 1e-9 + 1 >= self.least[:, None]
+            some = alive.any(axis=0)
+            ids, vectors, alive = ids[some], vectors[some], alive[:, some]
+        largest = np.abs(self.queries).max(initial=0) * np.abs(vectors).max(initial=0) * width
+        if largest >= 1 << 63:
+            raise ValueError("a score is too large for a long")
+        kind = np.int64 if largest >= 1 << 52 else float
+        q, c = np.nonzero(alive)
+        self.scored += len(q)
+        if len(q) < (1 - SPARSE) * alive.size:
+            exact = np.einsum("ij,ij->i", self.queries[q].astype(kind), vectors[c].astype(kind))
+        else:
+            exact = (self.queries.astype(kind, copy=False) @ vectors.T.astype(kind, copy=False))[q, c]
+        better = exact >= self.least[q]
+        q, c, exact = q[better], c[better], exact[better]
+        new = np.column_stack([q, ids[c], exact.astype(np.int64)])
         rows = np.vstack([self.found, new])
         rows = rows[np.lexsort((rows[:, 1], -rows[:, 2], rows[:, 0]))]
         rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
@@ -68,8 +82,8 @@ class TopK:
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, block: int = 8192) -> DataFrame:
     """The ``k`` rows with the highest inner product for every row that ``is_query`` selects.
 
-    Takes vec_id and embedding; scores use floor(``scale`` * component), of
-    at most 2^26 in size.  Returns query_id, rank (from 1), vec_id and
+    Takes vec_id and embedding; scores use floor(``scale`` * component).
+    Components or scores too large to be exact are an error.  Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id.  Rows with a query's vec_id are
     its own and no candidates; a repeated query is asked once.  Rows without
     an id, vector or finite components take no part.
@@ -77,8 +91,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     Queries are handled in blocks of about ``block``, the only rows that
     reach Spark's driver and that are sent to every task.  For a block, each
     task reads its candidates once.  Bounds on the score from segment means
-    and deviations, coarse to fine, rule candidates out before the exact
-    scores of the rest, and only k rows per query leave the task.
+    and deviations, coarse to fine, rule out pairs of query and candidate
+    before the rest is scored, and only k rows per query leave the task.
     """
     spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks")).where(

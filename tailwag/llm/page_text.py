@@ -13,10 +13,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: A comment, an element without text for readers, a tag (closing slash, name, attributes), or a tag cut off at the end.
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<(?:[!?/a-z][^<>]*)?\Z""", re.S | re.I)
+#: Elements without text for readers, which end at their end tag only.
+SILENT = set("script style noscript template title textarea select svg iframe object".split())
+NAME = re.compile(r"/?([a-z][^\s/>]*)", re.I)
+#: What ends an attribute's value, or the tag.  Quotes count only after an equals sign.
+TAG_PART = re.compile(r""">|=\s*(["'])""")
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 HOLDERS = set("article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split())
@@ -31,12 +32,54 @@ BESIDES_NAMES = re.compile(
     r"|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Articles with such names are comments or links to other pages, not what the page is about.
 MINOR_ARTICLES = re.compile(r"comment|promo|related|sponsored|teaser", re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 FEATURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
             "in_article", "beside"]
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """The start and end of all markup, with the name of a tag (else empty), whether it closes, and its attributes.
+
+    Reads the page once from start to end.  A quote that never ends counts
+    as none; comments, silent elements and tags that never end reach to the
+    end of the page.
+    """
+    last = {c: html.rfind(c) for c in ("\"", "'", ">", "-->")}
+    ends: dict[str, int] = {}  # where the last end tag of a silent element stands
+    at = html.find("<")
+    while at >= 0:
+        name = NAME.match(html, at + 1)
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4) + 3 if last["-->"] >= at + 4 else len(html)
+            yield at, end, "", False, ""
+        elif name or html[at + 1:at + 2] in ("!", "?", "/", ""):
+            start = end = name.end() if name else at + 1
+            if last[">"] < start:
+                yield at, len(html), "", False, ""
+                return
+            while part := TAG_PART.search(html, end):
+                end = part.end()
+                if not part[1]:
+                    break
+                if last[part[1]] >= end:
+                    end = html.index(part[1], end) + 1
+            else:  # all that is left stands in quotes
+                end = html.index(">", start) + 1
+            tag, closes = name[1].lower() if name else "", html[at + 1] == "/"
+            if tag in SILENT and not closes:
+                if tag not in ends:
+                    ends[tag] = max((m.start() for m in re.finditer(f"</{tag}", html, re.I)), default=-1)
+                stop = re.compile(f"</{tag}[^>]*>?", re.I).search(html, end) if ends[tag] >= end else None
+                end = stop.end() if stop else len(html)
+                yield at, end, "", False, ""
+            else:
+                yield at, end, tag, closes, html[start:end - 1]
+        else:
+            end = at + 1
+        at = html.find("<", end)
+
+
 def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     """The page's text between block-level tags, with the features of each block and its neighbours.
 
@@ -67,15 +110,14 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         linked += len(parts[-1].split()) if in_link else 0
 
     at = 0
-    for tag in MARKUP.finditer(html):
-        if tag.start() > at:
-            add(html[at:tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, name, closes, attributes in markup(html):
+        if start > at:
+            add(html[at:start])
+        at = end
         if not name:
             continue
         if name == "a":
-            in_link = not tag[2]
+            in_link = not closes
         if name == "br":
             parts.append(" ")
         if name in INLINE:
@@ -83,18 +125,21 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         close()
         if name not in HOLDERS and name not in TEXTS:
             continue
-        if not tag[2]:
+        if not closes:
             while open_ and (open_[-1][0] == "p" or open_[-1][0] in ENDED.get(name, ())):
                 article, beside, within = open_.pop()[1:]
             open_.append((name, article, beside, within))
-            names = ["".join(n) for n in NAMED.findall(tag[4])]
+            # Site generators make ids of headings and sections from their titles.
+            names = ["".join(n[1:]) for n in NAMED.findall(attributes) if n[0].lower() != "id" or name in HOLDERS - {"section"}]
             if name == "main":
                 for mark in beside:
                     mark[:] = mark if mark == ["tag"] else []
             elif name == "article":
                 articles.append([0, beside, any(map(MINOR_ARTICLES.search, names))])
                 within = [*within, articles[-1]]
-            elif name in BESIDES and not (name == "header" and article):
+            elif name == "header" and article:
+                pass
+            elif name in BESIDES:
                 beside = (*beside, ["tag"])
             elif name != "body" and any(map(BESIDES_NAMES.search, names)):
                 beside = (*beside, ["name"])

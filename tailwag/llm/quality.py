@@ -16,8 +16,6 @@ from tailwag.session import checkpoint_dir
 ORDER = 4
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
-#: The model keeps hashes of so many bits, and so no more entries than these can name.
-HASH_BITS = 24
 
 
 def grams(text: str, order: int = ORDER) -> np.ndarray:
@@ -50,14 +48,15 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 def _hash(grams: np.ndarray) -> np.ndarray:
-    return (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)
+    """A hash that no two grams share: the factor is odd, so each product modulo 2^32 has one origin."""
+    return grams * np.uint32(0x9E3779B1)
 
 
 def _hash_column(gram: str) -> Column:
     """As :func:`_hash`; in two halves, since the whole product would not fit a long."""
     high, low = F.shiftright(gram, 16) * 0x9E3779B1, F.col(gram).bitwiseAND(F.lit(0xFFFF)) * 0x9E3779B1
     product = high.bitwiseAND(F.lit(0xFFFF)) * 0x10000 + low
-    return F.shiftright(product.bitwiseAND(F.lit(0xFFFFFFFF)), 32 - HASH_BITS)
+    return product.bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 class GramModel:
