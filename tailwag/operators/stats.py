@@ -158,3 +158,21 @@ def approx_quantiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:
     rows = c.groupBy("service_type").agg(F.array(*both).alias("_rows")).select("service_type", F.inline("_rows"))
     return rows.select("service_type", "measure", "n",
                        *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75", "q90"))])
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """One row per column: rows, nulls, distinct values and, for text, the length of all values in characters.
+
+    The values of all columns are counted in one aggregate, each column
+    apart, so neither a frequent value nor a wide table holds up one task.
+    """
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    counts = [F.struct(
+        F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
+        (F.col("_rows") - F.col(f"_known_{c}")).alias("nulls"), F.col(f"_distinct_{c}").alias("distinct_values"),
+        (F.coalesce(f"_chars_{c}", F.lit(0)) if c in texts else F.lit(None)).cast("long").alias("text_chars")) for c in df.columns]
+    return df.agg(
+        F.count("*").alias("_rows"), *(F.count(c).alias(f"_known_{c}") for c in df.columns),
+        *(F.count_distinct(c).alias(f"_distinct_{c}") for c in df.columns),
+        *(F.sum(F.char_length(c)).alias(f"_chars_{c}") for c in texts),
+    ).select(F.inline(F.array(*counts)))

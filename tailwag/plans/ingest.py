@@ -7,13 +7,17 @@ and skip the de-duplication shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwag.operators.stats import column_profile
 from tailwag.plans import artifacts
 from tailwag.plans.inputs import DISTINCT_MARKER, path_exists
 from tailwag.sources import ingest as ig
 from tailwag.sources.sinks import check_replaceable, write_parquet
-from tailwag.sources.tables import FORMAT_SETTING, read_table, table_path
+from tailwag.schemas import TABLES
+from tailwag.sources.tables import FORMAT_SETTING, read_checked_csv, read_table, table_path
 
 
 def curated_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -75,3 +79,31 @@ def ingest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((name, spark.read.parquet(out).count(), out))
     _mark(spark, tables_dir)
     return spark.createDataFrame(rows, "table string, rows bigint, path string")
+
+
+EXPORTED = ("bookings", "reviews", "gps_traces", "owners", "walkers", "pets")
+
+
+def load_csv_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Load the app's CSV exports into typed tables and profile every column of them.
+
+    Reads ``<name>.csv`` of each table with its declared types and writes it
+    to the data set's ``typed`` folder; lines that don't fit go to ``rejects``
+    with the reason.  A quoted text may hold line breaks, so a file can't be
+    split: export large tables as folders of several files.
+    """
+    profiles = []
+    for name in EXPORTED:
+        rows, rejects = read_checked_csv(spark, table_path(exports_dir, name, "csv"), TABLES[name])
+        out = table_path(artifacts.path(spark, exports_dir, "typed"), name)
+        write_parquet(rows, out)
+        write_parquet(rejects, artifacts.path(spark, exports_dir, "rejects", f"{name}_csv"))
+        profiles.append(column_profile(spark.read.schema(TABLES[name]).parquet(out), name))
+    return reduce(DataFrame.union, profiles)
+
+
+LOAD_CSV_EXPORTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{f.name}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT("{f.name}") AS nulls,
+       COUNT(DISTINCT "{f.name}") AS distinct_values,
+       {f'CAST(COALESCE(SUM(LENGTH("{f.name}")), 0) AS BIGINT)' if f.dataType.simpleString() == "string" else "NULL"} AS text_chars FROM {name}"""
+    for name in EXPORTED for f in TABLES[name])

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwag.operators import schedules, traces
-from tailwag.operators.bookings import trackable_walks
+from tailwag.operators import bookings, dispatch, schedules, traces
 from tailwag.plans import inputs
 from tailwag.plans.reports import TRACKABLE_WALKS_SQL
 from tailwag.plans.sql import DISTINCT
@@ -13,7 +12,7 @@ from tailwag.plans.sql import DISTINCT
 
 def walk_trace_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trackable walk against its expected two-minute location pings."""
-    return traces.walk_trace_audit(trackable_walks(inputs.completed(spark, tables_dir)), inputs.raw(spark, tables_dir, "gps_traces"))
+    return traces.walk_trace_audit(bookings.trackable_walks(inputs.completed(spark, tables_dir)), inputs.raw(spark, tables_dir, "gps_traces"))
 
 
 WALK_TRACE_AUDIT_SQL = f"""WITH w AS ({TRACKABLE_WALKS_SQL}),
@@ -75,3 +74,19 @@ SELECT STRFTIME(cohort, '%Y-%m') AS cohort_month, CAST(since AS INTEGER) AS mont
        COALESCE(active, 0) AS active_clients, COALESCE(active, 0) / clients * 100 AS retention_pct,
        COALESCE(CAST(spent AS DOUBLE), 0) AS revenue
 FROM g LEFT JOIN a USING (cohort, since)"""
+
+
+def unassigned_booking_candidates(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The nearest free walkers for every booking that has no walker, for dispatch to choose from."""
+    return dispatch.nearest_free_walkers(inputs.bookings(spark, tables_dir), inputs.walkers(spark, tables_dir), k)
+
+
+UNASSIGNED_BOOKING_CANDIDATES_SQL = f"""WITH {DISTINCT},
+t AS (SELECT *, scheduled_at + TO_MINUTES(duration_min) AS ends_at FROM b WHERE status <> 'cancelled'),
+p AS (SELECT t.booking_id, t.scheduled_at, t.ends_at, w.user_id,
+             ROUND(2 * 6371 * ASIN(SQRT(LEAST(1, POW(SIN(RADIANS(w.lat - t.lat) / 2), 2)
+                 + COS(RADIANS(t.lat)) * COS(RADIANS(w.lat)) * POW(SIN(RADIANS(w.lng - t.lng) / 2), 2)))), 3) AS distance_km
+      FROM t, walkers w WHERE t.walker_id IS NULL AND t.lat IS NOT NULL AND t.lng IS NOT NULL AND w.lat IS NOT NULL AND w.lng IS NOT NULL),
+f AS (SELECT * FROM p ANTI JOIN t ON t.walker_id = p.user_id AND t.scheduled_at < p.ends_at AND p.scheduled_at < t.ends_at)
+SELECT booking_id, CAST(ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY distance_km, user_id) AS INTEGER) AS position, user_id, distance_km
+FROM f QUALIFY position <= 3"""

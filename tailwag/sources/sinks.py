@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tailwag.sources.tables import read_csv
+from tailwag.sources.tables import CSV_FORMAT, read_csv
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -35,7 +35,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, rows: DataFrame | None = None) -> bool:
-    """Write a UTF-8 header CSV file set, replacing the previous one.
+    """Write a UTF-8 header CSV file set, replacing the previous one; ``read_csv`` returns every value as it was.
 
     Nothing is written when the table is empty; returns whether it wrote.
     ``rows`` are what ``df`` is made from, if these tell sooner whether it is empty.
@@ -43,7 +43,7 @@ def write_csv(df: DataFrame, path: str, rows: DataFrame | None = None) -> bool:
     if (df if rows is None else rows).isEmpty():
         return False
     check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
     return True
 
 

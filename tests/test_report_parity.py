@@ -10,7 +10,7 @@ from tests.helpers import assert_same, duck
 CASES = []
 for module in (reports, profiles, slots, visits, ingest):
     for name in dir(module):
-        if name.endswith("_SQL") and hasattr(module, name[:-4].lower()):
+        if name.endswith("_SQL") and hasattr(module, name[:-4].lower()) and name != "LOAD_CSV_EXPORTS_SQL":  # reads other files
             CASES.append((module, name[:-4].lower()))
 
 
