@@ -7,7 +7,7 @@ request rows through the same functions, so training and scoring agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwag import config, schemas
@@ -109,3 +109,23 @@ def with_training_prior(train: DataFrame, test: DataFrame, label: str, column: s
     prior = prior_of(train)
     mean = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
     return replace_prior(train, prior, column, mean), replace_prior(test, prior, column, mean), prior
+
+
+def recent_demand_features(slots: DataFrame) -> DataFrame:
+    """Describe each dense slot by the bookings of earlier dates only.
+
+    same_weekday_avg: the same hour on the same weekday of the four weeks
+    before; same_hour_avg: the same hour on the seven dates before;
+    daily_avg: all bookings of a date, over the 28 dates before.  Means are
+    over the dates that the grid holds, and null if it holds none.  The grid
+    grows with the time span alone, so the windows stay small.
+    """
+    day = F.date_diff("date", F.lit("1970-01-01").cast("date"))
+    before = lambda days, *keys: Window.partitionBy(*keys).orderBy(day).rangeBetween(-days, -1)
+    daily = slots.groupBy("date").agg(F.sum("booking_count").alias("total")).select(
+        "date", F.avg("total").over(before(28)).alias("daily_avg"))
+    return slots.select(
+        "date", "hour_of_day", "booking_count",
+        F.avg("booking_count").over(before(28, "hour_of_day", weekday(F.col("date")))).alias("same_weekday_avg"),
+        F.avg("booking_count").over(before(7, "hour_of_day")).alias("same_hour_avg"),
+    ).join(daily, "date")

@@ -135,6 +135,20 @@ def monthly_service_revenue(bookings: DataFrame) -> DataFrame:
         half_up(F.sum("final_price"), 2).alias("revenue"), F.count(F.lit(1)).alias("bookings"))
 
 
+def revenue_cube(bookings: DataFrame) -> DataFrame:
+    """Completed bookings and revenue by month, service and zip, with every subtotal.
+
+    The flags all_months, all_services and all_zips tell a subtotal from
+    bookings without a zip.  Partial sums of each combination are made
+    before the shuffle, which so holds few rows for each.
+    """
+    parts = {"year_month": "all_months", "service_type": "all_services", "zip": "all_zips"}
+    rows = completed_bookings(bookings).select(year_month(F.col("scheduled_at")).alias("year_month"), "service_type", "zip", "final_price")
+    return rows.cube(*parts).agg(
+        *((F.grouping(column) == 1).alias(flag) for column, flag in parts.items()),
+        F.count("*").alias("bookings"), half_up(F.sum("final_price"), 2).alias("revenue")).where("bookings > 0")
+
+
 def revenue_totals(monthly_exact: DataFrame) -> DataFrame:
     """Totals over the monthly rows (revenue kept exact until the final rounding)."""
     return monthly_exact.agg(

@@ -10,7 +10,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tailwag.operators import erasure
 from tailwag.operators.stats import column_profile
 from tailwag.plans import artifacts
 from tailwag.plans.inputs import DISTINCT_MARKER, path_exists
@@ -107,3 +109,19 @@ LOAD_CSV_EXPORTS_SQL = " UNION ALL ".join(
        COUNT(DISTINCT "{f.name}") AS distinct_values,
        {f'CAST(COALESCE(SUM(LENGTH("{f.name}")), 0) AS BIGINT)' if f.dataType.simpleString() == "string" else "NULL"} AS text_chars FROM {name}"""
     for name in EXPORTED for f in TABLES[name])
+
+
+def erase_clients(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Write the data set's tables without the clients in ``requests`` (user_id), and report what was removed.
+
+    The tables go to the data set's ``erased`` folder, copies of rows
+    included; the exports stay as they are.  Returns table_name,
+    rows_before, rows_removed and rows_changed.
+    """
+    names = ("owners", "pets", "bookings", "reviews", "gps_traces")
+    counts = []
+    for name, rows in erasure.erase_clients({n: read_table(spark, tables_dir, n) for n in names}, requests).items():
+        write_parquet(rows.where("not erased").drop("erased", "changed"), table_path(artifacts.path(spark, tables_dir, "erased"), name))
+        counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"), F.count_if("erased").alias("rows_removed"),
+                               F.count_if("changed").alias("rows_changed")))
+    return reduce(DataFrame.union, counts)

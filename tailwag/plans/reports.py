@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwag.operators import bookings as bk
+from tailwag.operators import quantiles
 from tailwag.operators import reports as rp
 from tailwag.operators import stats as st
 from tailwag.operators.slots import dense_demand_slots
-from tailwag.plans import inputs
+from tailwag.plans import artifacts, inputs
 from tailwag.plans.slots import DENSE_SLOTS_CTE
 from tailwag.plans.sql import DISTINCT, money_mean, pct, ratio, surge_mean
+from tailwag.sources.sinks import write_parquet
 
 BOOKING_COLUMNS = ("booking_id, client_id, walker_id, pet_id, service_type, scheduled_at, duration_min, "
                    "zip, lat, lng, base_price, surge_multiplier, final_price, status, hour_of_day, "
@@ -235,6 +237,24 @@ SELECT strftime(scheduled_at, '%Y-%m') AS year_month, service_type,
 FROM c GROUP BY 1, 2"""
 
 
+def revenue_cube(spark, tables_dir):
+    """Bookings and revenue by month, service and area, with every subtotal, for drilling down."""
+    return rp.revenue_cube(inputs.completed(spark, tables_dir))
+
+
+REVENUE_CUBE_SQL = f"""WITH {DISTINCT}, m AS (SELECT strftime(scheduled_at, '%Y-%m') AS year_month, service_type, zip, final_price FROM c)
+SELECT year_month, service_type, zip, GROUPING(year_month) = 1 AS all_months, GROUPING(service_type) = 1 AS all_services,
+       GROUPING(zip) = 1 AS all_zips, COUNT(*) AS bookings, CAST(SUM(final_price) AS DOUBLE) AS revenue
+FROM m GROUP BY CUBE (year_month, service_type, zip) HAVING COUNT(*) > 0"""
+
+
+def rolling_price_quantiles(spark, tables_dir, days: int = 28):
+    """Prices and surge over rolling spans of days, from one stored sketch per service, date and measure."""
+    out = artifacts.path(spark, tables_dir, "price_sketches")
+    write_parquet(quantiles.daily_price_sketches(inputs.completed(spark, tables_dir)), out)
+    return quantiles.rolling_price_quantiles(spark.read.parquet(out), days)
+
+
 def revenue_totals(spark, tables_dir):
     """Total completed revenue and the mean monthly revenue over observed months."""
     return rp.revenue_totals(rp.monthly_revenue_exact(inputs.completed(spark, tables_dir)))

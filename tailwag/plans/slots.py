@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tailwag import schemas
+from tailwag.operators import features
 from tailwag.operators import slots as sl
 from tailwag.plans import artifacts, inputs
 from tailwag.plans.sql import DISTINCT
@@ -36,6 +37,19 @@ slots AS (SELECT g.date, g.hour_of_day, CAST(COALESCE(n, 0) AS BIGINT) AS bookin
 DENSE_DEMAND_SLOTS_SQL = f"WITH {DENSE_SLOTS_CTE} SELECT date, hour_of_day, booking_count FROM slots"
 
 
+def recent_demand_features(spark, tables_dir):
+    """Each dense slot beside the bookings of the weeks before it: demand features that never look ahead."""
+    return features.recent_demand_features(sl.dense_demand_slots(inputs.completed(spark, tables_dir)))
+
+
+RECENT_DEMAND_FEATURES_SQL = f"""WITH {DENSE_SLOTS_CTE},
+daily AS (SELECT date, AVG(SUM(booking_count)) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS daily_avg FROM slots GROUP BY date)
+SELECT date, hour_of_day, booking_count,
+       AVG(booking_count) OVER (PARTITION BY hour_of_day, isodow(date) ORDER BY date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS same_weekday_avg,
+       AVG(booking_count) OVER (PARTITION BY hour_of_day ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS same_hour_avg, daily_avg
+FROM slots JOIN daily USING (date)"""
+
+
 def demand_prior(spark, tables_dir):
     """Mean slot count per operating hour and weekday over the dense grid, saved and reloaded."""
     out = artifacts.path(spark, tables_dir, "priors", "demand")
