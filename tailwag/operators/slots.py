@@ -61,8 +61,8 @@ def with_zip_hour_demand(completed: DataFrame) -> DataFrame:
     """Add ``zip_hour_demand`` to completed bookings: bookings sharing date, stored hour and zip.
 
     Counted with a partial aggregate and joined back on the slot key rather
-    than a window, so a hot (date, hour, zip) is combined map-side and the
-    join can split it (adaptive skew join) instead of sorting it in one task.
+    than a window.  All rows of a slot meet in one task; a slot is one zip in
+    one hour, so it stays small.
     Both sides come from the same rows with no extra filter, so Spark reuses
     one exchange for them.  A null zip never matches and gives 1.
     """
