@@ -19,6 +19,13 @@ from tailwag.streaming import bookings as sb
 from tailwag.streaming import walks
 
 
+def arriving(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The table's files, those to come included, as a stream."""
+    files = artifacts.input_files(spark, tables_dir, table)
+    in_folder = len(files) != 1 or not files[0][0].endswith(f"/{table}.parquet")
+    return sb.export_stream(spark, *((table_path(tables_dir, table),) if in_folder else (tables_dir, f"{table}.parquet")), table=table)
+
+
 def _follow(spark: SparkSession, tables_dir: str, name: str, job, table: str = "bookings", result=sb.current_result) -> DataFrame:
     folder = artifacts.path(spark, tables_dir, "streams", name)
     files = artifacts.input_files(spark, tables_dir, table)
@@ -26,10 +33,7 @@ def _follow(spark: SparkSession, tables_dir: str, name: str, job, table: str = "
     run = seen["run"] if seen and all(f in files for f in seen["files"]) else str(uuid.uuid4())
     write_json_record(spark, {"run": run, "files": files}, f"{folder}/seen")
 
-    path = table_path(tables_dir, table)
-    in_folder = len(files) != 1 or not files[0][0].endswith(f"/{table}.parquet")
-    stream = sb.export_stream(spark, *((path,) if in_folder else (tables_dir, f"{table}.parquet")), table=table)
-    job(spark, stream, f"{folder}/{run}/table", f"{folder}/{run}/checkpoint")
+    job(spark, arriving(spark, tables_dir, table), f"{folder}/{run}/table", f"{folder}/{run}/checkpoint")
     return result(spark, f"{folder}/{run}/table")
 
 

@@ -8,6 +8,7 @@ from tailwag.operators import bookings, dispatch, schedules, traces
 from tailwag.plans import inputs
 from tailwag.plans.reports import TRACKABLE_WALKS_SQL
 from tailwag.plans.sql import DISTINCT
+from tailwag.streaming import late_walks
 
 
 def walk_trace_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,16 @@ p AS (SELECT t.booking_id, t.scheduled_at, t.ends_at, w.user_id,
 f AS (SELECT * FROM p ANTI JOIN t ON t.walker_id = p.user_id AND t.scheduled_at < p.ends_at AND p.scheduled_at < t.ends_at)
 SELECT booking_id, CAST(ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY distance_km, user_id) AS INTEGER) AS position, user_id, distance_km
 FROM f QUALIFY position <= 3"""
+
+
+def late_walk_alerts(spark: SparkSession, bookings: DataFrame, pings: DataFrame, folder: str, **rule) -> DataFrame:
+    """Follow both streams to the end of what has arrived, and return every alert reported below ``folder`` so far."""
+    late_walks.late_walk_alerts_stream(spark, bookings, pings, f"{folder}/alerts", f"{folder}/progress", **rule)
+    return late_walks.reported(spark, f"{folder}/alerts")
+
+
+LATE_WALKS_SQL = f"""SELECT booking_id, walker_id, scheduled_at, scheduled_at + INTERVAL 10 MINUTE AS due_at
+FROM ({TRACKABLE_WALKS_SQL}) w
+WHERE scheduled_at >= TIMESTAMP '2024-11-27' AND NOT EXISTS (
+    SELECT 1 FROM gps_traces g WHERE g.booking_id = w.booking_id
+    AND g.recorded_at BETWEEN w.scheduled_at AND w.scheduled_at + INTERVAL 10 MINUTE)"""

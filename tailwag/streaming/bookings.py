@@ -39,7 +39,7 @@ HEAP_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBacked
 ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_on_disk(spark: SparkSession) -> None:
+def keep_state_on_disk(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session chose a provider."""
     chosen = spark.sparkContext.getConf().contains(STATE_PROVIDER_SETTING)
     if not chosen and spark.conf.get(STATE_PROVIDER_SETTING) == HEAP_STATE_PROVIDER:
@@ -69,7 +69,7 @@ def current_result(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def run_stream(query_df: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool):
-    _state_on_disk(query_df.sparkSession)
+    keep_state_on_disk(query_df.sparkSession)
     writer = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailwag import config
-from tailwag.plans import demand, pricing, scoring
+from tailwag.plans import demand, gains, pricing, scoring
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,11 @@ def test_demand_scoring_and_heatmap(spark, sf0001, demand_run):
     assert len(bands) == 105 and max(r["ratio"] for r in bands) == 1.0
     with pytest.raises(ValueError):
         scoring.forecast_heatmap(spark, sf0001, periods=((13, 2025),))
+
+
+def test_gain_intervals_hold_the_training_jobs_figures(spark, sf0001, demand_run, pricing_run):
+    rows = {(r["model"], r["measure"]): r for r in gains.model_gain_intervals(spark, sf0001, resamples=200).collect()}
+    assert len(rows) == 5
+    for (model, measure), r in rows.items():
+        assert r["estimate"] == pytest.approx((demand_run if model == "demand" else pricing_run)[measure])
+        assert r["low"] <= r["estimate"] <= r["high"] and r["units"] > 0
