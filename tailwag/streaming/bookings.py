@@ -46,13 +46,18 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_STATE_PROVIDER)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a version that this run has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _new_version(df: DataFrame, result_path: str, epoch: int, made: list[str]) -> None:
     """Write a version of the result; of those this run has written, the last two stay for readers."""
     made.append(f"{result_path}/{epoch:010d}-{uuid.uuid4()}")
     df.write.parquet(made[-1])
     if len(made) > 2:
-        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop(0))
-        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(df.sparkSession, made.pop(0))
 
 
 def complete_versions(spark: SparkSession, result_path: str) -> list[str]:
