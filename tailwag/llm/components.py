@@ -9,11 +9,15 @@ from tailwag.session import checkpoint_dir
 
 
 def _towards_smallest(pairs: DataFrame, keep_own: bool) -> DataFrame:
-    """Link the neighbours ``v`` of every ``u`` to the smallest of them (or ``u`` itself, if smaller)."""
+    """Link the neighbours ``v`` of every ``u`` to the smallest of them (or ``u`` itself, if smaller).
+
+    The minima are checkpointed: Spark splits the rows of a hot ``u`` only if
+    both sides of the join are read anew, not if they share a shuffle.
+    """
     least = pairs.groupBy("u").agg(F.min("v").alias("least"))
     if keep_own:
         least = least.select("u", F.least("u", "least").alias("least"))
-    return pairs.join(least, "u")
+    return pairs.join(least.checkpoint(), "u")
 
 
 def connected(edges: DataFrame, a: str, b: str) -> DataFrame:

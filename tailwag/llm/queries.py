@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwag.llm import (jaccard, language, lexical, mixing, nearest, packing, page_text, quality, sharding, simhash, token_counts,
                          url_rules, whitening)
 from tailwag.llm.rows import bound_batches
+from tailwag.session import checkpoint_dir
 
 #: Rules of the url filter, as (verdict, host and start of the path).
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -51,10 +54,15 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"))
 
 
-def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document among 40 shuffled shards, and its shard among 41."""
-    plan = sharding.plan_shards(_table(spark, tables_dir, "documents"))
-    return plan.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40, seed: int = 11) -> DataFrame:
+    """Write all documents into shuffled shards, and return where each lies in the files, with its shard among one more."""
+    docs = _table(spark, tables_dir, "documents")
+    folder = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4()}"
+    sharding.write_shards(docs, folder, shards=shards, seed=seed)
+    text = F.col("row.text")
+    return sharding.read_shards(spark, folder, docs.schema).select(
+        "row.doc_id", sharding.size_of(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("row.doc_id"), shards + 1, seed).alias("grown_shard"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

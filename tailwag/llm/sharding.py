@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tailwag.llm.rows import ROW_KEY, row_key, with_key
 from tailwag.session import checkpoint_dir
@@ -20,6 +21,11 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
     return F.array_max(draws)["shard"]
 
 
+def size_of(text: Column) -> Column:
+    """UTF-8 bytes of the text (none if null) and 16 for the rest of the row."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")
+
+
 def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes: int = 64 << 20,
                 bucket_rows: int = 200_000) -> DataFrame:
     """Give every row a shard, fixed by doc_id, and a slot in the shard's random order, gapless from 0.
@@ -38,7 +44,7 @@ def plan_shards(docs: DataFrame, shards: int = 40, seed: int = 11, bucket_bytes:
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(
-        *row_key("doc_id", "text"), "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        *row_key("doc_id", "text"), "doc_id", size_of(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard")).checkpoint()
@@ -68,11 +74,18 @@ def write_shards(docs: DataFrame, path: str, **plan) -> None:
     """Write the documents as Parquet (slot, row), one folder per shard, each bucket's rows in one file in slot order.
 
     ``path`` must not exist yet.  Rows that agree in doc_id and text are
-    written once for each of their slots.
+    written once for each of their slots.  The slots are fixed before any
+    text moves, so a lost executor changes none.
     """
-    places = plan_shards(docs, **plan).select(*ROW_KEY, "shard", "bucket", "slot")
+    places = plan_shards(docs, **plan).select(*ROW_KEY, "shard", "bucket", "slot").checkpoint()
     texts = with_key(docs, row_key("doc_id", "text")).dropDuplicates(ROW_KEY)
     (
         texts.join(places, list(ROW_KEY)).repartition("shard", "bucket").sortWithinPartitions("shard", "slot")
         .select("shard", "slot", "row").write.partitionBy("shard").parquet(path)
     )
+
+
+def read_shards(spark: SparkSession, path: str, documents: T.StructType) -> DataFrame:
+    """What :func:`write_shards` wrote: slot, row (with the columns of ``documents``) and shard."""
+    schema = T.StructType([T.StructField("slot", T.LongType()), T.StructField("row", documents), T.StructField("shard", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path)

@@ -180,7 +180,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = connected(near_links(prints.select("fp"), radius), "a", "b").select(F.col("node").alias("fp"), "root")
     grouped = prints.join(roots, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("near"))
-    least = grouped.groupBy("near").agg(F.min("least").alias("component_id"))
+    least = grouped.groupBy("near").agg(F.min("least").alias("component_id")).checkpoint()  # lets Spark split large groups below
     members = grouped.select("fp", "near").join(least, "near").checkpoint()
     return marked.join(members, "fp").select(*ROW_KEY, "doc_id", "fp", "near", "component_id")
 
