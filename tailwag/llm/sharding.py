@@ -81,7 +81,7 @@ def write_shards(docs: DataFrame, path: str, **plan) -> None:
     texts = with_key(docs, row_key("doc_id", "text")).dropDuplicates(ROW_KEY)
     (
         texts.join(places, list(ROW_KEY)).repartition("shard", "bucket").sortWithinPartitions("shard", "slot")
-        .select("shard", "slot", "row").write.partitionBy("shard").parquet(path)
+        .select("shard", "slot", "row").write.partitionBy("shard").parquet(path, compression="zstd")
     )
 
 
