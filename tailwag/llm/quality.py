@@ -173,7 +173,7 @@ def measure(text: Column, model: GramModel, spark: SparkSession) -> Column:
     return of(text)
 
 
-def judge_quality(docs: DataFrame, reach: float = 3.0, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
+def judge_quality(docs: DataFrame, reach: float = 1.5, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
     """Decide which documents read like their language.
 
     A document fails the base rules if it has fewer than ``least_words``
