@@ -9,6 +9,7 @@ than from the mean.  The slot table is bounded by the time span (days x
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,8 +27,9 @@ LABEL = "booking_count"
 
 def demand_estimator(trees: int = config.DEMAND_TREES, subsample: float = config.DEMAND_SUBSAMPLE,
                      min_leaf: int = config.DEMAND_MIN_LEAF, depth: int = config.DEMAND_DEPTH,
-                     learning_rate: float = config.DEMAND_LEARNING_RATE, seed: int = config.MODEL_SEED) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(config.DEMAND_FEATURES), outputCol="features")
+                     learning_rate: float = config.DEMAND_LEARNING_RATE, seed: int = config.MODEL_SEED,
+                     features: Sequence[str] = config.DEMAND_FEATURES) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="raw_prediction", lossType="squared",
         maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2.0, subsamplingRate=subsample,
@@ -39,7 +41,7 @@ def demand_estimator(trees: int = config.DEMAND_TREES, subsample: float = config
 TRAINING_PARTITIONS = 1
 
 
-def _training_rows(df: DataFrame) -> DataFrame:
+def _training_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Training rows in a fixed number of partitions and a fixed order.
 
     Which rows a tree samples depends on both, so fixing them gives the same
@@ -48,15 +50,15 @@ def _training_rows(df: DataFrame) -> DataFrame:
     of bookings, and a boosting round over one partition costs one task per
     tree level.
     """
-    columns = [LABEL, *config.DEMAND_FEATURES]
+    columns = [LABEL, *features]
     rows = df.select(*columns).withColumn(LABEL, F.col(LABEL).cast("double"))
     return rows.repartition(TRAINING_PARTITIONS).sortWithinPartitions(*columns)
 
 
-def fit_demand(train: DataFrame, **params) -> PipelineModel:
-    rows = _training_rows(train).persist()
+def fit_demand(train: DataFrame, features: Sequence[str] = config.DEMAND_FEATURES, **params) -> PipelineModel:
+    rows = _training_rows(train, features).persist()
     try:
-        return demand_estimator(**params).fit(rows)
+        return demand_estimator(features=features, **params).fit(rows)
     finally:
         rows.unpersist()
 

@@ -1,8 +1,9 @@
-"""Nearest free walkers for bookings without one."""
+"""Nearest free walkers for bookings without one, as proposals or as one plan."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,3 +93,58 @@ def nearest_free_walkers(bookings: DataFrame, walkers: DataFrame, k: int = 3) ->
     for more in settled[1:]:
         found = found.union(more)
     return found
+
+
+def _without_busy(pairs: DataFrame, given: DataFrame) -> DataFrame:
+    """``pairs`` without walkers who, by ``given``, have a visit at the booking's time."""
+    visits = _by_hour(given.select("user_id", "starts", "ends")).select("user_id", "hour", F.col("starts").alias("from"), F.col("ends").alias("to"))
+    busy = (_by_hour(pairs.select("booking_id", "user_id", "starts", "ends")).join(visits, ["user_id", "hour"])
+            .where("starts < to and from < ends").select("booking_id", "user_id").distinct())
+    return pairs.join(busy, ["booking_id", "user_id"], "left_anti")
+
+
+def plan_walkers(bookings: DataFrame, walkers: DataFrame, choices: int = 8) -> DataFrame:
+    """Give each booking without a walker the nearest one who is free for it in the finished plan.
+
+    Returns booking_id, scheduled_at, user_id and distance_km of every open
+    booking with a position; the last two are null if nobody is free.  No
+    walker gets two bookings that share time.  Where several bookings want
+    the same walker, the nearest has priority, then the smallest booking_id.
+
+    Each booking asks the nearest of its ``choices`` nearest free walkers.  A
+    walker takes the best of the bookings that ask for the same clock hour,
+    and what is taken stays so: a walker only ever gets busier, hence nobody
+    nearer is free in the end.  The rest ask again, and those whose choices
+    are all taken look for new ones, until each has a walker or none is free.
+    """
+    checkpoint_dir(bookings.sparkSession)
+    length = F.make_dt_interval(mins=F.greatest("duration_min", F.lit(0)))
+    wanted = bookings.where("status != 'cancelled' and walker_id is null and lat is not null and lng is not null").select(
+        "booking_id", F.col("scheduled_at").alias("starts"), (F.col("scheduled_at") + length).alias("ends")).checkpoint()
+    current, rounds = bookings, []
+    while True:
+        near = nearest_free_walkers(current, walkers, choices).join(wanted, "booking_id").checkpoint()
+        asked_all = near.where(F.col("position") == choices).select("booking_id")
+        left, taken = near, []
+        while not left.isEmpty():
+            # Among walkers at the same distance, bookings ask different ones.
+            first = left.groupBy("booking_id").agg(F.min(F.struct("distance_km", F.xxhash64("booking_id", "user_id"), "user_id", "starts", "ends")).alias("of"))
+            asking = _by_hour(first.select("booking_id", "of.*"))
+            best = asking.groupBy("user_id", "hour").agg(F.min(F.struct("distance_km", "booking_id")).alias("best"))
+            given = (asking.join(best, ["user_id", "hour"]).groupBy("booking_id", "user_id", "distance_km", "starts", "ends")
+                     .agg(F.every(F.col("best.booking_id") == F.col("booking_id")).alias("won")).where("won").drop("won").checkpoint())
+            taken.append(given)
+            left = _without_busy(left.join(given, "booking_id", "left_anti"), given).checkpoint()
+        if not taken:
+            break
+        given = reduce(DataFrame.union, taken).checkpoint()
+        rounds.append(given)
+        again = asked_all.join(given, "booking_id", "left_anti").checkpoint()
+        if again.isEmpty():
+            break
+        # Later searches see the walkers' new visits, and only the bookings that still look for one.
+        new = given.select("booking_id", F.col("user_id").alias("_given"))
+        current = (current.join(new, "booking_id", "left").withColumn("walker_id", F.coalesce("walker_id", "_given")).drop("_given")
+                   .join(again.withColumn("_again", F.lit(True)), "booking_id", "left").where("walker_id is not null or _again").drop("_again"))
+    found = reduce(DataFrame.union, rounds).select("booking_id", "user_id", "distance_km") if rounds else near.select("booking_id", "user_id", "distance_km")
+    return wanted.join(found, "booking_id", "left").select("booking_id", F.col("starts").alias("scheduled_at"), "user_id", "distance_km")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwag import config, schemas
+from tailwag.models import areas
 from tailwag.models import demand as dm
 from tailwag.models.metrics import (constant_errors, improvement_pct, label_summary, mean_and_pop_std,
                                     regression_metrics)
 from tailwag.operators import slots as sl
 from tailwag.operators.features import demand_feature_table as build_feature_table
-from tailwag.operators.features import demand_prior_of, replace_prior, with_training_prior
+from tailwag.operators.features import demand_prior_of, recent_demand_features, replace_prior, with_training_prior
 from tailwag.operators.splits import demand_date_split as split_dates
 from tailwag.operators.splits import fold_bounds, slot_row_index
 from tailwag.plans import artifacts, inputs
@@ -174,3 +176,50 @@ def demand_baseline_row(spark, tables_dir) -> tuple:
     base = label_summary(d.train, dm.LABEL)
     err = constant_errors(d.test, dm.LABEL, base["mean"])
     return ("demand", base["n"], err["n"], base["mean"], err["mae"], err["rmse"])
+
+
+#: Features of the model that knows the recent weeks: those of today's model, whose prior gives way to earlier bookings.
+RECENT_FEATURES = [f for f in config.DEMAND_FEATURES if f != "hist_avg_bookings"] + ["same_weekday_avg", "same_hour_avg", "daily_avg"]
+
+
+def compare_demand_models(spark, tables_dir, trees: int = config.DEMAND_TREES) -> DataFrame:
+    """Errors of the mean, of today's model and of one that knows the recent weeks, on the same test dates.
+
+    The first dates have no earlier ones; there the recent features are -1,
+    which no mean of counts can be.
+    """
+    d = demand_data(spark, tables_dir)
+    base, tested = label_summary(d.train, dm.LABEL), d.test.count()
+    columns = "model string, n_features int, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, position int"
+    sizes = {"mean": 0, "current": len(config.DEMAND_FEATURES), "recent": len(RECENT_FEATURES)}
+    if not base["n"] or not tested:
+        return spark.createDataFrame([(m, k, base["n"], tested, None, None, None, None) for m, k in sizes.items()], columns)
+    recent = recent_demand_features(d.slots).drop(dm.LABEL).na.fill(-1.0)
+    known = lambda rows: rows.join(recent, ["date", "hour_of_day"])
+    scored = {
+        "mean": d.test.withColumn("predicted", F.lit(base["mean"])),
+        "current": dm.predict_demand(demand_model(spark, tables_dir, current=True), d.test),
+        "recent": dm.predict_demand(dm.fit_demand(known(d.train), RECENT_FEATURES, trees=trees), known(d.test)),
+    }
+    errors = {m: regression_metrics(rows, dm.LABEL, "predicted") for m, rows in scored.items()}
+    ranked = sorted(errors, key=lambda m: (errors[m]["rmse"], m))
+    return spark.createDataFrame([(m, sizes[m], base["n"], tested, *(errors[m][e] for e in ("mae", "rmse", "r2")), i)
+                                  for i, m in enumerate(ranked, 1)], columns)
+
+
+def forecast_zip_demand(spark, tables_dir, first_date: datetime.date | None = None) -> DataFrame:
+    """Each area's bookings per hour for a week, forecast from the dates before, beside what was booked.
+
+    ``first_date`` is by default the first of the latest seven dates.  The
+    fitted model is saved, and the forecast is made from what was saved.
+    """
+    hours = areas.area_hours(inputs.completed(spark, tables_dir))
+    latest = hours.agg(F.max("date")).first()[0] or datetime.date(1970, 1, 1)
+    first_date = first_date or latest - datetime.timedelta(areas.FORECAST_DAYS - 1)
+    saved = [artifacts.path(spark, tables_dir, "area_demand", str(first_date), part) for part in ("areas", "profile")]
+    for part, path in zip(areas.fit_area_demand(hours, first_date), saved):
+        write_parquet(part, path)
+    forecast = areas.predict_area_demand(*map(spark.read.parquet, saved), first_date)
+    booked = hours.where(F.col("date") >= F.lit(first_date)).groupBy("zip", "date", "hour_of_day").agg(F.count("*").alias("n"))
+    return forecast.join(booked, ["zip", "date", "hour_of_day"], "left").select(
+        "zip", "date", "hour_of_day", F.when(F.col("date") <= F.lit(latest), F.coalesce("n", F.lit(0))).alias("actual"), "predicted")

@@ -82,6 +82,11 @@ def unassigned_booking_candidates(spark: SparkSession, tables_dir: str, k: int =
     return dispatch.nearest_free_walkers(inputs.bookings(spark, tables_dir), inputs.walkers(spark, tables_dir), k)
 
 
+def dispatch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A nearby free walker for every booking that has none, all at once, so that the plan itself double-books nobody."""
+    return dispatch.plan_walkers(inputs.bookings(spark, tables_dir), inputs.walkers(spark, tables_dir))
+
+
 UNASSIGNED_BOOKING_CANDIDATES_SQL = f"""WITH {DISTINCT},
 t AS (SELECT *, scheduled_at + TO_MINUTES(duration_min) AS ends_at FROM b WHERE status <> 'cancelled'),
 p AS (SELECT t.booking_id, t.scheduled_at, t.ends_at, w.user_id,
