@@ -173,20 +173,25 @@ def measure(text: Column, model: GramModel, spark: SparkSession) -> Column:
     return of(text)
 
 
-def judge_quality(docs: DataFrame, reach: float = 1.5, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
+def judge_quality(docs: DataFrame, reach: float = 2.0, least_words: int = 10, most_repeated: int = 20) -> DataFrame:
     """Decide which documents read like their language.
 
     A document fails the base rules if it has fewer than ``least_words``
     words, or over ``most_repeated`` percent of them in repeated runs of
     five.  Others are kept if their perplexity under a model of all texts
     lies between the bounds of their ``lang`` (rows without one form a group
-    too): the middle of the group's log-perplexities plus or minus
-    ``reach`` times the distance between their quartiles, wider for short
-    texts, whose perplexity varies more.
+    too), both per byte and per word.  Per byte, lists of rare words stand
+    out; per word, ordinary words with marks tied to them, which the model
+    expects once it has seen the first mark.  The bounds are the middle of the
+    group's log-perplexities plus or minus ``reach`` times the distance
+    between their quartiles, wider for short texts, whose perplexity varies
+    more.
 
     Returns one row per input row: its key columns, doc_id, the counts of
-    :func:`text_counts`, surprise, low, high, base_failed and kept.  Null
-    texts have no words and fail.
+    :func:`text_counts`, surprise and word_surprise (bits per byte and per
+    word; null for texts too short for either) with their bounds low, high,
+    word_low and word_high, base_failed and kept.  Null texts have no words
+    and fail.
     """
     checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
@@ -194,15 +199,22 @@ def judge_quality(docs: DataFrame, reach: float = 1.5, least_words: int = 10, mo
     measured = docs.select(
         *row_key("doc_id", "lang", "text"), "doc_id", F.col("lang").cast("string").alias("lang"),
         F.octet_length("text").alias("bytes"), measure(F.col("text"), model, docs.sparkSession).alias("m"),
-    ).select("*", "m.*").drop("m").checkpoint()
+    ).select("*", "m.*").drop("m").withColumn("word_surprise", F.try_divide(F.col("surprise") * F.col("bytes"), "n_words")).checkpoint()
+
+    quartiles = lambda bits: F.percentile_approx(bits, F.array(*map(F.lit, (0.25, 0.5, 0.75))), F.lit(10_000))
     bands = measured.where("surprise is not null").groupBy(F.col("lang").alias("_lang")).agg(
-        F.percentile_approx("surprise", F.array(*map(F.lit, (0.25, 0.5, 0.75))), F.lit(10_000)).alias("q"))
-    spread = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.01)) * reach * F.sqrt(1 + 2000 / F.greatest("bytes", F.lit(1)))
+        quartiles("surprise").alias("q"), quartiles("word_surprise").alias("word_q"))
+    width = reach * F.sqrt(1 + 2000 / F.greatest("bytes", F.lit(1)))
+    bounds = {}
+    for q, least, low, high in (("q", 0.01, "low", "high"), ("word_q", 0.05, "word_low", "word_high")):
+        spread = F.greatest(F.col(q)[2] - F.col(q)[0], F.lit(least)) * width
+        bounds |= {low: F.col(q)[1] - spread, high: F.col(q)[1] + spread}
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    within = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
+    within = (F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
+              & F.coalesce(F.col("word_surprise").between(F.col("word_low"), F.col("word_high")), F.lit(True)))
     return (
         measured.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumns({"low": F.col("q")[1] - spread, "high": F.col("q")[1] + spread, "base_failed": failed})
-        .select(*ROW_KEY, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                "surprise", "low", "high", "base_failed", (~F.col("base_failed") & within).alias("kept"))
+        .withColumns({**bounds, "base_failed": failed})
+        .select(*ROW_KEY, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise", "low", "high",
+                "word_surprise", "word_low", "word_high", "base_failed", (~F.col("base_failed") & within).alias("kept"))
     )

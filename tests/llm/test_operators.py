@@ -270,6 +270,18 @@ def test_gram_model_is_a_distribution_and_rejects_noise(spark):
         assert np.exp(model.log_probability(codes)).sum() == pytest.approx(1, abs=0.05)
 
 
+def test_marks_and_lists_are_no_prose(spark):
+    """Made-up junk that is frequent enough for the model to know it: marks tied to each word, and rare words in a list."""
+    draw = random.Random(12)
+    marked = lambda text: " ".join(w + draw.choice(["$$$", "&&&", "%%%"]) for w in text.split())
+    rare = lambda: " | ".join("".join(draw.choices("abdefghilmnoprstu", k=7)) for _ in range(150))
+    made = ([(i, prose(draw, 200)) for i in range(300)] + [(1000 + i, marked(prose(draw, 200))) for i in range(10)] + [(2000 + i, rare()) for i in range(10)])
+    texts = spark.createDataFrame([(i, text, "en", "s", "k", "s") for i, text in made], SCHEMA)
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(texts).collect() if not r.base_failed}
+    assert sum(k for i, k in kept.items() if i < 1000) >= 0.95 * sum(i < 1000 for i in kept)
+    assert sum(i >= 1000 for i in kept) == 20 and not any(k for i, k in kept.items() if i >= 1000)
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     draw = random.Random(8)
     speech = {"en": ["the", "with", "through", "should", "house"], "de": ["der", "nicht", "schön", "über", "zwischen"],
