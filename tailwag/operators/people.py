@@ -37,6 +37,15 @@ def halves(text: Column) -> Column:
     return F.array(*cut(F.char_length(text)), *cut(F.char_length(text) - 1))
 
 
+def sorted_join(rows: DataFrame) -> DataFrame:
+    """Have ``rows`` joined by sorting both sides.
+
+    Sizes are estimated from the files read, which knows nothing of exploded
+    keys: Spark would collect and broadcast tables many times its limit.
+    """
+    return rows.hint("merge")
+
+
 def alike(profiles: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pairs (a, b) of ids in ``profiles`` (id, name, email) whose names and emails both differ by one edit at most.
 
@@ -46,10 +55,10 @@ def alike(profiles: DataFrame, crowd: int = CROWD) -> DataFrame:
     keyed = profiles.withColumn("key", F.explode(one_out(F.col("email")))).checkpoint()
     crowded = keyed.groupBy("key").count().where(F.col("count") >= crowd).select("key", F.lit(True).alias("crowded")).checkpoint()
     part = F.when(F.col("crowded"), halves(F.col("name"))).otherwise(F.array(F.lit(0).cast("long")))
-    met = keyed.join(crowded, "key", "left").select("id", "name", "email", "key", F.explode(part).alias("part"))
+    met = keyed.join(sorted_join(crowded), "key", "left").select("id", "name", "email", "key", F.explode(part).alias("part"))
     a, b = (met.select("key", "part", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "name", "email"))) for side in "ab")
     near = lambda column: F.levenshtein(f"{column}_a", f"{column}_b", 1) >= 0
-    return a.join(b, ["key", "part"]).where((F.col("id_a") < F.col("id_b")) & near("email") & near("name")).select(
+    return a.join(sorted_join(b), ["key", "part"]).where((F.col("id_a") < F.col("id_b")) & near("email") & near("name")).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
@@ -63,10 +72,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     roots = both.groupBy("node").agg(F.min("other").alias("root")).select("node", F.least("node", "root").alias("root")).checkpoint()
     while True:
         theirs = roots.select(F.col("node").alias("other"), F.col("root").alias("theirs"))
-        least = both.join(theirs, "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
-        nearer = roots.join(least, "node").select("node", "root", F.least("root", "theirs").alias("next"))
+        least = both.join(sorted_join(theirs), "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
+        nearer = roots.join(sorted_join(least), "node").select("node", "root", F.least("root", "theirs").alias("next"))
         jump = roots.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        after = nearer.join(jump, "next").select("node", "root", F.least("next", "beyond").alias("next")).checkpoint()
+        after = nearer.join(sorted_join(jump), "next").select("node", "root", F.least("next", "beyond").alias("next")).checkpoint()
         roots = after.select("node", F.col("next").alias("root"))
         if after.where("root != next").isEmpty():
             return roots
@@ -87,7 +96,7 @@ def same_person(profiles: DataFrame) -> DataFrame:
         "name is not null and email is not null").dropDuplicates(["user_id"]).checkpoint()
     distinct = known.groupBy("name", "email").agg(F.min("user_id").alias("id")).checkpoint()
     people = smallest_reachable(alike(distinct)).withColumnRenamed("node", "id")
-    members = known.join(distinct, ["name", "email"]).join(people, "id", "left").select(
+    members = known.join(sorted_join(distinct), ["name", "email"]).join(sorted_join(people), "id", "left").select(
         "user_id", F.coalesce("root", "id").alias("person_id")).checkpoint()
     sizes = members.groupBy("person_id").agg(F.count("*").alias("profiles")).where("profiles > 1").checkpoint()
-    return members.join(sizes, "person_id").select("user_id", "person_id", "profiles")
+    return members.join(sorted_join(sizes), "person_id").select("user_id", "person_id", "profiles")

@@ -42,3 +42,13 @@ def test_people_equal_brute_force(spark, monkeypatch, crowd):
 
 def test_no_profiles(spark):
     assert people.same_person(spark.createDataFrame([], "user_id string, name string, email string")).count() == 0
+
+
+def test_profiles_are_never_broadcast(spark):
+    """Their keys are many times the profiles, so no estimate of the profiles' size may have them collected."""
+    profiles = spark.createDataFrame([("A1", "zo li", "zl@x.test"), ("A2", "zo lo", "zl@x.test")], "id string, name string, email string")
+    links = people.alike(profiles)
+    for rows in (links, people.same_person(profiles.withColumnRenamed("id", "user_id"))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in links.collect()] == [("A1", "A2")]
