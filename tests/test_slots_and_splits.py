@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tailwag.operators.features import pricing_feature_table, pricing_groups
 from tailwag.operators.positions import with_row_index
 from tailwag.operators.slots import dense_demand_slots, demand_prior, zip_hour_demand
-from tailwag.operators.splits import demand_date_split, fold_bounds, fold_of
+from tailwag.operators.splits import comes_before, demand_date_split, fold_bounds, fold_of, keys_at, rows_by_date
 from tests.rows import booking, bookings_df
 
 
@@ -66,3 +67,26 @@ def test_folds_of_twenty_rows(spark):
     df = spark.range(20).withColumn("f", fold_of(F.col("id"), 20))
     got = [r["f"] for r in df.orderBy("id").collect()]
     assert got == [None] * 5 + [0] * 3 + [1] * 3 + [2] * 3 + [3] * 3 + [4] * 3
+
+
+def test_first_test_booking_splits_as_positions_do(spark):
+    """Many bookings share a time and a date, so the cut lies between equal times."""
+    rows = [booking(f"B{i:02d}", f"2024-01-0{1 + i % 3} 08:00") for i in range(40)]
+    df = bookings_df(spark, rows).select("booking_id", "scheduled_at")
+    by_date = rows_by_date(df)
+    order = [r["booking_id"] for r in sorted(df.collect(), key=lambda r: (r["scheduled_at"], r["booking_id"]))]
+    keys = keys_at(df.where, by_date, {0, 13, 14, 32, 40})
+    assert sorted(keys) == [0, 13, 14, 32]
+    for i in (0, 13, 14, 32, 40):
+        assert sorted(r["booking_id"] for r in df.where(comes_before(keys.get(i))).collect()) == sorted(order[:i])
+
+
+def test_grouped_bookings_keep_features_counts_and_surge(spark):
+    rows = [booking(f"B{i:02d}", f"2024-01-0{1 + i % 2} {8 + i % 3:02d}:00", zip_code=None if i % 5 == 0 else "01234") for i in range(30)]
+    df = bookings_df(spark, rows)
+    groups = pricing_groups(df, F.lit("train"))
+    features = ["zip_hour_demand", "hour_of_day", "day_of_week"]
+    expect = pricing_feature_table(df).groupBy(*features).agg(F.count("*").alias("n"), F.round(F.sum("surge_multiplier"), 4).alias("total"))
+    got = groups.groupBy(*features).agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("total"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
+    assert groups.count() < len(rows)
