@@ -8,6 +8,8 @@ approximate variant uses ``percentile_approx`` sketches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,16 +165,15 @@ def approx_quantiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, nulls, distinct values and, for text, the length of all values in characters.
 
-    The values of all columns are counted in one aggregate, each column
-    apart, so neither a frequent value nor a wide table holds up one task.
+    Each column is read and counted by value on its own, so a task holds the
+    values of one column only, and a frequent value is counted where it lies.
     """
-    texts = {name for name, kind in df.dtypes if kind == "string"}
-    counts = [F.struct(
-        F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
-        (F.col("_rows") - F.col(f"_known_{c}")).alias("nulls"), F.col(f"_distinct_{c}").alias("distinct_values"),
-        (F.coalesce(f"_chars_{c}", F.lit(0)) if c in texts else F.lit(None)).cast("long").alias("text_chars")) for c in df.columns]
-    return df.agg(
-        F.count("*").alias("_rows"), *(F.count(c).alias(f"_known_{c}") for c in df.columns),
-        *(F.count_distinct(c).alias(f"_distinct_{c}") for c in df.columns),
-        *(F.sum(F.char_length(c)).alias(f"_chars_{c}") for c in texts),
-    ).select(F.inline(F.array(*counts)))
+    def profile(name: str, kind: str) -> DataFrame:
+        n, value = F.col("n"), F.col("value")
+        chars = F.coalesce(F.sum(F.char_length(value) * n), F.lit(0)) if kind == "string" else F.lit(None)
+        return df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n")).agg(
+            F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("nulls"), F.count(value).alias("distinct_values"),
+            chars.cast("long").alias("text_chars"))
+
+    return reduce(DataFrame.union, (profile(name, kind) for name, kind in df.dtypes))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from tailwag import schemas
+from tailwag.operators.stats import column_profile
 from tailwag.plans import ingest
 from tailwag.sources.sinks import write_csv
 from tailwag.sources.tables import read_checked_csv, read_csv, read_table
@@ -42,3 +43,12 @@ def test_loaded_exports_equal_the_tables(spark, odd_dir, tmp_path):
     for name in ingest.EXPORTED:
         loaded, table = spark.read.parquet(f"{artifacts.path(spark, str(tmp_path), 'typed')}/{name}.parquet"), read_table(spark, odd_dir, name)
         assert loaded.dtypes == table.dtypes and loaded.exceptAll(table).isEmpty() and loaded.count() == table.count()
+
+
+def test_columns_are_profiled_apart(spark):
+    """No task holds the values of several columns, and no row is copied for each of them."""
+    rows = spark.createDataFrame([("a", 1), ("a", None), (None, 2), ("é😀", 2)], "t string, i int")
+    profile = column_profile(rows, "x")
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, profile.collect())) == [("x", "i", 4, 1, 2, None), ("x", "t", 4, 1, 2, 4)]
+    assert sorted(map(tuple, column_profile(rows.limit(0), "x").collect())) == [("x", "i", 0, 0, 0, None), ("x", "t", 0, 0, 0, 0)]
