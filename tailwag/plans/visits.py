@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailwag.operators import bookings, dispatch, schedules, traces
 from tailwag.plans import inputs
 from tailwag.plans.reports import TRACKABLE_WALKS_SQL
 from tailwag.plans.sql import DISTINCT
-from tailwag.streaming import late_walks
+from tailwag.streaming.late_walks import late_walk_alerts_stream, reported
 
 
 def walk_trace_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +101,16 @@ FROM f QUALIFY position <= 3"""
 
 def late_walk_alerts(spark: SparkSession, bookings: DataFrame, pings: DataFrame, folder: str, **rule) -> DataFrame:
     """Follow both streams to the end of what has arrived, and return every alert reported below ``folder`` so far."""
-    late_walks.late_walk_alerts_stream(spark, bookings, pings, f"{folder}/alerts", f"{folder}/progress", **rule)
-    return late_walks.reported(spark, f"{folder}/alerts")
+    late_walk_alerts_stream(spark, bookings, pings, f"{folder}/alerts", f"{folder}/progress", **rule)
+    return reported(spark, f"{folder}/alerts")
+
+
+def late_walks(spark: SparkSession, tables_dir: str, wait_min: int = 10, since: str = "2024-11-27") -> DataFrame:
+    """All late walks of the exported tables at once: what the alerts come to when everything has arrived."""
+    walks = bookings.trackable_walks(inputs.completed(spark, tables_dir)).where(F.col("scheduled_at") >= F.lit(since).cast("timestamp_ntz")).select(
+        "booking_id", "walker_id", "scheduled_at", (F.col("scheduled_at") + F.expr(f"interval {int(wait_min)} minutes")).alias("due_at"))
+    pings = inputs.raw(spark, tables_dir, "gps_traces").select(F.col("booking_id").alias("pinged"), "recorded_at")
+    return walks.join(pings, (F.col("booking_id") == F.col("pinged")) & F.col("recorded_at").between(F.col("scheduled_at"), F.col("due_at")), "left_anti")
 
 
 LATE_WALKS_SQL = f"""SELECT booking_id, walker_id, scheduled_at, scheduled_at + INTERVAL 10 MINUTE AS due_at
