@@ -40,10 +40,10 @@ def model_gain_intervals(spark: SparkSession, tables_dir: str, resamples: int =
     slots = dm.predict_demand(demand.demand_model(spark, tables_dir, current=True), d.test)
     priced = pm.predict_surge(pricing.pricing_model(spark, tables_dir, current=True), p.test).select(
         "booking_id", pm.LABEL, "raw_prediction", F.col("base_price").cast("double").alias("flat")).checkpoint()
-    constant = lambda rows, label: F.lit(label_summary(rows, label)["mean"]).cast("double")
+    mean_demand = F.lit(label_summary(d.train, dm.LABEL)["mean"]).cast("double")
     found = {
-        "demand": error_gains(slots, F.col("date"), F.col(dm.LABEL), F.col("predicted"), constant(d.train, dm.LABEL), resamples, seed),
-        "pricing": error_gains(priced, F.col("booking_id"), F.col(pm.LABEL), F.col("raw_prediction"), constant(p.train, pm.LABEL), resamples, seed)
+        "demand": error_gains(slots, F.col("date"), F.col(dm.LABEL), F.col("predicted"), mean_demand, resamples, seed),
+        "pricing": error_gains(priced, F.col("booking_id"), F.col(pm.LABEL), F.col("raw_prediction"), F.lit(p.train_mean).cast("double"), resamples, seed)
         | _gains(priced, F.col("booking_id"), [F.col("flat") * F.col("raw_prediction"), F.col("flat")],
                  {"model_lift_pct": (F.try_divide(F.col("sums")[0], F.col("sums")[1]) - 1) * 100}, resamples, seed),
     }
