@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tailwag import config
 from tailwag.functions.pricing import floor_demand
 from tailwag.models.metrics import regression_metrics
+from tailwag.session import checkpoint_dir
 
 LABEL = "booking_count"
 
@@ -56,11 +57,14 @@ def _training_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_demand(train: DataFrame, features: Sequence[str] = config.DEMAND_FEATURES, **params) -> PipelineModel:
-    rows = _training_rows(train, features).persist()
-    try:
-        return demand_estimator(features=features, **params).fit(rows)
-    finally:
-        rows.unpersist()
+    """Fit the boosted trees on ``train``.
+
+    Spark plans several jobs per tree, each from the start of its rows'
+    lineage.  The checkpoint keeps the stages that count the bookings out of
+    it, whose partitions grow with the bookings.
+    """
+    checkpoint_dir(train.sparkSession)
+    return demand_estimator(features=features, **params).fit(_training_rows(train, features).checkpoint())
 
 
 def predict_demand(model: PipelineModel, df: DataFrame, floor: bool = True) -> DataFrame:

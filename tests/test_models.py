@@ -114,6 +114,18 @@ def test_boosting_properties_and_reload(spark):
     assert [r[0] for r in again] == [r["predicted"] for r in scored.select("predicted").collect()]
 
 
+def test_boosting_jobs_leave_out_the_preparing_stages(spark):
+    df = _demand_rows(spark, n_days=10).distinct().repartition(6)
+    spark.sparkContext.setJobGroup("boosting", "three trees")
+    try:
+        dm.fit_demand(df, trees=3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup("boosting"))
+    assert len(tracker.getJobInfo(last).stageIds) <= 2  # one to read the rows, one to choose the splits
+
+
 def test_only_valid_demand_requests_are_scored(spark, tmp_path, monkeypatch):
     from tailwag import config, schemas
     from tailwag.models import demand as dm
