@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwag.llm.components import connected
-from tailwag.llm.rows import ROW_KEY, bound_batches, row_key, with_key
+from tailwag.llm.rows import ROW_KEY, bound_batches, likely, row_key
 from tailwag.llm.simhash import merge
 from tailwag.session import checkpoint_dir
 
@@ -18,6 +19,8 @@ from tailwag.session import checkpoint_dir
 COUNTED, COMMON = 4_000_000, 1 << 20
 #: Rows of a region that are parted by their outlines; larger regions go on whole.
 PARTED = 1 << 14
+#: Parts of a fine outline, and shingles of the smallest set that has one: 64 parts hardly tell long texts apart.
+FINE, LONG = 1 << 10, 900
 
 
 def shingles(text: str | None, size: int = 4) -> np.ndarray:
@@ -70,34 +73,41 @@ def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
     yield None
 
 
+def _outline(own: np.ndarray, parts: int) -> bytes:
+    """How many shingles lie in each of ``parts`` (a power of two) equal parts of their range, modulo 256."""
+    return np.bincount((own >> np.uint64(65 - parts.bit_length())).astype(np.int64), minlength=parts).astype(np.uint8).tobytes()
+
+
 def describe(text: Column, common: tuple[np.ndarray, np.ndarray], percent: int, size: int) -> Column:
-    """struct of the set's size n, its name ``node`` (a hash), its outline, and its rarest shingles.
+    """struct of the set's size n, its name ``node`` (a hash), its outlines, and its rarest shingles.
 
     Sets that are ``percent`` alike share one of these at least: all but
     ``percent`` of each set, and one more, in an order that is the same for all.
-    The outline counts the shingles in each of 64 parts of their range, modulo 256.
+    The outline counts the shingles in each of 64 parts of their range, modulo 256; a set of
+    ``LONG`` or more has another of ``FINE`` parts.
     """
     shared, levels = common
 
-    @F.arrow_udf("struct<n: long, node: long, outline: binary, rarest: array<long>>")
+    @F.arrow_udf("struct<n: long, node: long, outline: binary, fine: binary, rarest: array<long>>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from xxhash import xxh64_intdigest
 
         for texts in batches:
-            ns, nodes, outlines, rarest = [], [], [], []
+            ns, nodes, outlines, fine, rarest = [], [], [], [], []
             for text in texts:
                 own = shingles(text.as_py(), size)
                 n = len(own)
                 ns.append(n)
                 nodes.append(xxh64_intdigest(own.tobytes()))
-                outlines.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64).astype(np.uint8).tobytes())
+                outlines.append(_outline(own, 64))
+                fine.append(_outline(own, FINE) if n >= LONG else None)
                 if len(shared) and n:
                     at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
                     own = own[np.argsort(np.where(shared[at] == own, levels[at], 0), kind="stable")]
                 rarest.append(own[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64))
             yield pa.StructArray.from_arrays(
                 [pa.array(ns, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(outlines, pa.binary()),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["n", "node", "outline", "rarest"])
+                 pa.array(fine, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))], ["n", "node", "outline", "fine", "rarest"])
 
     return of(text)
 
@@ -122,11 +132,12 @@ def _regions(described: DataFrame) -> DataFrame:
     return rows.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(lead, "pivot long, node long, n long").distinct()
 
 
-def part_by_outline(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def part_by_outline(outlines: np.ndarray, sizes: np.ndarray, percent: int, least: int = 0) -> np.ndarray:
     """Label sets so that like ones share a label, from their outlines alone.
 
     Two sets differ in at least as many shingles as their outlines do, and
-    like sets of n and m shingles differ in a share of n + m at most.
+    like sets of n and m shingles differ in a share of n + m at most.  Sets
+    under ``least`` shingles have no outline; they are compared by size.
     """
     labels, share = np.arange(len(sizes)), (100 - percent) / (100 + percent)
     left = np.arange(len(sizes))
@@ -135,33 +146,40 @@ def part_by_outline(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np
         while reached and len(left):
             at = reached.pop()
             apart = outlines[left] - outlines[at]
-            near = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64) <= share * (sizes[left] + sizes[at]) + 1e-9
+            differ = np.where(np.minimum(sizes[left], sizes[at]) < least, abs(sizes[left] - sizes[at]),
+                              np.minimum(apart, -apart).sum(axis=1, dtype=np.int64))
+            near = differ <= share * (sizes[left] + sizes[at]) + 1e-9
             labels[left[near]] = label
             reached += left[near].tolist()
             left = left[~near]
     return labels
 
 
-def _part_regions(regions: DataFrame, percent: int) -> DataFrame:
-    """Part each region into sets that may be alike; sets left alone are dropped.  Takes (pivot, node, n, outline)."""
+def _part_regions(regions: DataFrame, percent: int, parts: int = 64, least: int = 0) -> DataFrame:
+    """Part each region into sets that may be alike; sets left alone are dropped.
+
+    Takes (pivot, node, n, outline), with outlines of ``parts`` parts for sets of ``least`` shingles or more.
+    """
+    most = PARTED * 8 // math.isqrt(parts)  # the work grows with the parts and the square of the rows
+
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, whole = [np.empty(0, np.int64)] * 3 + [np.empty((0, 64), np.uint8)], None
+        held, whole = [np.empty(0, np.int64)] * 3 + [np.empty((0, parts), np.uint8)], None
         for batch in _ended(batches):
             out = [np.empty((3, 0), np.int64)]
             if batch:
-                outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), np.uint8).reshape(-1, 64)
+                outlines = np.frombuffer(b"".join(o or bytes(parts) for o in batch["outline"].to_pylist()), np.uint8).reshape(-1, parts)
                 held = [np.concatenate(c) for c in zip(held, [*(batch[c].to_numpy() for c in ("pivot", "node", "n")), outlines])]
             starts = np.flatnonzero(np.diff(held[0], prepend=held[0][:1] - 1)) if len(held[0]) else np.empty(0, np.int64)
             ends = [*starts[1:].tolist(), len(held[0])][:len(starts)]
             done = 0
             for a, b in zip(starts.tolist(), ends):
                 pivot, node, n, outline = (c[a:b] for c in held)
-                if pivot[0] == whole or b - a > PARTED:
+                if pivot[0] == whole or b - a > most:
                     whole = pivot[0]
                     out.append(np.stack([pivot, node, n]))
                 elif b < len(held[0]) or not batch:
                     order = np.argsort(node)
-                    labels = part_by_outline(outline[order], n[order], percent)
+                    labels = part_by_outline(outline[order], n[order], percent, least)
                     many = np.bincount(labels, minlength=len(labels))[labels] > 1
                     out.append(np.stack([node[order][labels], node[order], n[order]])[:, many])
                 else:
@@ -284,10 +302,12 @@ def like_sets(docs: DataFrame, percent: int = 85, size: int = 4, crowd: int = 4_
         *ROW_KEY, "doc_id", "d.*").checkpoint()
     outlines = marked.where("n > 0").select("node", "outline").dropDuplicates(["node"])
     regions = _part_regions(_regions(marked).join(outlines, "node"), percent).checkpoint()
+    fine = marked.where(F.col("n") >= LONG).select("node", F.col("fine").alias("outline")).dropDuplicates(["node"])
+    regions = _part_regions(regions.join(fine, "node", "left"), percent, FINE, LONG).checkpoint()
     wanted = marked.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min(F.struct(*ROW_KEY)).alias("key")).select("node", "key.*")
-    texts = with_key(docs.select("doc_id", "text"), row_key("doc_id", "text")).join(wanted, list(ROW_KEY)).select(
-        "node", "row.text").dropDuplicates(["node"]).checkpoint()
+        F.min(F.struct(*ROW_KEY)).alias("key")).select("node", "key.*").checkpoint()
+    texts = likely(docs.select(*row_key("doc_id", "text"), "text"), wanted).dropDuplicates(list(ROW_KEY)).join(
+        wanted, list(ROW_KEY)).select("node", "text").checkpoint()
 
     links = []
     for number in range(rounds + 1):

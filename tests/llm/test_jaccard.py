@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tailwag.llm import jaccard
+from tailwag.llm.rows import likely
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n string"
@@ -76,6 +77,27 @@ def test_outlines_part_only_unlike_sets():
     assert all(labels[60 + 3 * i + k] == labels[i] for i in range(20) for k in range(3)) and len(set(labels)) > 50
 
 
+def test_fine_outlines_part_long_sets(spark):
+    """Long texts that aren't alike look so in 64 parts, but not in the finer ones; what is alike stays together."""
+    draw = np.random.default_rng(7)
+    sets = [draw.integers(0, 1 << 64, n, np.uint64) for n in [6000] * 20 + [880]]
+    sets += [np.concatenate([s[:-400], draw.integers(0, 1 << 64, 400, np.uint64)]) for s in sets[:5]] + [np.append(sets[20], draw.integers(0, 1 << 64, 40, np.uint64))]
+    def left(parts, least):
+        rows = [(0, i, len(s), jaccard._outline(s, parts) if len(s) >= least else None) for i, s in enumerate(sets)]
+        table = spark.createDataFrame(rows, "pivot long, node long, n long, outline binary").coalesce(1)
+        return sorted((r.pivot, r.node) for r in jaccard._part_regions(table, 85, parts, least).collect())
+    assert len(left(64, 0)) == len(sets)
+    assert left(jaccard.FINE, jaccard.LONG) == sorted((i, j) for i in range(5) for j in (i, 21 + i)) + [(20, 20), (20, 26)]
+
+
+def test_only_likely_rows_are_kept(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id _row_id", "xxhash64(id) _row_hash")
+    wanted = rows.where("_row_id % 20 = 0")
+    kept = likely(rows, wanted)
+    assert wanted.exceptAll(kept).isEmpty() and kept.count() < 1500
+    assert likely(rows, wanted.limit(0)).isEmpty()
+
+
 def test_regions_are_parted(spark):
     rows = [(p, 100 * p + i, 50, bytes([i * 5 % 250] * 64)) for p in (1, 2, 3) for i in range(2 if p == 2 else 3)]
     table = spark.createDataFrame(rows, "pivot long, node long, n long, outline binary").coalesce(1)
