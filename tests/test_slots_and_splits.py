@@ -25,6 +25,15 @@ def test_dense_slots_drop_off_hours_and_fill_empty_days(spark):
     assert all(v == 0 for (d, _), v in got.items() if d == dt.date(2024, 1, 2))
 
 
+def test_dense_slots_read_the_bookings_once(spark):
+    rows = [booking("B1", "2024-01-01 05:00"), booking("B2", "2024-02-03 07:00"), booking("B3", "2024-02-03 07:45")]
+    slots = dense_demand_slots(bookings_df(spark, rows))
+    assert slots._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert slots.count() == 34 * 15
+    assert [tuple(r) for r in slots.where("booking_count > 0").collect()] == [(dt.date(2024, 2, 3), 7, 2)]
+    assert dense_demand_slots(bookings_df(spark, rows).limit(0)).isEmpty()
+
+
 def test_prior_weights_back_to_in_hours_count(spark):
     rows = [booking(f"B{i}", f"2024-01-{1 + i % 9:02d} {6 + i % 15:02d}:00") for i in range(60)]
     slots = dense_demand_slots(bookings_df(spark, rows))
